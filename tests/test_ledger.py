@@ -37,11 +37,12 @@ def test_amount_and_time_coercion(spark):
               '{"amount": "12.9", "time": 5}', '{"amount": true, "time": true}',
               '{"amount": "x", "time": [1]}', '{"amount": null, "time": {"a": 1}}',
               '{"amount": [1], "time": "t"}', '{"time": "t"}', '{"amount": 1}',
-              '[{"amount": 1, "time": "t"}]', '{"amount": 1, "time": "t"', None, '{"amount": "-3.5", "time": "t"}']
+              '[{"amount": 1, "time": "t"}]', '{"amount": 1, "time": "t"', None, '{"amount": "-3.5", "time": "t"}',
+              '{"amount": 1, "amount": 5, "time": "t"}']
     df = topic_rows(spark, [("k", v, 0, i, i) for i, v in enumerate(values)])
     acc = {r.kafka_offset: (r.amount, r.time) for r in L.accepted_transactions(df).collect()}
     assert acc == {0: (-12, "t"), 1: (12, "null"), 2: (12, "5"), 3: (1, "true"), 4: (0, ""),
-                   5: (0, ""), 6: (0, "t"), 12: (-3, "t")}
+                   5: (0, ""), 6: (0, "t"), 12: (-3, "t"), 13: (5, "t")}
     rej = {r.kafka_offset: r.reason for r in L.rejected_transactions(df).collect()}
     assert rej == {7: "missing_amount", 8: "missing_time", 9: "not_json_object",
                    10: "not_json_object", 11: "null_value"}

@@ -34,16 +34,25 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
     ``tx_reason`` is null for an accepted record and otherwise the first
     rejection reason that applies. The other columns are only meaningful for
     accepted records.
+
+    The value is parsed once per row. The derived fields are produced by a
+    one-row ``inline`` generator so that a later filter on ``tx_reason`` stays
+    above it: pushed below, the optimizer would repeat the parse inside the
+    filter for every condition that reads it.
     """
+    # A repeated field keeps its last value, as a lenient JSON tree reader does;
+    # without this setting such objects would not parse at all.
+    df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
     parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
     v = F.col("_v")
     amount_v = F.expr("try_variant_get(_v, '$.amount', 'variant')")
     time_v = F.expr("try_variant_get(_v, '$.time', 'variant')")
     name_v = F.expr("try_variant_get(_v, '$.name', 'variant')")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    # Valid JSON whose first non-blank character is '{' is an object.
+    is_object = v.isNotNull() & F.col(value).rlike(r"\A[ \t\n\r]*\{")
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
                .when(F.col(value).isNull(), F.lit("null_value"))
-               .when(v.isNull() | ~is_object, F.lit("not_json_object"))
+               .when(~is_object, F.lit("not_json_object"))
                .when(amount_v.isNull(), F.lit("missing_amount"))
                .when(time_v.isNull(), F.lit("missing_time")))
     # Numbers, numeric text and booleans all cast to a decimal; anything else
@@ -56,13 +65,9 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
                   .when(time_kind.startswith("ARRAY") | time_kind.startswith("OBJECT"), F.lit(""))
                   .otherwise(F.expr("try_variant_get(_v, '$.time', 'string')")))
     name_text = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_v, '$.name', 'string')"))
-    return (parsed
-            .withColumn("tx_reason", reason)
-            .withColumn("amount", F.when(F.col("tx_reason").isNull(), amount))
-            .withColumn("time", F.when(F.col("tx_reason").isNull(), time_text))
-            .withColumn("time_is_null", F.when(F.col("tx_reason").isNull(), F.is_variant_null(time_v)))
-            .withColumn("payload_name", F.when(F.col("tx_reason").isNull(), name_text))
-            .drop("_v"))
+    fields = F.struct(reason.alias("tx_reason"), amount.alias("amount"), time_text.alias("time"),
+                      F.is_variant_null(time_v).alias("time_is_null"), name_text.alias("payload_name"))
+    return parsed.select(*df.columns, F.inline(F.array(fields)))
 
 
 # ISO-8601 UTC instants with a 'Z' suffix and 0 to 9 fraction digits.

@@ -10,15 +10,21 @@ is an ordinary grouped sum, so no summary ever passes through the driver.
 
 from __future__ import annotations
 
+import sys
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, n bigint, total bigint"
 
+# Functions below run inside Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _misra_gries(column: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

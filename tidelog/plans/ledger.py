@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.transactions import instant_of, with_parsed_transaction
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
-from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, read_topic, topic_path
+from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, read_topic, spread, topic_path
 
 LEDGER_TOPIC = "ledger_tx"
 
@@ -31,7 +31,7 @@ def accepted_transactions(ledger: DataFrame) -> DataFrame:
     time, time_is_null``. Parsing happens before de-duplication so the
     shuffle carries the narrow typed row instead of the JSON text.
     """
-    parsed = with_parsed_transaction(ledger.select("msg_key", "msg_value", *ARRIVAL))
+    parsed = with_parsed_transaction(spread(ledger.select("msg_key", "msg_value", *ARRIVAL)))
     return (parsed.where(F.col("tx_reason").isNull())
                   .select(*RECORD_ID, "kafka_ts", F.col("msg_key").alias("account"),
                           F.col("payload_name").alias("name"), "amount", "time", "time_is_null")
@@ -40,7 +40,7 @@ def accepted_transactions(ledger: DataFrame) -> DataFrame:
 
 def rejected_transactions(ledger: DataFrame) -> DataFrame:
     """Distinct records that cannot be applied, with the first reason that applies."""
-    parsed = with_parsed_transaction(ledger.select(*RECORD_ID, "msg_key", "msg_value"))
+    parsed = with_parsed_transaction(spread(ledger.select(*RECORD_ID, "msg_key", "msg_value")))
     return (parsed.where(F.col("tx_reason").isNotNull())
                   .select(*RECORD_ID, "msg_key", "msg_value", F.col("tx_reason").alias("reason"))
                   .distinct())

@@ -14,7 +14,7 @@ from tidelog.functions.text import words
 from tidelog.functions.wire import decode_long, decode_text, encode_long, encode_text
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
 from tidelog.operators.sketches import heavy_hitters
-from tidelog.sources.topics import ARRIVAL, distinct_records, read_topic, topic_path
+from tidelog.sources.topics import ARRIVAL, distinct_records, read_topic, spread, topic_path
 
 TEXT_TOPIC = "text_lines"
 
@@ -71,7 +71,7 @@ def estimate_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     Repeated records cannot change a distinct count, so no de-duplication
     shuffle is needed: words are sketched straight from the scan.
     """
-    toks = lines.where(F.col("msg_value").isNotNull()).select(
+    toks = spread(lines.where(F.col("msg_value").isNotNull())).select(
         F.explode(words(F.col("msg_value"))).alias("word"))
     return toks.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 

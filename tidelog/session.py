@@ -21,6 +21,12 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Watermark-driven clean-up of de-duplication state happens with the next
+    # data batch instead of an extra empty batch after every trigger.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Objects with a repeated field parse (the last value wins), as a lenient
+    # JSON tree reader accepts them.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

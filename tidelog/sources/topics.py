@@ -72,3 +72,17 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
         if c not in keep:
             keep.append(c)
     return df.select(*keep).distinct()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many tasks as the cluster has cores.
+
+    A log landed as a few large files (or one row group) is read by a few
+    tasks; for CPU-heavy per-record work such as JSON parsing or tokenising,
+    a round-robin redistribution first lets every core work. On large inputs
+    the scan already has more splits than cores and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
