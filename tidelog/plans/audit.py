@@ -48,3 +48,24 @@ def audit_topics(tables: dict[str, DataFrame]) -> DataFrame:
 def ingest_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the six landed topics."""
     return audit_topics({name: read_topic(spark, topic_path(tables_dir, name)) for name in TOPIC_TABLES})
+
+
+def with_audit_metrics(df: DataFrame, name: str):
+    """Attach the audit figures that need no shuffle as observed metrics.
+
+    Returns ``(df, observation)``: the rows are unchanged, and once an action
+    on ``df`` finishes, ``observation.get`` holds rows, null keys and values,
+    and the time range for the run (a side output, like a tap on the stream).
+    Distinct-record counts need a shuffle and come from :func:`audit_topic`.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation(f"audit_{name}")
+    observed = df.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("msg_key").isNull().cast("bigint")).alias("null_key_rows"),
+        F.sum(F.col("msg_value").isNull().cast("bigint")).alias("null_value_rows"),
+        F.min("kafka_ts").alias("min_ts"),
+        F.max("kafka_ts").alias("max_ts"))
+    return observed, observation
