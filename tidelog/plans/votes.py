@@ -29,16 +29,20 @@ DELIMITED_TOPIC = "vote_lines"
 
 # ---------------------------------------------------------------- keyed votes
 
-def kept_keyed_votes(votes: DataFrame) -> DataFrame:
-    """Distinct counted keyed votes: ``kafka_partition, kafka_offset, kafka_ts, voter, color``.
+VOTE_DETAIL = ("kafka_ts", "voter")
+
+
+def kept_keyed_votes(votes: DataFrame, detail: tuple[str, ...] = VOTE_DETAIL) -> DataFrame:
+    """Distinct counted keyed votes: ``kafka_partition, kafka_offset, [kafka_ts, voter,] color``.
 
     The filter runs before de-duplication (copies are identical, so the
-    result is the same) to shrink the shuffle to counted votes only.
+    result is the same) to shrink the shuffle to counted votes only; pass
+    ``detail=()`` when only the colour is needed to narrow it further.
     """
     colour = keyed_colour(F.col("msg_value"))
     kept = votes.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull() & is_allowed(colour))
-    return kept.select(*RECORD_ID, "kafka_ts", F.col("msg_key").alias("voter"),
-                       colour.alias("color")).distinct()
+    fields = {"kafka_ts": F.col("kafka_ts"), "voter": F.col("msg_key").alias("voter")}
+    return kept.select(*RECORD_ID, *[fields[d] for d in detail], colour.alias("color")).distinct()
 
 
 def count_by_colour(kept: DataFrame) -> DataFrame:
@@ -74,12 +78,12 @@ def distinct_voters_by_colour(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ------------------------------------------------------------ delimited votes
 
-def kept_delimited_votes(lines: DataFrame) -> DataFrame:
-    """Distinct valid delimited votes: ``kafka_partition, kafka_offset, kafka_ts, voter, color``."""
+def kept_delimited_votes(lines: DataFrame, detail: tuple[str, ...] = VOTE_DETAIL) -> DataFrame:
+    """Distinct valid delimited votes: ``kafka_partition, kafka_offset, [kafka_ts, voter,] color``."""
     value = F.col("msg_value")
     kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
-    return kept.select(*RECORD_ID, "kafka_ts", vote_voter(value).alias("voter"),
-                       vote_colour(value).alias("color")).distinct()
+    fields = {"kafka_ts": F.col("kafka_ts"), "voter": vote_voter(value).alias("voter")}
+    return kept.select(*RECORD_ID, *[fields[d] for d in detail], vote_colour(value).alias("color")).distinct()
 
 
 def delimited_rejects(lines: DataFrame) -> DataFrame:
@@ -154,14 +158,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_vote_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted keyed vote per colour (case-insensitive colours)."""
-    return count_by_colour(kept_keyed_votes(_keyed(spark, tables_dir)))
+    return count_by_colour(kept_keyed_votes(_keyed(spark, tables_dir), detail=()))
 
 
 def keyed_vote_updates(spark: SparkSession, tables_dir: str,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running colour total after each counted keyed vote."""
     votes = _keyed(spark, tables_dir)
-    return running_colour_counts(kept_keyed_votes(votes), arrival_splits(votes, rows_per_bucket=rows_per_bucket))
+    return running_colour_counts(kept_keyed_votes(votes, detail=("kafka_ts",)), arrival_splits(votes, rows_per_bucket=rows_per_bucket))
 
 
 def keyed_vote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,14 +180,14 @@ def colour_voters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delimited_vote_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid delimited vote per colour (case-sensitive)."""
-    return count_by_colour(kept_delimited_votes(_lines(spark, tables_dir)))
+    return count_by_colour(kept_delimited_votes(_lines(spark, tables_dir), detail=()))
 
 
 def delimited_vote_updates(spark: SparkSession, tables_dir: str,
                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running colour total after each valid delimited vote."""
     lines = _lines(spark, tables_dir)
-    return running_colour_counts(kept_delimited_votes(lines), arrival_splits(lines, rows_per_bucket=rows_per_bucket))
+    return running_colour_counts(kept_delimited_votes(lines, detail=("kafka_ts",)), arrival_splits(lines, rows_per_bucket=rows_per_bucket))
 
 
 def vote_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import words
+from tidelog.functions.text import lower_text, split_on_spaces
 from tidelog.functions.wire import decode_long, decode_text, encode_long, encode_text
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
 from tidelog.operators.sketches import heavy_hitters
@@ -27,9 +27,13 @@ def tokens(lines: DataFrame, with_ts: bool = True) -> DataFrame:
     """
     extra = ["kafka_ts"] if with_ts else []
     records = distinct_records(lines.where(F.col("msg_value").isNotNull()), [*extra, "msg_value"])
-    return records.select(
+    # Lower-case once in a projection; the split rule reads the result three
+    # times, which inside the generator would repeat the lower-casing.
+    lowered = records.select("kafka_partition", "kafka_offset", *extra,
+                             lower_text(F.col("msg_value")).alias("text"))
+    return lowered.select(
         "kafka_partition", "kafka_offset", *extra,
-        F.posexplode(words(F.col("msg_value"))).alias("position", "token"))
+        F.posexplode(split_on_spaces(F.col("text"))).alias("position", "token"))
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -71,8 +75,9 @@ def estimate_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     Repeated records cannot change a distinct count, so no de-duplication
     shuffle is needed: words are sketched straight from the scan.
     """
-    toks = spread(lines.where(F.col("msg_value").isNotNull())).select(
-        F.explode(words(F.col("msg_value"))).alias("word"))
+    lowered = spread(lines.where(F.col("msg_value").isNotNull())).select(
+        lower_text(F.col("msg_value")).alias("text"))
+    toks = lowered.select(F.explode(split_on_spaces(F.col("text"))).alias("word"))
     return toks.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
