@@ -23,8 +23,10 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     s = build_session("tidelog-tests", master="local[*]", conf=conf)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidelog-ckpt-"))
+    if not s.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="tidelog-ckpt-")
+        s.conf.set("spark.checkpoint.dir", folder)
+        s.sparkContext.setCheckpointDir(folder)
     yield s
     s.stop()
 

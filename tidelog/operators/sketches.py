@@ -58,7 +58,11 @@ def heavy_hitters(items: DataFrame, column: str, support: float,
     summaries = items.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, k), SUMMARY_SCHEMA)
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n_total = merged.where(F.col("item").isNull()).select(F.max("total")).scalar()
+    # Write the merged summary (at most k rows per task) to the shared
+    # checkpoint folder, so the input is sketched once: the total row count
+    # is then read from the small written table.
+    merged = merged.checkpoint(eager=True)
+    n_total = merged.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
     threshold = (support - epsilon) * n_total
-    return (merged.where(F.col("item").isNotNull() & (F.col("n") >= threshold))
+    return (merged.where(F.col("item").isNotNull() & (F.col("n") >= F.lit(threshold)))
                   .select(F.col("item"), F.col("n").alias("count_estimate")))
