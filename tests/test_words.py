@@ -2,6 +2,7 @@ import collections
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidelog.functions.text import words
 from tidelog.operators.scan import arrival_splits
@@ -108,3 +109,20 @@ def test_heavy_hitter_sketch_under_tight_memory(spark):
     got = {r.item: r.count_estimate for r in heavy_hitters(df, "token", 0.1, 0.02).collect()}
     assert set(got) == {"hot", "warm"}
     assert 300 - 0.02 * len(items) <= got["hot"] <= 300
+
+
+def test_kafka_layout_round_trip(spark):
+    import datetime as dt
+
+    from tidelog.sources.kafka import as_kafka_records, as_topic_rows
+
+    kafka = spark.createDataFrame(
+        [(None, "A  b".encode(), "t", 0, 7, dt.datetime(2026, 3, 1), 1)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    lines = as_topic_rows(kafka)
+    assert lines.columns == ["msg_key", "msg_value", "topic", "kafka_partition", "kafka_offset", "kafka_ts",
+                             "kafka_ts_type"]
+    counts = W.count_words(lines)
+    out = {bytes(r.key): bytes(r.value) for r in
+           as_kafka_records(counts, "word", W.encode_long(F.col("count"))).collect()}
+    assert out == {b"a": (1).to_bytes(8, "big"), b"": (1).to_bytes(8, "big"), b"b": (1).to_bytes(8, "big")}
