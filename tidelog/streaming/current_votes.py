@@ -51,20 +51,29 @@ def voter_changelog(lines: DataFrame, options: StreamOptions) -> DataFrame:
 
 
 def _apply_votes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Turn one voter's new votes into colour deltas, carrying the current colour."""
-    votes = pd.concat(list(batches)).sort_values(ARRIVAL, kind="stable")
+    """Turn one voter's new votes into colour deltas, carrying the current colour.
+
+    A voter has few votes per micro-batch, so a loop over them is cheaper
+    than vectorised pandas calls, whose fixed cost dominates tiny groups.
+    """
+    frames = list(batches)
+    votes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(votes) > 1:
+        votes = votes.sort_values(ARRIVAL, kind="stable")
     current = state.get[0] if state.exists else None
-    colours = votes["color"].reset_index(drop=True)
-    before = colours.shift(1)
-    before.iloc[0] = current
-    moved = colours.ne(before)
-    head = votes.reset_index(drop=True)[moved.values]
-    old = before[moved.values]
-    plus = head.assign(delta=1)
-    minus = head.assign(color=old.values, delta=-1)[old.notna().values]
-    state.update((colours.iloc[-1],))
-    out = pd.concat([plus, minus])
-    yield out[["kafka_partition", "kafka_offset", "kafka_ts", "voter", "color", "delta"]]
+    keep, old = [], []
+    for i, colour in enumerate(votes["color"].tolist()):
+        if colour != current:
+            keep.append(i)
+            old.append(current)
+            current = colour
+    state.update((current,))
+    moved = votes.iloc[keep]
+    plus = moved.assign(delta=1)
+    had = [j for j, c in enumerate(old) if c is not None]
+    minus = moved.iloc[had].assign(color=[old[j] for j in had], delta=-1)
+    yield pd.concat([plus, minus], ignore_index=True)[
+        ["kafka_partition", "kafka_offset", "kafka_ts", "voter", "color", "delta"]]
 
 
 def vote_deltas_stream(changelog: DataFrame) -> DataFrame:

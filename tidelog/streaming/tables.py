@@ -20,7 +20,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -73,26 +72,33 @@ def live_users(spark: SparkSession, output_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- enrichment
 
 def _enrich_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's profile changes and purchases in merged arrival order."""
-    rows = pd.concat(list(batches)).sort_values(["kafka_ts", "side", "kafka_partition", "kafka_offset"],
-                                                kind="stable").reset_index(drop=True)
-    is_change = (rows["side"] == CHANGE_SIDE).to_numpy()
-    # Index of the last change at or before each row (-1: none in this batch).
-    last_change = np.maximum.accumulate(np.where(is_change, np.arange(len(rows)), -1))
-    carried = state.get[0] if state.exists else None
-    values = rows["msg_value"].to_numpy(dtype=object)
-    live = np.where(last_change >= 0, values[np.maximum(last_change, 0)], carried)
-    if is_change.any():
-        latest = values[last_change[-1]]
-        if latest is None:
+    """Apply one user's profile changes and purchases in merged arrival order.
+
+    A user has few records per micro-batch, so a loop over them is cheaper
+    than vectorised pandas calls, whose fixed cost dominates tiny groups.
+    """
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["kafka_ts", "side", "kafka_partition", "kafka_offset"], kind="stable")
+    live = state.get[0] if state.exists else None
+    changed = False
+    picked, profiles = [], []
+    for i, (side, value) in enumerate(zip(rows["side"].tolist(), rows["msg_value"].tolist())):
+        if side == CHANGE_SIDE:
+            live, changed = value, True
+        else:
+            picked.append(i)
+            profiles.append(live)
+    if changed:
+        if live is None:
             state.remove()
         else:
-            state.update((latest,))
-    purchases = rows[~is_change].copy()
-    profile = pd.Series(live[~is_change], index=purchases.index, dtype=object)
-    purchases["profile"] = profile
-    purchases["hit"] = profile.notna()
-    yield purchases[["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value", "profile", "hit"]]
+            state.update((live,))
+    purchases = rows.iloc[picked]
+    out = purchases.assign(profile=pd.Series(profiles, index=purchases.index, dtype=object))
+    out["hit"] = out["profile"].notna()
+    yield out[["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value", "profile", "hit"]]
 
 
 def purchase_lookup_stream(purchases: DataFrame, changes: DataFrame, options: StreamOptions) -> DataFrame:
