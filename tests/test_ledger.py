@@ -89,3 +89,16 @@ def test_dedupe_keeps_one_row_per_record(spark, data_dir):
     out = L.ledger_dedupe(spark, tables)
     assert out.count() == len(pdf.drop_duplicates(["kafka_partition", "kafka_offset"]))
     assert out.columns == list(pdf.columns)
+
+
+def test_hot_key_report_matches_exact_shares(spark, data_dir):
+    from tidelog.plans.audit import hot_key_report
+
+    tables = f"{data_dir}/odd"
+    pdf = pd.read_parquet(topic_path(tables, "ledger_tx")).drop_duplicates(["kafka_partition", "kafka_offset"])
+    counts = pdf.msg_key.value_counts(dropna=False)
+    expected = {k: n for k, n in counts.items() if n / len(pdf) >= 0.001}
+    rows = hot_key_report(spark, tables).where("table_name = 'ledger_tx'").collect()
+    got = {(None if r.key is None else r.key): r.records for r in rows}
+    assert {(None if isinstance(k, float) else k): n for k, n in expected.items()} == got
+    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))

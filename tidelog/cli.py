@@ -58,6 +58,7 @@ BATCH_JOBS = {
     "account_time_disorder": ledger.account_time_disorder,
     "ledger_dedupe": ledger.ledger_dedupe,
     "ingest_audit_counts": audit.ingest_audit_counts,
+    "hot_key_report": audit.hot_key_report,
     "user_table_snapshot": profiles.user_table_snapshot,
     "user_changelog_compaction": profiles.user_changelog_compaction,
     "user_version_history": profiles.user_version_history,

@@ -69,3 +69,32 @@ def with_audit_metrics(df: DataFrame, name: str):
         F.min("kafka_ts").alias("min_ts"),
         F.max("kafka_ts").alias("max_ts"))
     return observed, observation
+
+
+def hot_keys(tables: dict[str, DataFrame], min_share: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of a topic's distinct records.
+
+    Columns: ``table_name, key, records, share, rank`` (rank 1 = most records;
+    a null key is reported as a key of its own). At most ``1 / min_share``
+    keys per table can qualify, so the final ranking window is bounded; the
+    counting before it is a grouped aggregate with map-side pre-aggregation.
+    """
+    from pyspark.sql import Window
+
+    per_key = reduce(DataFrame.unionByName, [
+        df.select(*RECORD_ID, "msg_key").distinct()
+          .groupBy("msg_key").agg(F.count(F.lit(1)).alias("records"))
+          .select(F.lit(name).alias("table_name"), F.col("msg_key").alias("key"), "records")
+        for name, df in tables.items()])
+    totals = per_key.groupBy("table_name").agg(F.sum("records").alias("total"))
+    # One row per table: a bounded, explicit broadcast.
+    shares = (per_key.join(F.broadcast(totals), "table_name")
+              .withColumn("share", F.col("records") / F.col("total"))
+              .where(F.col("share") >= min_share))
+    rank = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("records"), F.asc("key")))
+    return shares.select("table_name", "key", "records", "share", rank.alias("rank"))
+
+
+def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with at least 0.1% of a landed topic's records, per topic, ranked."""
+    return hot_keys({name: read_topic(spark, topic_path(tables_dir, name)) for name in TOPIC_TABLES})
