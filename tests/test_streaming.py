@@ -122,3 +122,25 @@ def test_command_line_batch_job(spark, data_dir, tmp_path):
     out = str(tmp_path / "counts")
     assert cli_main(["run", "keyed_vote_count", "--tables", f"{data_dir}/odd", "--output", out]) == 0
     assert rows(spark.read.parquet(out)) == rows(V.keyed_vote_count(spark, f"{data_dir}/odd"))
+
+
+def test_running_updates_stream_equal_batch(spark, data_dir, tmp_path):
+    from tidelog.plans import ledger as L
+    from tidelog.sources.topics import read_topic_stream
+    from tidelog.streaming import running
+
+    tables_dir = f"{data_dir}/odd"
+    root = str(tmp_path)
+    cases = [
+        ("keyed_votes", running.start_keyed_vote_updates,
+         lambda t: V.running_colour_counts(V.kept_keyed_votes(t, detail=("kafka_ts",)))),
+        ("text_lines", running.start_word_count_updates, W.running_word_counts),
+        ("ledger_tx", running.start_balance_updates, lambda t: L.running_balances(L.accepted_transactions(t))),
+    ]
+    for topic, starter, batch_job in cases:
+        table = read_topic(spark, topic_path(tables_dir, topic))
+        for _ in _landed_in_chunks(spark, table, f"{root}/{topic}"):
+            run_to_end([starter(read_topic_stream(spark, f"{root}/{topic}"), f"{root}/{topic}-out",
+                                f"{root}/{topic}-ck", ONCE)])
+        got = read_updates(spark, f"{root}/{topic}-out").drop("batch_id")
+        assert rows(got) == rows(batch_job(table)), topic

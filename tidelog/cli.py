@@ -25,8 +25,8 @@ import sys
 
 from tidelog.plans import audit, enrichment, ledger, profiles, votes, words
 from tidelog.session import build_session
-from tidelog.streaming import counts, current_votes, ledger as ledger_stream, tables
-from tidelog.streaming.common import StreamOptions, run_to_end
+from tidelog.streaming import counts, current_votes, ledger as ledger_stream, running, tables
+from tidelog.streaming.common import StreamOptions, run_to_end, topic_stream
 
 BATCH_JOBS = {
     "word_count": words.word_count,
@@ -71,12 +71,21 @@ BATCH_JOBS = {
 }
 
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
-               "account_balance", "user_table", "purchase_enrichment", "purchase_enrichment_live")
+               "account_balance", "user_table", "purchase_enrichment", "purchase_enrichment_live",
+               "word_count_updates", "keyed_vote_updates", "account_balance_updates")
+
+RUNNING_STREAMS = {
+    "word_count_updates": running.start_word_count_updates,
+    "keyed_vote_updates": running.start_keyed_vote_updates,
+    "account_balance_updates": running.start_balance_updates,
+}
 
 
 def _start_stream(spark, args, options: StreamOptions):
     out, ckpt = args.output.rstrip("/"), args.checkpoint.rstrip("/")
     job = args.job
+    if job in RUNNING_STREAMS:
+        return [RUNNING_STREAMS[job](topic_stream(spark, args.input, options), out, ckpt, options)]
     if job == "word_count":
         return [counts.start_word_count(spark, args.input, out, ckpt, options)]
     if job == "keyed_vote_count":
