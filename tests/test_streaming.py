@@ -144,3 +144,24 @@ def test_running_updates_stream_equal_batch(spark, data_dir, tmp_path):
                                 f"{root}/{topic}-ck", ONCE)])
         got = read_updates(spark, f"{root}/{topic}-out").drop("batch_id")
         assert rows(got) == rows(batch_job(table)), topic
+
+
+def test_vote_update_streams_equal_batch(spark, data_dir, tmp_path):
+    from tidelog.sources.topics import read_topic_stream
+    from tidelog.streaming import running
+
+    tables_dir = f"{data_dir}/odd"
+    root = str(tmp_path)
+    lines = read_topic(spark, topic_path(tables_dir, "vote_lines"))
+    for _ in _landed_in_chunks(spark, lines, f"{root}/in"):
+        run_to_end([running.start_delimited_vote_updates(read_topic_stream(spark, f"{root}/in"),
+                                                         f"{root}/upd", f"{root}/ck0", ONCE)])
+        run_to_end([current_votes.start_vote_changelog(spark, f"{root}/in", f"{root}/log", f"{root}/ck1", ONCE)])
+        run_to_end([current_votes.start_vote_deltas(spark, f"{root}/log", f"{root}/deltas", f"{root}/ck2", ONCE)])
+        run_to_end([running.start_current_vote_updates(current_votes.read_deltas_stream(spark, f"{root}/deltas"),
+                                                       f"{root}/cur", f"{root}/ck3", ONCE)])
+    kept = V.kept_delimited_votes(lines)
+    assert rows(read_updates(spark, f"{root}/upd").drop("batch_id")) == rows(
+        V.running_colour_counts(V.kept_delimited_votes(lines, detail=("kafka_ts",))))
+    assert rows(read_updates(spark, f"{root}/cur").drop("batch_id")) == rows(
+        V.running_current_counts(V.vote_deltas(kept)))

@@ -72,11 +72,13 @@ BATCH_JOBS = {
 
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
                "account_balance", "user_table", "purchase_enrichment", "purchase_enrichment_live",
-               "word_count_updates", "keyed_vote_updates", "account_balance_updates")
+               "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
+               "current_vote_updates", "account_balance_updates")
 
 RUNNING_STREAMS = {
     "word_count_updates": running.start_word_count_updates,
     "keyed_vote_updates": running.start_keyed_vote_updates,
+    "delimited_vote_updates": running.start_delimited_vote_updates,
     "account_balance_updates": running.start_balance_updates,
 }
 
@@ -92,6 +94,17 @@ def _start_stream(spark, args, options: StreamOptions):
         return [counts.start_keyed_vote_count(spark, args.input, out, ckpt, options)]
     if job == "delimited_vote_count":
         return [counts.start_delimited_vote_count(spark, args.input, out, ckpt, options)]
+    if job == "current_vote_updates":
+        staged, deltas = f"{out}/changelog", f"{out}/deltas"
+        steps = [lambda: current_votes.start_vote_changelog(spark, args.input, staged, f"{ckpt}/changelog", options),
+                 lambda: current_votes.start_vote_deltas(spark, staged, deltas, f"{ckpt}/deltas", options),
+                 lambda: running.start_current_vote_updates(current_votes.read_deltas_stream(spark, deltas, options),
+                                                            f"{out}/updates", f"{ckpt}/updates", options)]
+        if options.once:
+            for step in steps[:-1]:
+                run_to_end([step()])
+            return [steps[-1]()]
+        return [step() for step in steps]
     if job == "current_vote_count":
         staged = f"{out}/changelog"
         first = current_votes.start_vote_changelog(spark, args.input, staged, f"{ckpt}/changelog", options)

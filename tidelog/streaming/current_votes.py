@@ -89,13 +89,35 @@ def start_vote_changelog(spark: SparkSession, input_dir: str, changelog_dir: str
     return start(writer, checkpoint, options, "vote_changelog")
 
 
+def start_vote_deltas(spark: SparkSession, changelog_dir: str, deltas_dir: str, checkpoint: str,
+                      options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Stage the +1/-1 colour changes of each moving vote as Parquet files.
+
+    The per-change counts (:func:`tidelog.streaming.running.start_current_vote_updates`)
+    read this folder as a stream: one query may hold only one Python state
+    step, so the voter step and the colour step are joined by this stage.
+    """
+    writer = (vote_deltas_stream(_changelog_stream(spark, changelog_dir, options)).writeStream
+              .format("parquet").option("path", deltas_dir).outputMode("append"))
+    return start(writer, checkpoint, options, "vote_deltas")
+
+
+def read_deltas_stream(spark: SparkSession, deltas_dir: str, options: StreamOptions = StreamOptions()) -> DataFrame:
+    return (spark.readStream.schema(DELTA_SCHEMA)
+            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 1000))
+            .parquet(deltas_dir))
+
+
+def _changelog_stream(spark: SparkSession, changelog_dir: str, options: StreamOptions) -> DataFrame:
+    return (spark.readStream.schema(CHANGELOG_SCHEMA)
+            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 1000))
+            .parquet(changelog_dir))
+
+
 def start_current_vote_count(spark: SparkSession, changelog_dir: str, output_dir: str, checkpoint: str,
                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Maintain voters per colour from the staged changelog; updates go to ``output_dir``."""
-    changelog = (spark.readStream.schema(CHANGELOG_SCHEMA)
-                 .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 1000))
-                 .parquet(changelog_dir))
-    totals = (vote_deltas_stream(changelog).groupBy("color")
+    totals = (vote_deltas_stream(_changelog_stream(spark, changelog_dir, options)).groupBy("color")
               .agg(F.sum(F.col("delta").cast("bigint")).alias("count")))
     writer = totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
     return start(writer, checkpoint, options, "current_vote_count")

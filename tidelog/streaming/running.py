@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidelog.functions.text import lower_text, split_on_spaces
-from tidelog.functions.votes import is_allowed, keyed_colour
+from tidelog.functions.votes import is_allowed, is_delimited_vote, keyed_colour, vote_colour
 from tidelog.functions.transactions import with_parsed_transaction
 from tidelog.sources.topics import ARRIVAL, RECORD_ID
 from tidelog.streaming.common import StreamOptions, drop_redelivered, start
@@ -78,6 +78,30 @@ def start_keyed_vote_updates(stream: DataFrame, output_dir: str, checkpoint: str
     return _start(updates, output_dir, checkpoint, options, "keyed_vote_updates")
 
 
+def start_delimited_vote_updates(stream: DataFrame, output_dir: str, checkpoint: str,
+                                 options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Colour total after each valid delimited vote, as a stream."""
+    value = F.col("msg_value")
+    kept = drop_redelivered(stream.where(is_delimited_vote(value) & is_allowed(vote_colour(value))), options)
+    rows = kept.select(*RECORD_ID, "kafka_ts", vote_colour(value).alias("color"))
+    updates = running_updates_stream(rows, "color", ARRIVAL).select(*RECORD_ID, "color", "count")
+    return _start(updates, output_dir, checkpoint, options, "delimited_vote_updates")
+
+
+def start_current_vote_updates(deltas: DataFrame, output_dir: str, checkpoint: str,
+                               options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Voters on a colour just after each change, from a stream of staged vote deltas.
+
+    ``deltas`` is the stream written by
+    :func:`tidelog.streaming.current_votes.start_vote_deltas`; summing them per
+    colour in arrival order gives the count after every change.
+    """
+    rows = deltas.select(*RECORD_ID, "kafka_ts", "color", "delta")
+    updates = (running_updates_stream(rows, "color", ARRIVAL, "delta")
+               .select(*RECORD_ID, "color", F.col("total").alias("count")))
+    return _start(updates, output_dir, checkpoint, options, "current_vote_updates")
+
+
 def start_word_count_updates(stream: DataFrame, output_dir: str, checkpoint: str,
                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Count of each word after every token, as a stream."""
