@@ -165,3 +165,14 @@ def test_vote_update_streams_equal_batch(spark, data_dir, tmp_path):
         V.running_colour_counts(V.kept_delimited_votes(lines, detail=("kafka_ts",))))
     assert rows(read_updates(spark, f"{root}/cur").drop("batch_id")) == rows(
         V.running_current_counts(V.vote_deltas(kept)))
+
+
+def test_command_line_stream_job_resumes(spark, tmp_path):
+    root = str(tmp_path)
+    args = ["stream", "user_table", "--input", f"{root}/in", "--output", f"{root}/out",
+            "--checkpoint", f"{root}/ck", "--once"]
+    land(topic_rows(spark, [("a", "v1", 0, 0, 0), ("b", "w", 0, 1, 1)]), f"{root}/in")
+    assert cli_main(args) == 0
+    land(topic_rows(spark, [("a", None, 0, 2, 2)]), f"{root}/in")
+    assert cli_main(args) == 0
+    assert {r.user: r.profile for r in tables.live_users(spark, f"{root}/out").collect()} == {"b": "w"}

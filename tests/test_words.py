@@ -126,3 +126,9 @@ def test_kafka_layout_round_trip(spark):
     out = {bytes(r.key): bytes(r.value) for r in
            as_kafka_records(counts, "word", W.encode_long(F.col("count"))).collect()}
     assert out == {b"a": (1).to_bytes(8, "big"), b"": (1).to_bytes(8, "big"), b"b": (1).to_bytes(8, "big")}
+
+
+def test_custom_splitter(spark):
+    df = topic_rows(spark, [(None, "A,b  a", 0, 0, 0)])
+    got = {r.word: r["count"] for r in W.count_words(df, splitter=lambda t: F.split(t, "[, ]+")).collect()}
+    assert got == {"a": 2, "b": 1}

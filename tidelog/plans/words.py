@@ -7,7 +7,9 @@ split on U+0020 only, leading and inner empty pieces kept as the empty word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import lower_text, split_on_spaces
@@ -19,11 +21,15 @@ from tidelog.sources.topics import ARRIVAL, distinct_records, read_topic, spread
 TEXT_TOPIC = "text_lines"
 
 
-def tokens(lines: DataFrame, with_ts: bool = True) -> DataFrame:
+def tokens(lines: DataFrame, with_ts: bool = True,
+           splitter: Callable[[Column], Column] = split_on_spaces) -> DataFrame:
     """One row per token of every distinct record, with its 0-based position.
 
     Columns: ``kafka_partition, kafka_offset[, kafka_ts], position, token``.
     Records with no words (null or all-space values) give no rows.
+    ``splitter`` maps the lower-cased text to an array of tokens; any
+    array-valued Column expression (or vectorised UDF) can replace the
+    default space rule.
     """
     extra = ["kafka_ts"] if with_ts else []
     records = distinct_records(lines.where(F.col("msg_value").isNotNull()), [*extra, "msg_value"])
@@ -33,12 +39,12 @@ def tokens(lines: DataFrame, with_ts: bool = True) -> DataFrame:
                              lower_text(F.col("msg_value")).alias("text"))
     return lowered.select(
         "kafka_partition", "kafka_offset", *extra,
-        F.posexplode(split_on_spaces(F.col("text"))).alias("position", "token"))
+        F.posexplode(splitter(F.col("text"))).alias("position", "token"))
 
 
-def count_words(lines: DataFrame) -> DataFrame:
+def count_words(lines: DataFrame, splitter: Callable[[Column], Column] = split_on_spaces) -> DataFrame:
     """All-time count per word: ``word, count``."""
-    return (tokens(lines, with_ts=False)
+    return (tokens(lines, with_ts=False, splitter=splitter)
             .groupBy(F.col("token").alias("word"))
             .agg(F.count(F.lit(1)).alias("count")))
 
