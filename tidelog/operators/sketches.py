@@ -60,8 +60,10 @@ def heavy_hitters(items: DataFrame, column: str, support: float,
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     # Write the merged summary (at most k rows per task) to the shared
     # checkpoint folder, so the input is sketched once: the total row count
-    # is then read from the small written table.
-    merged = merged.checkpoint(eager=True)
+    # is then read from the small written table. Without a checkpoint folder
+    # the summary is computed twice instead.
+    if merged.sparkSession.sparkContext.getCheckpointDir():
+        merged = merged.checkpoint(eager=True)
     n_total = merged.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
     threshold = (support - epsilon) * n_total
     return (merged.where(F.col("item").isNotNull() & (F.col("n") >= F.lit(threshold)))
