@@ -102,3 +102,59 @@ def test_hot_key_report_matches_exact_shares(spark, data_dir):
     got = {(None if r.key is None else r.key): r.records for r in rows}
     assert {(None if isinstance(k, float) else k): n for k, n in expected.items()} == got
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+
+
+def _model_rows(tables):
+    import datetime as dt
+    import re
+
+    from .models import distinct_in_order, parse_transaction
+
+    pdf = distinct_in_order(pd.read_parquet(topic_path(tables, "ledger_tx")))
+    accepted = []
+    for r in pdf.itertuples():
+        if r.msg_key is None or r.msg_value is None:
+            continue
+        reason, amount, text = parse_transaction(r.msg_value)
+        if reason is None:
+            body = json.loads(r.msg_value)
+            accepted.append((r.kafka_partition, r.kafka_offset, r.msg_key, amount, text, body["time"] is None))
+    iso = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z")
+
+    def instant(t):
+        if not iso.fullmatch(t):
+            return None
+        head, _, frac = t[:-1].partition(".")
+        try:
+            base = dt.datetime.fromisoformat(head)
+        except ValueError:
+            return None
+        return base + dt.timedelta(microseconds=int((frac + "000000")[:6]) if frac else 0)
+    return accepted, instant
+
+
+def test_ledger_encodings_and_folds_match_model(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    accepted, instant = _model_rows(tables)
+    raw = read_topic(spark, topic_path(tables, "ledger_tx"))
+    acc = L.accepted_transactions(raw)
+
+    canon = {(r.kafka_partition, r.kafka_offset): json.loads(r.msg_value) for r in L.canonical_transactions(acc).collect()}
+    assert canon == {(p, o): {"name": k, "amount": a, "time": None if is_null else t}
+                     for p, o, k, a, t, is_null in accepted}
+
+    last, count, total, latest = {}, {}, {}, {}
+    for p, o, k, a, t, _ in accepted:
+        last[k] = t
+        count[k] = count.get(k, 0) + 1
+        total[k] = total.get(k, 0) + a
+        if instant(t) is not None:
+            latest[k] = max(latest.get(k, instant(t)), instant(t))
+    records = {r.msg_key: json.loads(r.msg_value) for r in L.balance_records(L.fold_balances(acc)).collect()}
+    assert records == {k: {"name": k, "count": count[k], "balance": total[k], "lastTransactionTime": last[k]}
+                       for k in count}
+    wrapped = {r.name: (r["count"], r.balance) for r in L.fold_balances_int32(acc).collect()}
+    assert wrapped == {k: (count[k], (total[k] + 2**31) % 2**32 - 2**31) for k in count}
+    flagged = {r.name: (r.last_time, r.max_time) for r in L.time_disorder(acc).collect()}
+    expected = {k: (last[k], m) for k, m in latest.items() if instant(last[k]) is None or instant(last[k]) < m}
+    assert flagged == expected

@@ -132,3 +132,16 @@ def test_custom_splitter(spark):
     df = topic_rows(spark, [(None, "A,b  a", 0, 0, 0)])
     got = {r.word: r["count"] for r in W.count_words(df, splitter=lambda t: F.split(t, "[, ]+")).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_line_tokens_match_model(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    pdf = pd.read_parquet(topic_path(tables, "text_lines")).drop_duplicates(["kafka_partition", "kafka_offset"])
+    expected = collections.Counter()
+    for r in pdf.itertuples():
+        if r.msg_value is not None:
+            for pos, w in enumerate(java_split(r.msg_value.lower())):
+                expected[(r.kafka_partition, r.kafka_offset, pos, w)] += 1
+    got = collections.Counter((r.kafka_partition, r.kafka_offset, r.position, r.token)
+                              for r in W.line_tokens(spark, tables).collect())
+    assert got == expected
