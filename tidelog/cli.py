@@ -133,7 +133,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a batch job over a folder of topic tables")
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("--tables", required=True, help="folder holding <topic>.parquet tables")
-    run.add_argument("--output", required=True, help="folder to write the result table to")
+    run.add_argument("--output", required=True, help="new folder to write the result table to (must not exist)")
     run.add_argument("--checkpoint", help="shared folder for checkpoints (spark.checkpoint.dir)")
     run.add_argument("--master", help="Spark master when not under spark-submit")
 
@@ -155,7 +155,7 @@ def main(argv: list[str] | None = None) -> int:
         conf["spark.checkpoint.dir"] = args.checkpoint
     spark = build_session(f"tidelog-{args.job}", master=args.master, conf=conf)
     if args.mode == "run":
-        BATCH_JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        BATCH_JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
         return 0
     options = StreamOptions(once=args.once, interval=args.interval,
                             max_files_per_trigger=args.max_files_per_trigger)

@@ -3,8 +3,9 @@
 The fold is Spark's built-in streaming aggregate (count, sum, and the time of
 the last arrival via ``max_by`` over the arrival order), kept in the state
 store and checkpointed. Each trigger's changed accounts are written as
-absolute totals to ``<output>/batch_id=<n>`` with overwrite, so a batch
-replayed after a crash replaces its own output instead of adding to it, and
+absolute totals to ``<output>/batch_id=<n>`` once: a batch replayed after a
+crash finds its folder complete and adds nothing (see
+:mod:`tidelog.streaming.sinks`), and
 re-delivered copies are dropped before the fold. Rejected records go to a
 quarantine folder through the exactly-once file sink of a second query.
 The balance table is the latest row per account over the batch folders.

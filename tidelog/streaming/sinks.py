@@ -1,9 +1,11 @@
 """Idempotent sinks and their compacted read-back.
 
 Streaming results are written as a changelog of micro-batch updates: batch
-``n`` overwrites the folder ``<output>/batch_id=n``. A batch replayed after a
-crash (written but not yet committed) rewrites exactly its own folder, so the
-output never holds a batch twice -- exactly-once effect on a plain file
+``n`` goes to the folder ``<output>/batch_id=n``. Spark replays a batch after
+a crash between writing its output and committing its progress, with the
+same input; a batch folder that is already complete (it has the ``_SUCCESS``
+marker of a finished write) is then left as it is, so the output never holds
+a batch twice and nothing is deleted -- exactly-once effect on a plain file
 system without transactions. Readers compact the changelog by taking, per
 key, the row of the highest batch id (an upsert applied at read time).
 """
@@ -19,13 +21,39 @@ from tidelog.operators.changelog import latest_per_key
 BATCH_COLUMN = "batch_id"
 
 
+def batch_folder(output_dir: str, batch_id: int) -> str:
+    return f"{output_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a finished write (its ``_SUCCESS`` marker exists)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch(rows: DataFrame, output_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless an earlier attempt already completed it.
+
+    A folder without the marker can only be this job's own interrupted
+    attempt at the same batch; it is replaced so no partial files survive.
+    A complete batch is still evaluated (into the no-op sink), because the
+    state stores of a stateful query commit only when every partition of the
+    batch has been processed.
+    """
+    folder = batch_folder(output_dir, batch_id)
+    if is_complete(rows.sparkSession, folder):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        rows.write.mode("overwrite").parquet(folder)
+
+
 def batch_folder_writer(output_dir: str,
                         transform: Callable[[DataFrame], DataFrame] | None = None
                         ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that overwrites ``output_dir/batch_id=<id>``."""
+    """A ``foreachBatch`` function writing each batch once to ``output_dir/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        write_batch(transform(batch) if transform else batch, output_dir, batch_id)
     return write
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidelog.plans.enrichment import enrich
 from tidelog.sources.topics import RECORD_ID, arrival_key
 from tidelog.streaming.common import StreamOptions, drop_redelivered, start, topic_stream
-from tidelog.streaming.sinks import BATCH_COLUMN, batch_folder_writer, read_latest
+from tidelog.streaming.sinks import batch_folder_writer, read_latest, write_batch
 
 USER_COLUMNS = ["profile", "kafka_partition", "kafka_offset", "kafka_ts"]
 
@@ -117,8 +117,7 @@ def _write_both(inner_dir: str, left_dir: str):
         batch.persist()
         try:
             for out, inner in ((inner_dir, True), (left_dir, False)):
-                (enrich(batch, inner=inner).write.mode("overwrite")
-                 .parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
+                write_batch(enrich(batch, inner=inner), out, batch_id)
         finally:
             batch.unpersist()
     return write
@@ -143,8 +142,7 @@ def _write_live(spark: SparkSession, user_table_dir: str, inner_dir: str, left_d
         looked_up.persist()
         try:
             for out, inner in ((inner_dir, True), (left_dir, False)):
-                (enrich(looked_up, inner=inner).write.mode("overwrite")
-                 .parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
+                write_batch(enrich(looked_up, inner=inner), out, batch_id)
         finally:
             looked_up.unpersist()
     return write
