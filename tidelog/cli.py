@@ -146,7 +146,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     stream.add_argument("--interval", default="10 seconds")
-    stream.add_argument("--max-files-per-trigger", type=int)
+    stream.add_argument("--max-files-per-trigger", type=int, default=64)
     stream.add_argument("--master")
 
     args = parser.parse_args(argv)

@@ -27,13 +27,16 @@ class StreamOptions:
     """How a streaming job runs.
 
     ``once`` processes everything available and stops (a restartable batch
-    catch-up); otherwise the query runs with ``interval`` between triggers.
-    ``max_files_per_trigger`` bounds each micro-batch.
+    catch-up, still cut into bounded micro-batches); otherwise the query runs
+    with ``interval`` between triggers. ``max_files_per_trigger`` bounds each
+    micro-batch, and with it the rows a per-key state step sees in one call,
+    so a backfill of a long log never hands a hot key's whole history to one
+    task.
     """
 
     once: bool = True
     interval: str = "10 seconds"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 64
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY
 
 

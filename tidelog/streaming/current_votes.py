@@ -104,13 +104,13 @@ def start_vote_deltas(spark: SparkSession, changelog_dir: str, deltas_dir: str,
 
 def read_deltas_stream(spark: SparkSession, deltas_dir: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     return (spark.readStream.schema(DELTA_SCHEMA)
-            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 1000))
+            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 64))
             .parquet(deltas_dir))
 
 
 def _changelog_stream(spark: SparkSession, changelog_dir: str, options: StreamOptions) -> DataFrame:
     return (spark.readStream.schema(CHANGELOG_SCHEMA)
-            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 1000))
+            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 64))
             .parquet(changelog_dir))
 
 
