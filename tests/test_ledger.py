@@ -48,6 +48,17 @@ def test_amount_and_time_coercion(spark):
                    10: "not_json_object", 11: "null_value"}
 
 
+def test_time_disorder_compares_nanoseconds(spark):
+    # Made-up messages: the last arrival is 400 ns earlier than the latest stated time.
+    values = ['{"amount": 1, "time": "2024-01-01T10:00:00.000000900Z"}',
+              '{"amount": 1, "time": "2024-01-01T10:00:00.000000500Z"}',
+              '{"amount": 1, "time": "2024-01-01T10:00:00.0000009Z"}']
+    df = topic_rows(spark, [("a", values[0], 0, 0, 0), ("a", values[1], 0, 1, 1),
+                            ("b", values[1], 0, 2, 2), ("b", values[2], 0, 3, 3)])
+    flagged = {r.name: r.last_time for r in L.time_disorder(L.accepted_transactions(df)).collect()}
+    assert flagged == {"a": "2024-01-01T10:00:00.000000500Z"}
+
+
 def test_int32_wrapping(spark):
     values = ['{"amount": 2147483647, "time": "a"}', '{"amount": 1, "time": "b"}']
     df = topic_rows(spark, [("k", v, 0, i, i) for i, v in enumerate(values)])
@@ -129,7 +140,8 @@ def _model_rows(tables):
             base = dt.datetime.fromisoformat(head)
         except ValueError:
             return None
-        return base + dt.timedelta(microseconds=int((frac + "000000")[:6]) if frac else 0)
+        digits = (frac + "000000000")[:9]
+        return base + dt.timedelta(microseconds=int(digits[:6])), int(digits[6:])
     return accepted, instant
 
 
@@ -156,5 +168,5 @@ def test_ledger_encodings_and_folds_match_model(spark, data_dir):
     wrapped = {r.name: (r["count"], r.balance) for r in L.fold_balances_int32(acc).collect()}
     assert wrapped == {k: (count[k], (total[k] + 2**31) % 2**32 - 2**31) for k in count}
     flagged = {r.name: (r.last_time, r.max_time) for r in L.time_disorder(acc).collect()}
-    expected = {k: (last[k], m) for k, m in latest.items() if instant(last[k]) is None or instant(last[k]) < m}
+    expected = {k: (last[k], m[0]) for k, m in latest.items() if instant(last[k]) is None or instant(last[k]) < m}
     assert flagged == expected

@@ -75,5 +75,20 @@ ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def instant_of(text: Column) -> Column:
-    """Timestamp of an ISO-8601 ``...Z`` instant; null for any other text."""
+    """Timestamp of an ISO-8601 ``...Z`` instant; null for any other text.
+
+    Spark timestamps hold microseconds; digits beyond the sixth are dropped
+    here and kept by :func:`instant_key`.
+    """
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
+
+
+def instant_key(text: Column) -> Column:
+    """Exactly ordered instant: ``struct(ts, nanos)`` with the sub-microsecond digits.
+
+    Null when the text is not a readable instant.
+    """
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d{1,9})Z\z", 1), 9, "0")
+    nanos = F.substring(fraction, 7, 3).cast("int")
+    ts = instant_of(text)
+    return F.when(ts.isNotNull(), F.struct(ts.alias("ts"), nanos.alias("nanos")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.transactions import instant_of, with_parsed_transaction
+from tidelog.functions.transactions import instant_key, with_parsed_transaction
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
 from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, read_topic, spread, topic_path
 
@@ -100,14 +100,17 @@ def canonical_transactions(accepted: DataFrame) -> DataFrame:
 
 
 def time_disorder(accepted: DataFrame) -> DataFrame:
-    """Accounts whose last-arrived time is unreadable or earlier than their latest stated time."""
+    """Accounts whose last-arrived time is unreadable or earlier than their latest stated time.
+
+    Instants compare exactly, sub-microsecond digits included.
+    """
     per_account = (accepted.groupBy(F.col("account").alias("name"))
                    .agg(F.max_by("time", arrival_key()).alias("last_time"),
-                        F.max(instant_of(F.col("time"))).alias("max_time")))
-    last_instant = instant_of(F.col("last_time"))
-    return (per_account.where(F.col("max_time").isNotNull()
-                              & (last_instant.isNull() | (last_instant < F.col("max_time"))))
-                       .select("name", "last_time", "max_time"))
+                        F.max(instant_key(F.col("time"))).alias("max_key")))
+    last_key = instant_key(F.col("last_time"))
+    return (per_account.where(F.col("max_key").isNotNull()
+                              & (last_key.isNull() | (last_key < F.col("max_key"))))
+                       .select("name", "last_time", F.col("max_key.ts").alias("max_time")))
 
 
 # ------------------------------------------------------------------- queries
