@@ -41,3 +41,34 @@ def test_running_matches_sequential_model(spark, rows, rows_per_bucket):
                   lasts={"l": F.col("v")}, prior_lasts={"p": F.col("v")})
     got = {r.kafka_offset: (r.s, r.l, r.p) for r in out.collect()}
     assert got == model(rows)
+
+
+EVENTS = st.lists(
+    st.tuples(st.sampled_from(["change", "purchase"]),
+              st.sampled_from(["u1", "u1", "u2", "u1 ", None]),      # hot user, a trailing-space key, null
+              st.one_of(st.none(), st.sampled_from(["", "v1", "v2"])),
+              st.integers(0, 15)),                                    # broker second (ties allowed)
+    min_size=1, max_size=50)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=EVENTS, rows_per_bucket=st.sampled_from([1, 4, 10**6]))
+def test_asof_lookup_matches_sequential_model(spark, events, rows_per_bucket):
+    from tidelog.plans.enrichment import purchases_asof
+
+    from .conftest import topic_rows
+
+    changes = [(k, v, 0, i, s) for i, (kind, k, v, s) in enumerate(events) if kind == "change"]
+    purchases = [(k, v, 1, i, s) for i, (kind, k, v, s) in enumerate(events) if kind == "purchase"]
+    merged = sorted([(s, 0, 0, i, k, v) for k, v, _, i, s in changes] +
+                    [(s, 1, 1, i, k, v) for k, v, _, i, s in purchases])
+    live, expected = {}, {}
+    for _, side, _, i, k, v in merged:
+        if side == 0 and k is not None:
+            live[k] = v
+        elif side == 1 and k is not None and v is not None:
+            expected[i] = live.get(k)
+    p_df, c_df = topic_rows(spark, purchases, "p"), topic_rows(spark, changes, "c")
+    splits = arrival_splits(p_df.select("kafka_ts").union(c_df.select("kafka_ts")), rows_per_bucket=rows_per_bucket)
+    got = {r.kafka_offset: r.profile for r in purchases_asof(p_df, c_df, splits).collect()}
+    assert got == expected
