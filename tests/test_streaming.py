@@ -176,3 +176,12 @@ def test_command_line_stream_job_resumes(spark, tmp_path):
     land(topic_rows(spark, [("a", None, 0, 2, 2)]), f"{root}/in")
     assert cli_main(args) == 0
     assert {r.user: r.profile for r in tables.live_users(spark, f"{root}/out").collect()} == {"b": "w"}
+
+
+def test_stream_publishes_ingest_metrics(spark, tmp_path):
+    root = str(tmp_path)
+    land(topic_rows(spark, [("a", "red", 0, 0, 0), (None, "blue", 0, 1, 1), ("b", None, 0, 2, 2)]), f"{root}/votes")
+    query = counts.start_keyed_vote_count(spark, f"{root}/votes", f"{root}/out", f"{root}/ck", ONCE)
+    run_to_end([query])
+    metrics = query.lastProgress["observedMetrics"]["ingest_votes"]
+    assert (metrics["rows"], metrics["null_keys"], metrics["null_values"]) == (3, 1, 1)

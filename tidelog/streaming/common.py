@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.sources.topics import RECORD_ID, read_topic_stream
@@ -41,7 +42,21 @@ class StreamOptions:
 
 
 def topic_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
-    return read_topic_stream(spark, path, options.max_files_per_trigger)
+    """The landed topic at ``path`` as a stream, with per-batch ingest metrics.
+
+    The metrics (rows, null keys and values, arrival-time range) are observed
+    as the batch passes -- they appear under ``observedMetrics`` in each
+    query progress, named ``ingest_<folder>`` -- and change no row.
+    """
+    stream = read_topic_stream(spark, path, options.max_files_per_trigger)
+    name = "ingest_" + "".join(ch if ch.isalnum() else "_" for ch in path.rstrip("/").rsplit("/", 1)[-1])
+    return stream.observe(
+        name,
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("msg_key").isNull().cast("bigint")).alias("null_keys"),
+        F.sum(F.col("msg_value").isNull().cast("bigint")).alias("null_values"),
+        F.min("kafka_ts").alias("min_ts"),
+        F.max("kafka_ts").alias("max_ts"))
 
 
 def drop_redelivered(stream: DataFrame, options: StreamOptions) -> DataFrame:
