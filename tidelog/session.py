@@ -31,6 +31,9 @@ DEFAULT_CONF = {
     # Objects with a repeated field parse (the last value wins), as a lenient
     # JSON tree reader accepts them.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Checkpointed tables (the heavy-hitter summary) are removed once no
+    # DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
