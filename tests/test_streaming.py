@@ -3,6 +3,7 @@
 import collections
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +186,38 @@ def test_stream_publishes_ingest_metrics(spark, tmp_path):
     run_to_end([query])
     metrics = query.lastProgress["observedMetrics"]["ingest_votes"]
     assert (metrics["rows"], metrics["null_keys"], metrics["null_values"]) == (3, 1, 1)
+
+
+def account_fold(key, state, rows):
+    """The account fold as a user function: count, balance, last-arrived time."""
+    count, balance, _ = state
+    counts = count + pd.Series(range(1, len(rows) + 1), dtype="int64")
+    balances = balance + rows["amount"].astype("int64").cumsum()
+    out = rows[["kafka_partition", "kafka_offset"]].assign(
+        name=key[0], count=counts.values, balance=balances.values, lastTransactionTime=rows["time"].values)
+    return (int(counts.iloc[-1]), int(balances.iloc[-1]), rows["time"].iloc[-1]), out
+
+
+def test_user_fold_stream_equals_batch_balances(spark, data_dir, tmp_path):
+    from tidelog.functions.transactions import with_parsed_transaction
+    from tidelog.plans import ledger as L
+    from tidelog.sources.topics import read_topic_stream
+    from tidelog.streaming.common import drop_redelivered, start
+    from tidelog.streaming.running import fold_stream
+    from tidelog.streaming.sinks import batch_folder_writer
+
+    tables_dir = f"{data_dir}/odd"
+    root = str(tmp_path)
+    table = read_topic(spark, topic_path(tables_dir, "ledger_tx"))
+    for _ in _landed_in_chunks(spark, table, f"{root}/in"):
+        parsed = with_parsed_transaction(drop_redelivered(read_topic_stream(spark, f"{root}/in"), ONCE))
+        accepted = parsed.where("tx_reason is null").select(
+            "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "amount", "time")
+        folded = fold_stream(accepted, "msg_key", ["kafka_ts", "kafka_partition", "kafka_offset"], account_fold,
+                             (0, 0, None), "count bigint, balance bigint, last string",
+                             "kafka_partition int, kafka_offset bigint, name string, count bigint, "
+                             "balance bigint, lastTransactionTime string")
+        writer = folded.writeStream.outputMode("append").foreachBatch(batch_folder_writer(f"{root}/out"))
+        run_to_end([start(writer, f"{root}/ck", ONCE)])
+    got = read_updates(spark, f"{root}/out").drop("batch_id")
+    assert rows(got) == rows(L.running_balances(L.accepted_transactions(table)))

@@ -14,7 +14,7 @@ trigger is bounded by the trigger size (``max_files_per_trigger``).
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -122,3 +122,31 @@ def start_balance_updates(stream: DataFrame, output_dir: str, checkpoint: str,
     updates = (running_updates_stream(accepted, "name", ARRIVAL, "amount")
                .select(*RECORD_ID, "name", "count", F.col("total").alias("balance"), "lastTransactionTime"))
     return _start(updates, output_dir, checkpoint, options, "account_balance_updates")
+
+
+def _custom_fold(order: list[str], fold: Callable, initial: tuple):
+    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+        new_state, out = fold(key, state.get if state.exists else initial, rows)
+        state.update(tuple(new_state))
+        yield out
+    return apply
+
+
+def fold_stream(rows: DataFrame, key: str, order: list[str],
+                fold: Callable[[tuple, tuple, pd.DataFrame], tuple[tuple, pd.DataFrame]],
+                initial: tuple, state_schema: str, output_schema: str) -> DataFrame:
+    """Apply a user-defined, order-sensitive fold per key to a stream.
+
+    ``fold(key, state, rows)`` receives the key, its state so far (``initial``
+    for a new key) and the key's new rows sorted by ``order``, and returns the
+    new state and the rows to emit (matching ``output_schema``). An exact
+    sequential fold cannot be split across tasks, so it runs here, where each
+    call sees one key's rows of one bounded micro-batch; run it with
+    ``availableNow`` to fold a whole landed log in bounded pieces.
+    """
+    return rows.groupBy(key).applyInPandasWithState(
+        _custom_fold(order, fold, initial), output_schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout)
