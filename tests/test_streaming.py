@@ -221,3 +221,17 @@ def test_user_fold_stream_equals_batch_balances(spark, data_dir, tmp_path):
         run_to_end([start(writer, f"{root}/ck", ONCE)])
     got = read_updates(spark, f"{root}/out").drop("batch_id")
     assert rows(got) == rows(L.running_balances(L.accepted_transactions(table)))
+
+
+def test_command_line_staged_batch_jobs(spark, data_dir, tmp_path):
+    from tidelog.plans import ledger as L
+
+    tables_dir = f"{data_dir}/odd"
+    out = str(tmp_path / "votes")
+    assert cli_main(["run", "current_vote_count", "--tables", tables_dir, "--output", out]) == 0
+    assert rows(spark.read.parquet(f"{out}/counts")) == rows(V.current_vote_count(spark, tables_dir))
+    assert spark.read.parquet(f"{out}/changelog").count() == V.vote_changelog_table(spark, tables_dir).count()
+    out = str(tmp_path / "ledger")
+    assert cli_main(["run", "account_balance", "--tables", tables_dir, "--output", out]) == 0
+    assert rows(spark.read.parquet(f"{out}/balance")) == rows(L.balance_json_records(spark, tables_dir))
+    assert rows(spark.read.parquet(f"{out}/quarantine")) == rows(L.transaction_rejects(spark, tables_dir))

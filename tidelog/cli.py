@@ -70,6 +70,12 @@ BATCH_JOBS = {
     "enrichment_miss_summary": enrichment.enrichment_miss_summary,
 }
 
+# Batch jobs that write several outputs under --output.
+STAGED_JOBS = {
+    "current_vote_count": votes.run_current_vote_count,
+    "account_balance": ledger.run_account_balance,
+}
+
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
                "account_balance", "user_table", "purchase_enrichment", "purchase_enrichment_live",
                "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
@@ -155,7 +161,10 @@ def main(argv: list[str] | None = None) -> int:
         conf["spark.checkpoint.dir"] = args.checkpoint
     spark = build_session(f"tidelog-{args.job}", master=args.master, conf=conf)
     if args.mode == "run":
-        BATCH_JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+        if args.job in STAGED_JOBS:
+            STAGED_JOBS[args.job](spark, args.tables, args.output)
+        else:
+            BATCH_JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
         return 0
     options = StreamOptions(once=args.once, interval=args.interval,
                             max_files_per_trigger=args.max_files_per_trigger)

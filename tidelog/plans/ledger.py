@@ -170,3 +170,20 @@ def ledger_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     keeps one of each (hash aggregate, evenly spread shuffle).
     """
     return _ledger(spark, tables_dir).distinct()
+
+
+def run_account_balance(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Fold balances, quarantining records that cannot be applied.
+
+    Outputs (new folders): ``<output>/balance`` (one JSON account message per
+    account, keyed by account), ``<output>/quarantine`` (rejected records with
+    a reason) and ``<output>/accounts`` (the typed balances). Returns the
+    typed balances.
+    """
+    out = output_dir.rstrip("/")
+    ledger = _ledger(spark, tables_dir)
+    rejected_transactions(ledger).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    fold_balances(accepted_transactions(ledger)).write.mode("errorifexists").parquet(f"{out}/accounts")
+    accounts = spark.read.parquet(f"{out}/accounts")
+    balance_records(accounts).write.mode("errorifexists").parquet(f"{out}/balance")
+    return accounts

@@ -230,3 +230,17 @@ def current_vote_updates(spark: SparkSession, tables_dir: str,
 def vote_count_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-vote counts encoded for the vote output topic."""
     return encode_colour_counts(current_vote_count(spark, tables_dir))
+
+
+def run_current_vote_count(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Write the cleaned voter changelog, read it back, and write the colour counts.
+
+    Outputs (new folders): ``<output>/changelog`` (one row per valid vote) and
+    ``<output>/counts``. The written changelog also cuts the lineage: the
+    counts are computed from it, not from the raw topic. Returns the counts.
+    """
+    changelog_dir, counts_dir = f"{output_dir.rstrip('/')}/changelog", f"{output_dir.rstrip('/')}/counts"
+    kept_delimited_votes(_lines(spark, tables_dir)).write.mode("errorifexists").parquet(changelog_dir)
+    counts = current_counts(spark.read.parquet(changelog_dir))
+    counts.write.mode("errorifexists").parquet(counts_dir)
+    return spark.read.parquet(counts_dir)
