@@ -109,11 +109,12 @@ def current_counts(kept: DataFrame) -> DataFrame:
 
     The colours ever held are exactly the colours of valid votes (every valid
     vote sets its voter's colour), so the zero rows come from a distinct over
-    the allow-listed colours -- at most three rows.
+    the allow-listed colours. Both sides have at most one row per allowed
+    colour, so broadcasting the counts is bounded by the allow-list.
     """
     counts = latest_votes(kept).groupBy("color").agg(F.count(F.lit(1)).alias("count"))
     colours = kept.select("color").distinct()
-    return (F.broadcast(colours).join(counts, "color", "left")
+    return (colours.join(F.broadcast(counts), "color", "left")
             .select("color", F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count")))
 
 
