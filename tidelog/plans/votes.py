@@ -78,12 +78,19 @@ def distinct_voters_by_colour(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ------------------------------------------------------------ delimited votes
 
-def kept_delimited_votes(lines: DataFrame, detail: tuple[str, ...] = VOTE_DETAIL) -> DataFrame:
-    """Distinct valid delimited votes: ``kafka_partition, kafka_offset, [kafka_ts, voter,] color``."""
+def kept_delimited_votes(lines: DataFrame, detail: tuple[str, ...] = VOTE_DETAIL,
+                         distinct: bool = True) -> DataFrame:
+    """Valid delimited votes: ``kafka_partition, kafka_offset, [kafka_ts, voter,] color``.
+
+    One row per record by default; ``distinct=False`` keeps re-delivered
+    copies for consumers that are indifferent to them (the latest vote per
+    voter), which saves the de-duplication shuffle.
+    """
     value = F.col("msg_value")
     kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
     fields = {"kafka_ts": F.col("kafka_ts"), "voter": vote_voter(value).alias("voter")}
-    return kept.select(*RECORD_ID, *[fields[d] for d in detail], vote_colour(value).alias("color")).distinct()
+    rows = kept.select(*RECORD_ID, *[fields[d] for d in detail], vote_colour(value).alias("color"))
+    return rows.distinct() if distinct else rows
 
 
 def delimited_rejects(lines: DataFrame) -> DataFrame:
@@ -100,7 +107,10 @@ def delimited_rejects(lines: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- current votes
 
 def latest_votes(kept: DataFrame) -> DataFrame:
-    """Each voter's colour of their last valid vote: ``voter, color, kafka_ts``."""
+    """Each voter's colour of their last valid vote: ``voter, color, kafka_ts``.
+
+    Copies of a vote are identical, so ``kept`` may still contain them.
+    """
     return latest_per_key(kept, "voter", ["color", "kafka_ts"])
 
 
@@ -204,12 +214,12 @@ def vote_changelog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_vote_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each voter's current colour and the arrival time of that vote."""
-    return latest_votes(kept_delimited_votes(_lines(spark, tables_dir)))
+    return latest_votes(kept_delimited_votes(_lines(spark, tables_dir), distinct=False))
 
 
 def current_vote_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voters per colour by their latest valid vote, emptied colours at 0."""
-    return current_counts(kept_delimited_votes(_lines(spark, tables_dir)))
+    return current_counts(kept_delimited_votes(_lines(spark, tables_dir), distinct=False))
 
 
 def vote_change_deltas(spark: SparkSession, tables_dir: str,
