@@ -170,3 +170,5 @@ def test_ledger_encodings_and_folds_match_model(spark, data_dir):
     flagged = {r.name: (r.last_time, r.max_time) for r in L.time_disorder(acc).collect()}
     expected = {k: (last[k], m[0]) for k, m in latest.items() if instant(last[k]) is None or instant(last[k]) < m}
     assert flagged == expected
+    job = {r.name: (r.last_time, r.max_time) for r in L.account_time_disorder(spark, tables).collect()}
+    assert job == expected

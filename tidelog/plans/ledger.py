@@ -24,18 +24,20 @@ INT32_SPAN = 2 ** 32
 INT32_MIN = 2 ** 31
 
 
-def accepted_transactions(ledger: DataFrame) -> DataFrame:
-    """Distinct accepted transactions, typed.
+def accepted_transactions(ledger: DataFrame, distinct: bool = True) -> DataFrame:
+    """Accepted transactions, typed, one row per record.
 
     Columns: ``kafka_partition, kafka_offset, kafka_ts, account, name, amount,
     time, time_is_null``. Parsing happens before de-duplication so the
     shuffle carries the narrow typed row instead of the JSON text.
+    ``distinct=False`` keeps re-delivered copies, for consumers indifferent to
+    them (maxima and latest values), saving the shuffle.
     """
     parsed = with_parsed_transaction(spread(ledger.select("msg_key", "msg_value", *ARRIVAL)))
-    return (parsed.where(F.col("tx_reason").isNull())
+    rows = (parsed.where(F.col("tx_reason").isNull())
                   .select(*RECORD_ID, "kafka_ts", F.col("msg_key").alias("account"),
-                          F.col("payload_name").alias("name"), "amount", "time", "time_is_null")
-                  .distinct())
+                          F.col("payload_name").alias("name"), "amount", "time", "time_is_null"))
+    return rows.distinct() if distinct else rows
 
 
 def rejected_transactions(ledger: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def transaction_json_canonical(spark: SparkSession, tables_dir: str) -> DataFram
 
 def account_time_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts where arrival order and sender clocks disagree on the last time."""
-    return time_disorder(accepted_transactions(_ledger(spark, tables_dir)))
+    return time_disorder(accepted_transactions(_ledger(spark, tables_dir), distinct=False))
 
 
 def ledger_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
