@@ -22,14 +22,16 @@ TEXT_TOPIC = "text_lines"
 
 
 def tokens(lines: DataFrame, with_ts: bool = True,
-           splitter: Callable[[Column], Column] = split_on_spaces) -> DataFrame:
+           splitter: Callable[[Column], Column] = split_on_spaces,
+           with_position: bool = True) -> DataFrame:
     """One row per token of every distinct record, with its 0-based position.
 
     Columns: ``kafka_partition, kafka_offset[, kafka_ts], position, token``.
     Records with no words (null or all-space values) give no rows.
     ``splitter`` maps the lower-cased text to an array of tokens; any
     array-valued Column expression (or vectorised UDF) can replace the
-    default space rule.
+    default space rule. ``with_position=False`` drops the position column
+    (a plain ``explode``) for consumers that only count tokens.
     """
     extra = ["kafka_ts"] if with_ts else []
     records = distinct_records(lines.where(F.col("msg_value").isNotNull()), [*extra, "msg_value"])
@@ -37,6 +39,9 @@ def tokens(lines: DataFrame, with_ts: bool = True,
     # times, which inside the generator would repeat the lower-casing.
     lowered = records.select("kafka_partition", "kafka_offset", *extra,
                              lower_text(F.col("msg_value")).alias("text"))
+    if not with_position:
+        return lowered.select("kafka_partition", "kafka_offset", *extra,
+                              F.explode(splitter(F.col("text"))).alias("token"))
     return lowered.select(
         "kafka_partition", "kafka_offset", *extra,
         F.posexplode(splitter(F.col("text"))).alias("position", "token"))
@@ -44,7 +49,7 @@ def tokens(lines: DataFrame, with_ts: bool = True,
 
 def count_words(lines: DataFrame, splitter: Callable[[Column], Column] = split_on_spaces) -> DataFrame:
     """All-time count per word: ``word, count``."""
-    return (tokens(lines, with_ts=False, splitter=splitter)
+    return (tokens(lines, with_ts=False, splitter=splitter, with_position=False)
             .groupBy(F.col("token").alias("word"))
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -89,7 +94,7 @@ def estimate_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def frequent_words(lines: DataFrame, support: float = 0.001, epsilon: float = 0.00005) -> DataFrame:
     """Words holding at least ``support`` of all tokens, with approximate counts."""
-    toks = tokens(lines, with_ts=False)
+    toks = tokens(lines, with_ts=False, with_position=False)
     return (heavy_hitters(toks, "token", support, epsilon)
             .select(F.col("item").alias("word"), "count_estimate"))
 
