@@ -235,3 +235,13 @@ def test_command_line_staged_batch_jobs(spark, data_dir, tmp_path):
     assert cli_main(["run", "account_balance", "--tables", tables_dir, "--output", out]) == 0
     assert rows(spark.read.parquet(f"{out}/balance")) == rows(L.balance_json_records(spark, tables_dir))
     assert rows(spark.read.parquet(f"{out}/quarantine")) == rows(L.transaction_rejects(spark, tables_dir))
+
+
+def test_compact_user_table_from_command_line(spark, tmp_path):
+    root = str(tmp_path)
+    land(topic_rows(spark, [("a", "v1", 0, 0, 0), ("b", "w", 0, 1, 1), ("a", None, 0, 2, 2)]), f"{root}/in")
+    run_to_end([tables.start_user_table(spark, f"{root}/in", f"{root}/out", f"{root}/ck", ONCE)])
+    assert cli_main(["compact", "--output", f"{root}/out", "--key", "user", "--columns",
+                     "profile,kafka_partition,kafka_offset,kafka_ts", "--target", f"{root}/table",
+                     "--drop-null", "profile"]) == 0
+    assert rows(spark.read.parquet(f"{root}/table")) == rows(tables.live_users(spark, f"{root}/out"))

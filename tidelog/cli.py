@@ -27,6 +27,7 @@ from tidelog.plans import audit, enrichment, ledger, profiles, votes, words
 from tidelog.session import build_session
 from tidelog.streaming import counts, current_votes, ledger as ledger_stream, running, tables
 from tidelog.streaming.common import StreamOptions, run_to_end, topic_stream
+from tidelog.streaming.sinks import compact_updates
 
 BATCH_JOBS = {
     "word_count": words.word_count,
@@ -155,7 +156,19 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--max-files-per-trigger", type=int, default=64)
     stream.add_argument("--master")
 
+    compact = sub.add_parser("compact", help="write the current table behind a streaming job's output")
+    compact.add_argument("--output", required=True, help="the streaming job's output folder of batch updates")
+    compact.add_argument("--key", required=True, help="key column, e.g. word, color, name or user")
+    compact.add_argument("--columns", required=True, help="comma-separated value columns")
+    compact.add_argument("--target", required=True, help="new folder for the compact table")
+    compact.add_argument("--drop-null", help="leave out keys whose value in this column is null (deletes)")
+    compact.add_argument("--master")
+
     args = parser.parse_args(argv)
+    if args.mode == "compact":
+        spark = build_session("tidelog-compact", master=args.master)
+        compact_updates(spark, args.output, args.key, args.columns.split(","), args.target, args.drop_null)
+        return 0
     conf = {}
     if getattr(args, "checkpoint", None):
         conf["spark.checkpoint.dir"] = args.checkpoint

@@ -67,3 +67,19 @@ def read_latest(spark: SparkSession, output_dir: str, key: str, columns: list[st
     updates = read_updates(spark, output_dir)
     latest = latest_per_key(updates, key, columns, order=[BATCH_COLUMN])
     return latest.select(key, *[c for c in columns if c != key])
+
+
+def compact_updates(spark: SparkSession, output_dir: str, key: str, columns: list[str],
+                    target_dir: str, drop_deleted: str | None = None) -> DataFrame:
+    """Materialise the current table behind an update changelog into a new folder.
+
+    Writes the latest row per key (optionally without rows whose
+    ``drop_deleted`` column is null, such as deleted users) to ``target_dir``,
+    which must not exist yet, and returns it read back. Readers can then use
+    the compact table instead of scanning every batch folder.
+    """
+    latest = read_latest(spark, output_dir, key, columns)
+    if drop_deleted:
+        latest = latest.where(latest[drop_deleted].isNotNull())
+    latest.write.mode("errorifexists").parquet(target_dir)
+    return spark.read.parquet(target_dir)
