@@ -108,7 +108,12 @@ def purchase_profile_asof(spark: SparkSession, tables_dir: str,
 
 def enrichment_miss_summary(spark: SparkSession, tables_dir: str,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Per user, purchases and how many found a profile at arrival and in the end."""
+    """Per user, purchases and how many found a profile at arrival and in the end.
+
+    Both lookups are built from the same de-duplicated purchases.
+    """
     purchases, changes = _inputs(spark, tables_dir)
-    return miss_summary(_asof(spark, tables_dir, rows_per_bucket),
-                        purchases_snapshot(purchases, changes))
+    both = purchases.select("kafka_ts").unionByName(changes.select("kafka_ts"))
+    kept, profiles = kept_purchases(purchases), profile_records(changes)
+    at_arrival = asof_lookup(kept, profiles, splits=arrival_splits(both, rows_per_bucket=rows_per_bucket))
+    return miss_summary(at_arrival, snapshot_lookup(kept, profiles))
