@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.operators.changelog import live_table
 from tidelog.operators.joins import asof_lookup, snapshot_lookup
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits
 from tidelog.sources.topics import RECORD_ID, distinct_records, read_topic, topic_path
@@ -53,14 +54,21 @@ def purchases_snapshot(purchases: DataFrame, changes: DataFrame) -> DataFrame:
     return snapshot_lookup(kept_purchases(purchases), profile_records(changes))
 
 
-def miss_summary(asof: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per user: purchases, hits at arrival, hits against the final table."""
+def miss_summary(asof: DataFrame, live_users: DataFrame) -> DataFrame:
+    """Per user: purchases, hits at arrival, hits against the final table.
+
+    A user's purchases all hit the final table or none do, so the final hits
+    need only the set of live users (``live_users.msg_key``), not a second
+    lookup of every purchase.
+    """
     at_arrival = asof.groupBy(F.col("msg_key").alias("user")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum(F.col("hit").cast("bigint")).alias("hits_asof"))
-    final = snapshot.groupBy(F.col("msg_key").alias("user")).agg(
-        F.sum(F.col("hit").cast("bigint")).alias("hits_final"))
-    return at_arrival.join(final, "user").select("user", "purchases", "hits_asof", "hits_final")
+    live = live_users.select(F.col("msg_key").alias("user"), F.lit(True).alias("_live"))
+    return (at_arrival.join(live, "user", "left")
+            .select("user", "purchases", "hits_asof",
+                    F.when(F.col("_live"), F.col("purchases")).otherwise(F.lit(0).cast("bigint"))
+                     .alias("hits_final")))
 
 
 # ------------------------------------------------------------------- queries
@@ -108,12 +116,10 @@ def purchase_profile_asof(spark: SparkSession, tables_dir: str,
 
 def enrichment_miss_summary(spark: SparkSession, tables_dir: str,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Per user, purchases and how many found a profile at arrival and in the end.
-
-    Both lookups are built from the same de-duplicated purchases.
-    """
+    """Per user, purchases and how many found a profile at arrival and in the end."""
     purchases, changes = _inputs(spark, tables_dir)
     both = purchases.select("kafka_ts").unionByName(changes.select("kafka_ts"))
-    kept, profiles = kept_purchases(purchases), profile_records(changes)
-    at_arrival = asof_lookup(kept, profiles, splits=arrival_splits(both, rows_per_bucket=rows_per_bucket))
-    return miss_summary(at_arrival, snapshot_lookup(kept, profiles))
+    profiles = profile_records(changes)
+    at_arrival = asof_lookup(kept_purchases(purchases), profiles,
+                             splits=arrival_splits(both, rows_per_bucket=rows_per_bucket))
+    return miss_summary(at_arrival, live_table(profiles).select("msg_key"))
