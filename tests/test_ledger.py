@@ -172,3 +172,19 @@ def test_ledger_encodings_and_folds_match_model(spark, data_dir):
     assert flagged == expected
     job = {r.name: (r.last_time, r.max_time) for r in L.account_time_disorder(spark, tables).collect()}
     assert job == expected
+
+
+def test_amounts_are_cut_and_text_after_the_object_is_rejected(spark):
+    from tidelog.plans.ledger import accepted_transactions, rejected_transactions
+
+    # Made-up messages: JSON object, then the amount and time it stands for.
+    good = [('{"amount":0.9999999999,"time":"t"}', 0, "t"), ('{"amount":-3.99999999999,"time":1.0}', -3, "1.0"),
+            ('{"amount":"1e3","time":1e3}', 1000, "1e3"), ('{"amount":true,"time":1.50}', 1, "1.50"),
+            ('{"amount":"true","time":false}', 0, "false"), ('{"amount":".5","time":null}', 0, "null")]
+    bad = ['{"amount":1,"time":"t"} trailing', '{"amount":1,"time":"t"} {"amount":1}', '{"amount":1,"time":"t"},{"amount":2}']
+    values = [g[0] for g in good] + bad
+    ledger = topic_rows(spark, [("AC1", v, 0, i, i) for i, v in enumerate(values)])
+    got = {r["kafka_offset"]: (r["amount"], r["time"]) for r in accepted_transactions(ledger).collect()}
+    assert got == {i: g[1:] for i, g in enumerate(good)}
+    reasons = {r["kafka_offset"]: r["reason"] for r in rejected_transactions(ledger).collect()}
+    assert reasons == {i + len(good): "not_json_object" for i in range(len(bad))}

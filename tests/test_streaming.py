@@ -30,7 +30,7 @@ def _no_empty_batches(spark):
 
 
 def land(df, folder):
-    df.coalesce(1).write.mode("append").parquet(folder)
+    df.repartition(3).write.mode("append").parquet(folder)
 
 
 def rows(df):
@@ -210,7 +210,7 @@ def test_user_fold_stream_equals_batch_balances(spark, data_dir, tmp_path):
     root = str(tmp_path)
     table = read_topic(spark, topic_path(tables_dir, "ledger_tx"))
     for _ in _landed_in_chunks(spark, table, f"{root}/in"):
-        parsed = with_parsed_transaction(drop_redelivered(read_topic_stream(spark, f"{root}/in"), ONCE))
+        parsed = with_parsed_transaction(drop_redelivered(read_topic_stream(spark, f"{root}/in")))
         accepted = parsed.where("tx_reason is null").select(
             "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "amount", "time")
         folded = fold_stream(accepted, "msg_key", ["kafka_ts", "kafka_partition", "kafka_offset"], account_fold,
@@ -245,3 +245,17 @@ def test_compact_user_table_from_command_line(spark, tmp_path):
                      "profile,kafka_partition,kafka_offset,kafka_ts", "--target", f"{root}/table",
                      "--drop-null", "profile"]) == 0
     assert rows(spark.read.parquet(f"{root}/table")) == rows(tables.live_users(spark, f"{root}/out"))
+
+
+def test_counts_do_not_depend_on_file_order(spark, tmp_path):
+    """Newest votes land first, one file per trigger, with one copy a day later."""
+    votes = [("Ann1,red", 0), ("Bob1,red", 90000), ("Ann1,blue", 180000), ("Bob1,green", 200000), ("Ann1,red", 300000)]
+    data = [(None, v, 0, i, s) for i, (v, s) in enumerate(votes)]
+    one = StreamOptions(once=True, max_files_per_trigger=1)
+    root = str(tmp_path)
+    for row in [*reversed(data), data[2]]:
+        topic_rows(spark, [row]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        run_to_end([current_votes.start_vote_changelog(spark, f"{root}/in", f"{root}/log", f"{root}/c1", one)])
+        run_to_end([current_votes.start_current_vote_count(spark, f"{root}/log", f"{root}/out", f"{root}/c2", one)])
+    got = {r["color"]: r["count"] for r in current_votes.latest_current_counts(spark, f"{root}/out").collect()}
+    assert got == {"red": 1, "green": 1, "blue": 0}

@@ -43,28 +43,35 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
     # A repeated field keeps its last value, as a lenient JSON tree reader does;
     # without this setting such objects would not parse at all.
     df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    # Read as the only element of an array, so text after the object is an error.
+    parsed = df.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
     v = F.col("_v")
-    amount_v = F.expr("try_variant_get(_v, '$.amount', 'variant')")
-    time_v = F.expr("try_variant_get(_v, '$.time', 'variant')")
-    name_v = F.expr("try_variant_get(_v, '$.name', 'variant')")
-    # Valid JSON whose first non-blank character is '{' is an object.
-    is_object = v.isNotNull() & F.col(value).rlike(r"\A[ \t\n\r]*\{")
+    amount_v = F.expr("try_variant_get(_v, '$[0].amount', 'variant')")
+    time_v = F.expr("try_variant_get(_v, '$[0].time', 'variant')")
+    name_v = F.expr("try_variant_get(_v, '$[0].name', 'variant')")
+    # One valid element whose first non-blank character is '{' is an object.
+    is_object = v.isNotNull() & F.expr("try_variant_get(_v, '$[1]', 'variant')").isNull() & F.col(value).rlike(r"\A[ \t\n\r]*\{")
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
                .when(F.col(value).isNull(), F.lit("null_value"))
                .when(~is_object, F.lit("not_json_object"))
                .when(amount_v.isNull(), F.lit("missing_amount"))
                .when(time_v.isNull(), F.lit("missing_time")))
-    # Numbers, numeric text and booleans all cast to a decimal; anything else
-    # (other text, arrays, objects, null) fails the try-cast and becomes 0.
-    amount = F.coalesce(
-        F.expr("try_cast(try_variant_get(_v, '$.amount', 'decimal(38,9)') as bigint)"),
-        F.lit(0).cast("bigint"))
+    # Numbers and numeric text are cut at the decimal point, so nothing is
+    # rounded; those with an exponent go through a double. Anything else (other
+    # text, arrays, objects, null) becomes 0.
+    amount_text = F.trim(F.expr("try_variant_get(_v, '$[0].amount', 'string')"))
+    plain = amount_text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)\z")
+    whole = F.when(plain, F.substring_index(amount_text, ".", 1)).when(
+        amount_text.rlike(r"\A[+-]?[\d.]+[eE][+-]?\d+\z"), amount_text.try_cast("double").try_cast("bigint").cast("string"))
+    amount = F.when(F.schema_of_variant(amount_v) == "BOOLEAN", (amount_text == "true").cast("bigint")).otherwise(
+        F.coalesce(whole.try_cast("bigint"), F.lit(0).cast("bigint")))
     time_kind = F.schema_of_variant(time_v)
     time_text = (F.when(F.is_variant_null(time_v), F.lit("null"))
                   .when(time_kind.startswith("ARRAY") | time_kind.startswith("OBJECT"), F.lit(""))
-                  .otherwise(F.expr("try_variant_get(_v, '$.time', 'string')")))
-    name_text = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_v, '$.name', 'string')"))
+                  .when(time_kind.isin("STRING", "BOOLEAN"), F.expr("try_variant_get(_v, '$[0].time', 'string')"))
+                  # A number keeps the text it has in the message.
+                  .otherwise(F.regexp_extract(F.col(value), r'(?s).*"time"\s*:\s*([-+.0-9eE]+)', 1)))
+    name_text = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_v, '$[0].name', 'string')"))
     fields = F.struct(reason.alias("tx_reason"), amount.alias("amount"), time_text.alias("time"),
                       F.is_variant_null(time_v).alias("time_is_null"), name_text.alias("payload_name"))
     return parsed.select(*df.columns, F.inline(F.array(fields)))

@@ -33,7 +33,10 @@ def accepted_transactions(ledger: DataFrame, distinct: bool = True) -> DataFrame
     ``distinct=False`` keeps re-delivered copies, for consumers indifferent to
     them (maxima and latest values), saving the shuffle.
     """
-    parsed = with_parsed_transaction(spread(ledger.select("msg_key", "msg_value", *ARRIVAL)))
+    # Null keys and values are rejected anyway; filtered here, every use of the
+    # rows has the same plan and shares one scan and one parse.
+    filled = ledger.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    parsed = with_parsed_transaction(spread(filled.select("msg_key", "msg_value", *ARRIVAL)))
     rows = (parsed.where(F.col("tx_reason").isNull())
                   .select(*RECORD_ID, "kafka_ts", F.col("msg_key").alias("account"),
                           F.col("payload_name").alias("name"), "amount", "time", "time_is_null"))

@@ -17,11 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.sources.topics import RECORD_ID, read_topic_stream
 
-# Re-delivered copies of a record carry the same broker time, so they can be
-# recognised within a bounded window of event time; state for older records
-# is dropped once the watermark passes them.
-DEFAULT_DEDUPE_DELAY = "1 hour"
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -38,7 +33,6 @@ class StreamOptions:
     once: bool = True
     interval: str = "10 seconds"
     max_files_per_trigger: int | None = 64
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY
 
 
 def topic_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
@@ -59,10 +53,14 @@ def topic_stream(spark: SparkSession, path: str, options: StreamOptions) -> Data
         F.max("kafka_ts").alias("max_ts"))
 
 
-def drop_redelivered(stream: DataFrame, options: StreamOptions) -> DataFrame:
-    """Drop re-delivered copies of a record, keeping state bounded by the watermark."""
-    return (stream.withWatermark("kafka_ts", options.dedupe_delay)
-                  .dropDuplicatesWithinWatermark(RECORD_ID))
+def drop_redelivered(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a record, however late a copy or a first delivery comes.
+
+    The state store keeps every record id (12 bytes each), spread over the
+    shuffle partitions. There is no watermark: it would drop first deliveries
+    from files that land out of time order.
+    """
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, options: StreamOptions,

@@ -20,7 +20,7 @@ from tidelog.streaming.sinks import batch_folder_writer, read_latest
 
 
 def word_count_updates_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
-    records = drop_redelivered(lines.where(F.col("msg_value").isNotNull()), options)
+    records = drop_redelivered(lines.where(F.col("msg_value").isNotNull()))
     return (records.select(F.explode(words(F.col("msg_value"))).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
@@ -28,14 +28,14 @@ def word_count_updates_stream(lines: DataFrame, options: StreamOptions) -> DataF
 def keyed_vote_updates_stream(votes: DataFrame, options: StreamOptions) -> DataFrame:
     colour = keyed_colour(F.col("msg_value"))
     kept = votes.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull() & is_allowed(colour))
-    return (drop_redelivered(kept, options).groupBy(colour.alias("color"))
+    return (drop_redelivered(kept).groupBy(colour.alias("color"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def delimited_vote_updates_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
     value = F.col("msg_value")
     kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
-    return (drop_redelivered(kept, options).groupBy(vote_colour(value).alias("color"))
+    return (drop_redelivered(kept).groupBy(vote_colour(value).alias("color"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 

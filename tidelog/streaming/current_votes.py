@@ -11,9 +11,9 @@ Two streaming steps with the cleaned changelog staged between them:
    a streaming ``sum`` of those deltas per colour runs in update mode. A colour
    emptied by changes keeps its row with 0.
 
-Within a micro-batch a voter's rows are sorted by arrival before they are
-applied, so results do not depend on how votes are cut into batches as long
-as batches follow arrival order.
+A voter's state also holds the arrival key of the vote that set the colour. A
+vote that is read after a newer one moves nothing and gives its colour a delta
+of 0, so the final counts do not depend on the order in which files are read.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from tidelog.streaming.sinks import batch_folder_writer, read_latest
 CHANGELOG_SCHEMA = ("voter string, color string, kafka_partition int, kafka_offset bigint, "
                     "kafka_ts timestamp")
 DELTA_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, voter string, color string, delta int"
-STATE_SCHEMA = "color string"
+STATE_SCHEMA = "color string, at bigint, kafka_partition int, kafka_offset bigint"
 
 # Functions below run inside Python workers; ship them by value so executors
 # need not have this package installed.
@@ -46,7 +46,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def voter_changelog(lines: DataFrame, options: StreamOptions) -> DataFrame:
     value = F.col("msg_value")
     kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
-    return drop_redelivered(kept, options).select(
+    return drop_redelivered(kept).select(
         vote_voter(value).alias("voter"), vote_colour(value).alias("color"), *RECORD_ID, "kafka_ts")
 
 
@@ -60,16 +60,22 @@ def _apply_votes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     votes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if len(votes) > 1:
         votes = votes.sort_values(ARRIVAL, kind="stable")
-    current = state.get[0] if state.exists else None
-    keep, old = [], []
-    for i, colour in enumerate(votes["color"].tolist()):
+    current, *newest = state.get if state.exists else (None,)
+    keep, old, late = [], [], []
+    arrival = zip(votes["kafka_ts"].astype("datetime64[us]").astype("int64").tolist(),
+                  votes["kafka_partition"].tolist(), votes["kafka_offset"].tolist())
+    for i, (colour, key_now) in enumerate(zip(votes["color"].tolist(), arrival)):
+        if newest and list(key_now) < newest:
+            late.append(i)
+            continue
+        newest = list(key_now)
         if colour != current:
             keep.append(i)
             old.append(current)
             current = colour
-    state.update((current,))
+    state.update((current, *newest))
     moved = votes.iloc[keep]
-    plus = moved.assign(delta=1)
+    plus = pd.concat([moved.assign(delta=1), votes.iloc[late].assign(delta=0)]) if late else moved.assign(delta=1)
     had = [j for j, c in enumerate(old) if c is not None]
     minus = moved.iloc[had].assign(color=[old[j] for j in had], delta=-1)
     yield pd.concat([plus, minus], ignore_index=True)[

@@ -26,7 +26,7 @@ BALANCE_COLUMNS = ["count", "balance", "lastTransactionTime"]
 
 
 def parsed_stream(spark: SparkSession, input_dir: str, options: StreamOptions) -> DataFrame:
-    return with_parsed_transaction(drop_redelivered(topic_stream(spark, input_dir, options), options))
+    return with_parsed_transaction(drop_redelivered(topic_stream(spark, input_dir, options)))
 
 
 def balance_updates_stream(parsed: DataFrame) -> DataFrame:

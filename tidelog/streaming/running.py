@@ -72,7 +72,7 @@ def start_keyed_vote_updates(stream: DataFrame, output_dir: str, checkpoint: str
     """Colour total after each counted keyed vote, as a stream."""
     colour = keyed_colour(F.col("msg_value"))
     kept = drop_redelivered(stream.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()
-                                         & is_allowed(colour)), options)
+                                         & is_allowed(colour)))
     rows = kept.select(*RECORD_ID, "kafka_ts", colour.alias("color"))
     updates = running_updates_stream(rows, "color", ARRIVAL).select(*RECORD_ID, "color", "count")
     return _start(updates, output_dir, checkpoint, options, "keyed_vote_updates")
@@ -82,7 +82,7 @@ def start_delimited_vote_updates(stream: DataFrame, output_dir: str, checkpoint:
                                  options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Colour total after each valid delimited vote, as a stream."""
     value = F.col("msg_value")
-    kept = drop_redelivered(stream.where(is_delimited_vote(value) & is_allowed(vote_colour(value))), options)
+    kept = drop_redelivered(stream.where(is_delimited_vote(value) & is_allowed(vote_colour(value))))
     rows = kept.select(*RECORD_ID, "kafka_ts", vote_colour(value).alias("color"))
     updates = running_updates_stream(rows, "color", ARRIVAL).select(*RECORD_ID, "color", "count")
     return _start(updates, output_dir, checkpoint, options, "delimited_vote_updates")
@@ -96,7 +96,7 @@ def start_current_vote_updates(deltas: DataFrame, output_dir: str, checkpoint: s
     :func:`tidelog.streaming.current_votes.start_vote_deltas`; summing them per
     colour in arrival order gives the count after every change.
     """
-    rows = deltas.select(*RECORD_ID, "kafka_ts", "color", "delta")
+    rows = deltas.select(*RECORD_ID, "kafka_ts", "color", "delta").where("delta <> 0")
     updates = (running_updates_stream(rows, "color", ARRIVAL, "delta")
                .select(*RECORD_ID, "color", F.col("total").alias("count")))
     return _start(updates, output_dir, checkpoint, options, "current_vote_updates")
@@ -105,7 +105,7 @@ def start_current_vote_updates(deltas: DataFrame, output_dir: str, checkpoint: s
 def start_word_count_updates(stream: DataFrame, output_dir: str, checkpoint: str,
                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Count of each word after every token, as a stream."""
-    records = drop_redelivered(stream.where(F.col("msg_value").isNotNull()), options)
+    records = drop_redelivered(stream.where(F.col("msg_value").isNotNull()))
     tokens = records.select(*RECORD_ID, "kafka_ts",
                             F.posexplode(split_on_spaces(lower_text(F.col("msg_value")))).alias("position", "word"))
     updates = (running_updates_stream(tokens, "word", [*ARRIVAL, "position"])
@@ -116,7 +116,7 @@ def start_word_count_updates(stream: DataFrame, output_dir: str, checkpoint: str
 def start_balance_updates(stream: DataFrame, output_dir: str, checkpoint: str,
                           options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Each account's count, balance and last time after every accepted transaction, as a stream."""
-    parsed = with_parsed_transaction(drop_redelivered(stream, options))
+    parsed = with_parsed_transaction(drop_redelivered(stream))
     accepted = parsed.where(F.col("tx_reason").isNull()).select(
         *RECORD_ID, "kafka_ts", F.col("msg_key").alias("name"), "amount", F.col("time").alias("lastTransactionTime"))
     updates = (running_updates_stream(accepted, "name", ARRIVAL, "amount")

@@ -49,7 +49,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ------------------------------------------------------------------ user table
 
 def user_updates_stream(changes: DataFrame, options: StreamOptions) -> DataFrame:
-    records = drop_redelivered(changes.where(F.col("msg_key").isNotNull()), options)
+    records = drop_redelivered(changes.where(F.col("msg_key").isNotNull()))
     last = F.max_by(F.struct(F.col("msg_value").alias("profile"), *RECORD_ID, "kafka_ts"), arrival_key())
     return (records.groupBy(F.col("msg_key").alias("user")).agg(last.alias("r"))
                    .select("user", "r.profile", "r.kafka_partition", "r.kafka_offset", "r.kafka_ts"))
@@ -103,8 +103,8 @@ def _enrich_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 def purchase_lookup_stream(purchases: DataFrame, changes: DataFrame, options: StreamOptions) -> DataFrame:
     """Purchases with the profile live at arrival, from two topic streams."""
-    p = drop_redelivered(purchases.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()), options)
-    c = drop_redelivered(changes.where(F.col("msg_key").isNotNull()), options)
+    p = drop_redelivered(purchases.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()))
+    c = drop_redelivered(changes.where(F.col("msg_key").isNotNull()))
     cols = ["msg_key", "side", *RECORD_ID, "kafka_ts", "msg_value"]
     merged = (p.withColumn("side", F.lit(PURCHASE_SIDE)).select(*cols)
               .unionByName(c.withColumn("side", F.lit(CHANGE_SIDE)).select(*cols)))
@@ -154,7 +154,7 @@ def start_live_enrichment(spark: SparkSession, purchases_dir: str, user_table_di
     """Enrich each purchase batch against the user table as loaded so far."""
     purchases = drop_redelivered(
         topic_stream(spark, purchases_dir, options)
-        .where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()), options)
+        .where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()))
     writer = purchases.writeStream.outputMode("append").foreachBatch(
         _write_live(spark, user_table_dir, inner_dir, left_dir))
     return start(writer, checkpoint, options, "purchase_enrichment_live")
