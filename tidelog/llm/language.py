@@ -52,7 +52,8 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarr
             for text, lang in zip(batch["text"], batch["known"]):
                 tables.setdefault(lang, np.zeros(1 << BITS, np.int64))
                 tables[lang] += np.bincount(trigrams(text or ""), minlength=1 << BITS)
-        yield pd.DataFrame({"lang": list(tables), "counts": [t.tobytes() for t in tables.values()]})
+        if tables:
+            yield pd.DataFrame({"lang": list(tables), "counts": [t.tobytes() for t in tables.values()]})
 
     total: dict[str, np.ndarray] = {}
     sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "known").coalesce(16)

@@ -74,7 +74,8 @@ def span_features(before: str, span: str) -> list[str]:
     name = re.sub(r"[^a-z_]", "", re.split(r"[=:]", span)[0].lower()) if re.search(r"[=:]", span) else ""
     mixed = digits >= 2 and letters >= 2 and re.fullmatch(r"[A-Za-z0-9+/_-]{16,}", span) is not None
     checked = str(luhn(re.sub(r"[^0-9]", "", span))) if digits >= 12 else ""
-    return ["bias", "checksum " + checked, "shape " + shape[:12], f"digits {min(digits, 20)}", f"words {span.count(' ')}", f"named {name[-12:]}",
+    return ["bias", "checksum " + checked, f"no address {shape == '9.9.9.9' and not passes('ip', span)}",
+            "shape " + shape[:12], f"digits {min(digits, 20)}", f"words {span.count(' ')}", f"named {name[-12:]}",
             f"long {min(len(span) // 8, 6)}", f"token {mixed} {upper}", "edge " + re.sub(r"\w", "a", span[:1] + span[-1:]),
             "value " + str(bool(re.search(r"""[=:]\s*["']?[A-Za-z0-9+/_-]{8,}["']?$""", span))), "before " + before[-1:]]
 
@@ -171,7 +172,7 @@ def examples(count: int = 500, seed: int = 7) -> list[tuple[str, list[Span]]]:
         "phone": lambda: f"+{r.randint(1, 99)} ({some(digits, 3)}) {some(digits, 3)}-{some(digits, 4)}",
         "secret": secret,
         "key": lambda: r.choice(["AKIA", "ASIA"]) + some(low.upper() + "234567", 16),
-        "": lambda: r.choice([card(False), card(False), some("123456789", r.randint(1, 6)), f"{r.randint(1, 9)}.{r.randint(0, 9)}", f"{r.randint(1, 28)}/{r.randint(1, 12)}/20{some('012', 1)}{some(digits, 1)}",
+        "": lambda: r.choice([card(False), card(False), f"10.{r.randint(0, 9)}.{r.randint(256, 999)}.{r.randint(1, 999)}", some("123456789", r.randint(1, 6)), f"{r.randint(1, 9)}.{r.randint(0, 9)}", f"{r.randint(1, 28)}/{r.randint(1, 12)}/20{some('012', 1)}{some(digits, 1)}",
                               f"x={r.randint(1, 99)}", f"a{r.randint(1, 9)}", f"version {r.randint(1, 9)}.", f"@{some(low, 5)}", f"{some(low, 4)}={some(low, 5)}"]),
     }
     made = []
