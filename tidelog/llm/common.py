@@ -3,6 +3,8 @@ bounded samples, exact ranks and connected components without large tasks."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,20 @@ def read_texts(spark: SparkSession, tables_dir: str, name: str = "documents") ->
     return spread(read_table(spark, tables_dir, name))
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder of ``spark.checkpoint.dir``. Where it is unset, a session
+    on one machine gets a new temporary folder, and a cluster an error."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        unset = not spark.conf.get("spark.checkpoint.dir", None)
+        alone = context.master.split("[")[0] == "local"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-") if unset and alone else shared_folder(spark))
+    return context.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

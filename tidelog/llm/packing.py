@@ -25,13 +25,36 @@ from tidelog.llm.common import materialize, rank_within, read_texts
 
 CAPACITY = 4096
 END_ID = 1
+CACHED_WORDS = 400_000
 VOCABULARY = "word_bpe_49k.json"
 
 
+class WordTokens(dict):
+    """Token ids of space-separated words as bytes, remembered up to a bounded number.
+
+    For vocabularies that drop white space no token spans two words, so a text's
+    ids are those of its words, one after the other.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = list({w for words in split for w in words if w not in self})
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids``: token ids as little-endian unsigned 32-bit numbers.
 
-    The tokenizer's file is sent to every executor.
+    The tokenizer's file is sent to every executor. Its vocabulary must drop white space.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
@@ -42,12 +65,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(SparkFiles.get(name))
         tokenizer.encode_special_tokens = True
+        tokens, end = WordTokens(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for at in range(0, len(batch), 64):
                 texts = [t or "" for t in batch["text"][at:at + 64]]
-                for doc_id, found in zip(batch["doc_id"][at:at + 64], tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*found.ids, END_ID], "<u4")
+                for doc_id, found in zip(batch["doc_id"][at:at + 64], tokens.encode(texts)):
+                    ids = np.frombuffer(found + end, "<u4")
                     rows += [(doc_id, i // capacity, i, len(ids[i:i + capacity]), ids[i:i + capacity].tobytes())
                              for i in range(0, len(ids), capacity)]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
