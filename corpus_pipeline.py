@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import leaks, packing, personal_data, quality, simhash
-from tidelog.llm.common import read_table
-from tidelog.session import shared_folder
+from tidelog.llm.common import checkpoint_folder, read_table
 from tidelog.sources.topics import spread
 
 
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over the documents table; each stage's result is written to the shared folder."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
