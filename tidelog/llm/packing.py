@@ -13,10 +13,13 @@ A null text counts as empty and has only the end id.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,36 +28,55 @@ from tidelog.llm.common import materialize, rank_within, read_texts
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+# Texts whose words are looked up together.
+TOGETHER = 4096
+# An ASCII letter or digit and the punctuation after it.
+WORD_END = r"([0-9a-z])([!-/:-@\[-`{-~])"
 VOCABULARY = "word_bpe_49k.json"
 
 
 class WordTokens(dict):
-    """Token ids of space-separated words as bytes, remembered up to a bounded number.
+    """Token ids of words as bytes, remembered up to a bounded number.
 
-    For vocabularies that drop white space no token spans two words, so a text's
-    ids are those of its words, one after the other.
+    A text's ids are those of its words, one after the other, as long as no
+    token spans two. So the vocabulary must drop white space, ignore case, and
+    part letters and digits from the punctuation that follows.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text."""
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, new ones tokenised together."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self})
+        new = [w for w in words if w not in self]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self[word] = array("I", found.ids).tobytes()
+        return list(map(self.__getitem__, words))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text. Only different words are handled one by one."""
+        plain = pc.ascii_lower(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "))
+        split = pc.split_pattern(pc.replace_substring_regex(plain, WORD_END, r"\1 \2"), " ")
+        coded = split.flatten().dictionary_encode()
+        known = self.learn(coded.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(known), np.uint32)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        words = coded.indices.to_numpy()
+        lengths = sizes[words]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[words] - ends[:-1], lengths) + np.arange(ends[-1])
+        return np.split(ids[places], ends[split.offsets.to_numpy()[1:-1]])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids``: token ids as little-endian unsigned 32-bit numbers.
 
-    The tokenizer's file is sent to every executor. Its vocabulary must drop white space.
+    The tokenizer's file is sent to every executor. Its vocabulary must
+    suit :class:`WordTokens`.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
@@ -65,13 +87,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(SparkFiles.get(name))
         tokenizer.encode_special_tokens = True
-        tokens, end = WordTokens(tokenizer), np.array([END_ID], "<u4").tobytes()
+        tokens = WordTokens(tokenizer)
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 64):
-                texts = [t or "" for t in batch["text"][at:at + 64]]
-                for doc_id, found in zip(batch["doc_id"][at:at + 64], tokens.encode(texts)):
-                    ids = np.frombuffer(found + end, "<u4")
+            for at in range(0, len(batch), TOGETHER):
+                texts = [t or "" for t in batch["text"][at:at + TOGETHER]]
+                for doc_id, found in zip(batch["doc_id"][at:at + TOGETHER], tokens.encode(texts)):
+                    ids = np.append(found, np.uint32(END_ID))
                     rows += [(doc_id, i // capacity, i, len(ids[i:i + capacity]), ids[i:i + capacity].tobytes())
                              for i in range(0, len(ids), capacity)]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
