@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 1_000_000
 # Texts whose words are looked up together.
-TOGETHER = 4096
+TOGETHER = 1024
 # An ASCII letter or digit and the punctuation after it.
 WORD_END = r"([0-9a-z])([!-/:-@\[-`{-~])"
 VOCABULARY = "word_bpe_49k.json"
@@ -72,6 +73,17 @@ class WordTokens(dict):
         return np.split(ids[places], ends[split.offsets.to_numpy()[1:-1]])
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of a file, kept with its words for all tasks of a worker process."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return WordTokens(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids``: token ids as little-endian unsigned 32-bit numbers.
 
@@ -82,12 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     name = os.path.basename(tokenizer_path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.encode_special_tokens = True
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(SparkFiles.get(name))
         for batch in batches:
             rows = []
             for at in range(0, len(batch), TOGETHER):
