@@ -62,7 +62,7 @@ def test_snapshot_join_is_not_broadcast_on_estimates(spark, data_dir):
     assert "SortMergeJoin" in plan
 
 
-def test_current_counts_broadcast_only_the_bounded_counts(spark, data_dir):
+def test_current_counts_read_the_topic_once(spark, data_dir):
     plan = plan_text(votes.current_vote_count(spark, f"{data_dir}/sf0.001"), mode="simple")
-    assert plan.count("BroadcastExchange") == 1
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan

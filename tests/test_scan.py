@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelog.operators.scan import arrival_splits, running
+from tidelog.plans.profiles import profile_periods
+
+from .conftest import BASE_TS, topic_rows
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),   # key, one of them hot
@@ -56,8 +60,6 @@ EVENTS = st.lists(
 def test_asof_lookup_matches_sequential_model(spark, events, rows_per_bucket):
     from tidelog.plans.enrichment import purchases_asof
 
-    from .conftest import topic_rows
-
     changes = [(k, v, 0, i, s) for i, (kind, k, v, s) in enumerate(events) if kind == "change"]
     purchases = [(k, v, 1, i, s) for i, (kind, k, v, s) in enumerate(events) if kind == "purchase"]
     merged = sorted([(s, 0, 0, i, k, v) for k, v, _, i, s in changes] +
@@ -72,3 +74,13 @@ def test_asof_lookup_matches_sequential_model(spark, events, rows_per_bucket):
     splits = arrival_splits(p_df.select("kafka_ts").union(c_df.select("kafka_ts")), rows_per_bucket=rows_per_bucket)
     got = {r.kafka_offset: r.profile for r in purchases_asof(p_df, c_df, splits).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 3, 1000])
+def test_profile_periods_end_with_the_next_record(spark, rows_per_bucket):
+    changes = topic_rows(spark, [("a", "1", 0, 1, 5), ("a", "1", 0, 1, 5), ("a", None, 1, 0, 9), ("a", "", 0, 2, 9),
+                                 ("a", "2", 0, 3, 12), ("a ", "x", 0, 4, 1), (None, "y", 0, 5, 2)])
+    found = profile_periods(changes, rows_per_bucket).collect()
+    at = lambda t: t and (t - BASE_TS).total_seconds()
+    assert sorted((r.user, r.profile, at(r.valid_from), at(r.valid_to)) for r in found) == [
+        ("a", "", 9.0, 9.0), ("a", "1", 5.0, 9.0), ("a", "2", 12.0, None), ("a ", "x", 1.0, None)]

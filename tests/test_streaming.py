@@ -14,6 +14,7 @@ from tidelog.plans import votes as V
 from tidelog.plans import words as W
 from tidelog.sources.topics import read_topic, topic_path
 from tidelog.streaming import counts, current_votes, ledger, tables
+from tidelog.streaming.backfill import start_topic_backfill
 from tidelog.streaming.common import StreamOptions, run_to_end
 from tidelog.streaming.sinks import read_updates
 
@@ -259,3 +260,15 @@ def test_counts_do_not_depend_on_file_order(spark, tmp_path):
         run_to_end([current_votes.start_current_vote_count(spark, f"{root}/log", f"{root}/out", f"{root}/c2", one)])
     got = {r["color"]: r["count"] for r in current_votes.latest_current_counts(spark, f"{root}/out").collect()}
     assert got == {"red": 1, "green": 1, "blue": 0}
+
+
+def test_backfill_keeps_late_records_and_drops_late_copies(spark, tmp_path):
+    root = str(tmp_path)
+    loads = [[("k", "new", 0, 5, 900_000), ("k", None, 0, 6, 900_001)],
+             [("k", "old", 0, 1, 0), ("k", "new", 0, 5, 900_000), (None, "", 1, 1, 5)]]
+    for load in loads:
+        land(topic_rows(spark, load, topic="a"), f"{root}/in/a")
+        land(topic_rows(spark, load[:1], topic="b"), f"{root}/in/b")
+        run_to_end([start_topic_backfill(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")])
+    found = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.msg_value) for r in spark.read.parquet(f"{root}/out").collect())
+    assert found == [("a", 0, 1, "old"), ("a", 0, 5, "new"), ("a", 0, 6, None), ("a", 1, 1, ""), ("b", 0, 1, "old"), ("b", 0, 5, "new")]

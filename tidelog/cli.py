@@ -25,7 +25,7 @@ import sys
 
 from tidelog.plans import audit, enrichment, ledger, profiles, votes, words
 from tidelog.session import build_session
-from tidelog.streaming import counts, current_votes, ledger as ledger_stream, running, tables
+from tidelog.streaming import backfill, counts, current_votes, ledger as ledger_stream, running, tables
 from tidelog.streaming.common import StreamOptions, run_to_end, topic_stream
 from tidelog.streaming.sinks import compact_updates
 
@@ -46,10 +46,12 @@ BATCH_JOBS = {
     "vote_changelog_table": votes.vote_changelog_table,
     "latest_vote_per_user": votes.latest_vote_per_user,
     "current_vote_count": votes.current_vote_count,
+    "current_vote_daily_standings": votes.current_vote_daily_standings,
     "vote_change_deltas": votes.vote_change_deltas,
     "current_vote_updates": votes.current_vote_updates,
     "vote_count_wire": votes.vote_count_wire,
     "account_balance": ledger.account_balance,
+    "account_daily_statement": ledger.account_daily_statement,
     "account_balance_updates": ledger.account_balance_updates,
     "account_balance_int32": ledger.account_balance_int32,
     "transaction_json_ingest": ledger.transaction_json_ingest,
@@ -63,6 +65,7 @@ BATCH_JOBS = {
     "user_table_snapshot": profiles.user_table_snapshot,
     "user_changelog_compaction": profiles.user_changelog_compaction,
     "user_version_history": profiles.user_version_history,
+    "user_profile_periods": profiles.user_profile_periods,
     "purchase_enrich_inner": enrichment.purchase_enrich_inner,
     "purchase_enrich_left": enrichment.purchase_enrich_left,
     "purchase_enrich_inner_snapshot": enrichment.purchase_enrich_inner_snapshot,
@@ -78,7 +81,7 @@ STAGED_JOBS = {
 }
 
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
-               "account_balance", "user_table", "purchase_enrichment", "purchase_enrichment_live",
+               "account_balance", "transaction_quarantine", "topic_backfill", "user_table", "purchase_enrichment", "purchase_enrichment_live",
                "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
                "current_vote_updates", "account_balance_updates")
 
@@ -122,6 +125,10 @@ def _start_stream(spark, args, options: StreamOptions):
     if job == "account_balance":
         return ledger_stream.start_account_balance(spark, args.input, f"{out}/balances", f"{out}/quarantine",
                                                    ckpt, options)
+    if job == "transaction_quarantine":
+        return [ledger_stream.start_transaction_quarantine(spark, args.input, out, ckpt, options)]
+    if job == "topic_backfill":
+        return [backfill.start_topic_backfill(spark, args.input, out, ckpt, options)]
     if job == "user_table":
         return [tables.start_user_table(spark, args.input, out, ckpt, options)]
     if job == "purchase_enrichment":
@@ -146,7 +153,7 @@ def main(argv: list[str] | None = None) -> int:
 
     stream = sub.add_parser("stream", help="run a streaming job over landed topic files")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--input", required=True, help="folder of landed topic files (purchases for enrichment)")
+    stream.add_argument("--input", required=True, help="folder of landed topic files (purchases for enrichment; the folder of all topic folders for topic_backfill)")
     stream.add_argument("--profiles", help="folder of landed profile changes (purchase_enrichment)")
     stream.add_argument("--user-table", help="output folder of the user_table job (purchase_enrichment_live)")
     stream.add_argument("--output", required=True)

@@ -11,12 +11,12 @@ and arrival order may disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.transactions import instant_key, with_parsed_transaction
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
-from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, read_topic, spread, topic_path
+from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, read_topic, spread, topic_path, utc_day
 
 LEDGER_TOPIC = "ledger_tx"
 
@@ -90,6 +90,22 @@ def running_balances(accepted: DataFrame, splits: list[float] | None = None) ->
                       F.col("time").alias("lastTransactionTime"))
 
 
+def daily_statements(accepted: DataFrame) -> DataFrame:
+    """Per account and UTC day of arrival: opening balance, money in and out, closing balance.
+
+    Transactions are first summed per account and day, so the running balance
+    is over at most one row per day, however busy the account.
+    """
+    amount = F.col("amount")
+    days = accepted.groupBy(F.col("account").alias("name"), utc_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("credits"),
+        F.sum(F.least(amount, F.lit(0))).alias("debits"))
+    closing = F.sum(F.col("credits") + F.col("debits")).over(Window.partitionBy("name").orderBy("day"))
+    return (days.withColumn("closing_balance", closing)
+                .select("name", "day", "transactions", "credits", "debits",
+                        (F.col("closing_balance") - F.col("credits") - F.col("debits")).alias("opening_balance"), "closing_balance"))
+
+
 def balance_records(balances: DataFrame) -> DataFrame:
     """Balance-topic messages: key = account, value = compact JSON account."""
     body = F.struct("name", "count", "balance", "lastTransactionTime")
@@ -129,6 +145,11 @@ def account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_balances(accepted_transactions(_ledger(spark, tables_dir)))
 
 
+def account_daily_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statement of every account."""
+    return daily_statements(accepted_transactions(_ledger(spark, tables_dir)))
+
+
 def account_balance_updates(spark: SparkSession, tables_dir: str,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each account's running state after every accepted transaction."""

@@ -12,16 +12,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.votes import (
-    is_allowed, is_delimited_vote, keyed_colour, vote_colour, vote_voter,
+    ALLOWED_COLOURS, is_allowed, is_delimited_vote, keyed_colour, vote_colour, vote_voter,
 )
 from tidelog.functions.wire import encode_long, encode_text
 from tidelog.operators.changelog import latest_per_key
 from tidelog.operators.scan import DEFAULT_ROWS_PER_BUCKET, arrival_splits, running
-from tidelog.sources.topics import ARRIVAL, RECORD_ID, distinct_records, read_topic, topic_path
+from tidelog.sources.topics import ARRIVAL, RECORD_ID, arrival_key, distinct_records, read_topic, topic_path, utc_day
 
 KEYED_TOPIC = "keyed_votes"
 DELIMITED_TOPIC = "vote_lines"
@@ -114,18 +114,41 @@ def latest_votes(kept: DataFrame) -> DataFrame:
     return latest_per_key(kept, "voter", ["color", "kafka_ts"])
 
 
+def latest_and_held(kept: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group of votes: ``last``, the colour of the latest, and ``held``, all colours voted for."""
+    held = F.array(*[F.max(F.when(F.col("color") == c, c)) for c in ALLOWED_COLOURS])
+    return kept.groupBy(*keys).agg(F.max_by("color", arrival_key()).alias("last"), F.array_compact(held).alias("held"))
+
+
 def current_counts(kept: DataFrame) -> DataFrame:
     """Voters per colour by latest vote; a colour ever held but emptied shows 0.
 
-    The colours ever held are exactly the colours of valid votes (every valid
-    vote sets its voter's colour), so the zero rows come from a distinct over
-    the allow-listed colours. Both sides have at most one row per allowed
-    colour, so broadcasting the counts is bounded by the allow-list.
+    One pass: each voter counts 1 for their latest colour and 0 for the others
+    they have held, which gives the rows of emptied colours.
+    """
+    return (latest_and_held(kept, "voter").select("last", F.explode("held").alias("color"))
+            .groupBy("color").agg(F.sum((F.col("last") == F.col("color")).cast("bigint")).alias("count")))
+
+
+def daily_standings(kept: DataFrame) -> DataFrame:
+    """``day, color, count``: current votes as they stood at the end of each UTC day with votes.
+
+    A voter's votes of a day come down to one row, which moves the voter from
+    the colour of their previous such row. The moves of a day come down to one
+    row per colour, so the running totals are over a few small rows.
     """
-    counts = latest_votes(kept).groupBy("color").agg(F.count(F.lit(1)).alias("count"))
-    colours = kept.select("color").distinct()
-    return (colours.join(F.broadcast(counts), "color", "left")
-            .select("color", F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count")))
+    days = latest_and_held(kept.withColumn("day", utc_day()), "voter", "day")
+    moves = days.withColumn("before", F.lag("last").over(Window.partitionBy("voter").orderBy("day")))
+
+    def total(colour: str) -> Column:
+        change = (F.col("last") == colour).cast("bigint") - F.coalesce((F.col("before") == colour).cast("bigint"), F.lit(0))
+        return F.struct(F.lit(colour).alias("color"), F.sum(change).alias("change"),
+                        F.max(F.array_contains("held", colour)).alias("held"))
+
+    changes = moves.groupBy("day").agg(F.array(*map(total, ALLOWED_COLOURS)).alias("totals")).select("day", F.inline("totals"))
+    so_far = Window.partitionBy("color").orderBy("day")
+    return (changes.select("day", "color", F.sum("change").over(so_far).alias("count"), F.max("held").over(so_far).alias("held"))
+                   .where("held").select("day", "color", "count"))
 
 
 def vote_deltas(kept: DataFrame, splits: list[float] | None = None) -> DataFrame:
@@ -222,6 +245,11 @@ def current_vote_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_counts(kept_delimited_votes(_lines(spark, tables_dir), distinct=False))
 
 
+def current_vote_daily_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the current-vote count stood at the end of each day."""
+    return daily_standings(kept_delimited_votes(_lines(spark, tables_dir), distinct=False))
+
+
 def vote_change_deltas(spark: SparkSession, tables_dir: str,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The +1/-1 colour changes of each vote that moves a voter."""

@@ -58,6 +58,11 @@ def arrival_key(*prefix: Column) -> Column:
     return F.struct(*prefix, *[F.col(c) for c in ARRIVAL])
 
 
+def utc_day(ts: str = "kafka_ts") -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86_400).cast("int"))
+
+
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record, keeping ``RECORD_ID`` plus ``columns``.
 

@@ -37,18 +37,23 @@ def balance_updates_stream(parsed: DataFrame) -> DataFrame:
                  F.max_by("time", arrival_key()).alias("lastTransactionTime")))
 
 
+def start_transaction_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str, checkpoint: str,
+                                 options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Write each record that cannot be applied to ``quarantine_dir`` once, with its reason."""
+    rejects = (parsed_stream(spark, input_dir, options).where(F.col("tx_reason").isNotNull())
+               .select(*RECORD_ID, "msg_key", "msg_value", F.col("tx_reason").alias("reason")))
+    writer = rejects.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append")
+    return start(writer, checkpoint, options, "transaction_quarantine")
+
+
 def start_account_balance(spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str,
                           checkpoint: str, options: StreamOptions = StreamOptions()) -> list[StreamingQuery]:
     """Start the balance fold and the quarantine writer; returns both queries."""
     balances = balance_updates_stream(parsed_stream(spark, input_dir, options))
     fold = start(balances.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir)),
                  f"{checkpoint.rstrip('/')}/balances", options, "account_balance")
-    rejects = (parsed_stream(spark, input_dir, options).where(F.col("tx_reason").isNotNull())
-               .select(*RECORD_ID, "msg_key", "msg_value", F.col("tx_reason").alias("reason")))
-    quarantine = start(rejects.writeStream.format("parquet").option("path", quarantine_dir)
-                       .outputMode("append"), f"{checkpoint.rstrip('/')}/quarantine", options,
-                       "transaction_quarantine")
-    return [fold, quarantine]
+    return [fold, start_transaction_quarantine(spark, input_dir, quarantine_dir,
+                                               f"{checkpoint.rstrip('/')}/quarantine", options)]
 
 
 def latest_balances(spark: SparkSession, output_dir: str) -> DataFrame:
