@@ -1,6 +1,7 @@
 """Streaming jobs: stream equals batch across landings, restarts and replays."""
 
 import collections
+import datetime as dt
 import os
 
 import pandas as pd
@@ -13,12 +14,12 @@ from tidelog.plans import enrichment as E
 from tidelog.plans import votes as V
 from tidelog.plans import words as W
 from tidelog.sources.topics import read_topic, topic_path
-from tidelog.streaming import counts, current_votes, ledger, tables
+from tidelog.streaming import counts, current_votes, ledger, purchases as P, tables
 from tidelog.streaming.backfill import start_topic_backfill
 from tidelog.streaming.common import StreamOptions, run_to_end
 from tidelog.streaming.sinks import read_updates
 
-from .conftest import topic_rows
+from .conftest import BASE_TS, topic_rows
 from .test_enrichment import DEMO
 from .test_ledger import tx
 
@@ -80,7 +81,7 @@ def test_enrichment_stream_equals_as_of_batch(spark, tmp_path):
     for lo, hi in ((0, 4), (4, 8), (8, 12)):
         land(topic_rows(spark, [r for r in purchases if lo <= r[4] < hi] or purchases[:0], "p"), f"{root}/p")
         land(topic_rows(spark, [r for r in users if lo <= r[4] < hi], "u"), f"{root}/u")
-        run_to_end([tables.start_purchase_enrichment(spark, f"{root}/p", f"{root}/u", f"{root}/inner",
+        run_to_end([P.start_purchase_enrichment(spark, f"{root}/p", f"{root}/u", f"{root}/inner",
                                                      f"{root}/left", f"{root}/ck", ONCE)])
     batch_p, batch_u = topic_rows(spark, purchases, "p"), topic_rows(spark, users, "u")
     cols = ["kafka_partition", "kafka_offset", "msg_key", "msg_value"]
@@ -89,6 +90,44 @@ def test_enrichment_stream_equals_as_of_batch(spark, tmp_path):
         assert rows(read_updates(spark, f"{root}/{out}").select(*cols)) == rows(expected)
 
 
+def test_enrichment_keeps_topics_in_step(spark, tmp_path):
+    """Many small purchase files against few profile files, in one catch-up."""
+    users = [(f"u{i % 7}", None if i % 5 == 0 else f"v{i}", 0, i, 10 * i) for i in range(60)]
+    purchases = [(f"u{i % 9}", f"p{i}", 1, i, 3 * i + 1) for i in range(200)]
+    root = str(tmp_path)
+    batch_p, batch_u = topic_rows(spark, purchases, "p"), topic_rows(spark, users, "u")
+    batch_p.repartition(40).write.parquet(f"{root}/p")
+    batch_u.repartition(3).write.parquet(f"{root}/u")
+    few = StreamOptions(once=True, max_files_per_trigger=4)
+    run_to_end([P.start_purchase_enrichment(spark, f"{root}/p", f"{root}/u", f"{root}/inner", f"{root}/left", f"{root}/ck", few)])
+    expected = E.enrich(E.purchases_asof(batch_p, batch_u), inner=False)
+    assert rows(read_updates(spark, f"{root}/left").drop("batch_id")) == rows(expected)
+
+
+def test_purchases_wait_for_earlier_profile_changes(spark, tmp_path):
+    """The second profile file lands last, and one purchase file lands after later ones."""
+    root, start = str(tmp_path), int(BASE_TS.replace(tzinfo=dt.timezone.utc).timestamp())
+    files = [(P.PURCHASES, 0, 100, 110), (P.PURCHASES, 100, 200, 410), (P.PURCHASES, 200, 300, 310),
+             (P.CHANGES, 0, 100, 105), (P.CHANGES, 100, 200, 510), (P.CHANGES, 200, 300, 305)]
+    spark.createDataFrame([(t, *[dt.datetime.fromtimestamp(start + x, dt.timezone.utc) for x in times]) for t, *times in files],
+                          "topic string, from_ts timestamp, until_ts timestamp, landed_ts timestamp").write.parquet(f"{root}/files")
+    logs = {P.PURCHASES: [("a", f"p{s}", 0, s, s) for s in (50, 99, 120, 180, 210, 290)],
+            P.CHANGES: [("a", f"v{s}", 0, s, s) for s in (10, 60, 150, 200)] + [("a", None, 0, 280, 280)]}
+    released, before = {}, 0
+    for until in (110, 310, 410, 510):
+        for topic, log in logs.items():
+            ranges = [(a, b) for t, a, b, landed in files if t == topic and before < landed <= until]
+            land(topic_rows(spark, [r for r in log if any(a <= r[4] < b for a, b in ranges)], topic), f"{root}/{topic}")
+        run_to_end([P.start_held_enrichment(spark, f"{root}/{P.PURCHASES}", f"{root}/{P.CHANGES}", f"{root}/files", f"{root}/out",
+                                            f"{root}/ck", ONCE, landed_until=(start + until) * 1_000_000)])
+        released[until] = read_updates(spark, f"{root}/out").count()
+        before = until
+    assert released == {110: 2, 310: 2, 410: 2, 510: 6}
+    found = read_updates(spark, f"{root}/out").select("kafka_offset", F.unix_seconds("released_ts") - start, "msg_value").collect()
+    profile = {50: "[v10]", 99: "[v60]", 120: "[v60]", 180: "[v150]", 210: "[v200]", 290: "null"}
+    assert sorted(map(tuple, found)) == [(s, 110 if s < 100 else 510, f"Purchase=p{s},UserInfo={x}") for s, x in profile.items()]
+
+
 def _landed_in_chunks(spark, table, folder, chunks=3):
     splits = arrival_splits(table, rows_per_bucket=max(1, table.count() // chunks))
     bucketed = with_arrival_bucket(table, splits)

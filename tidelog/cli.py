@@ -25,7 +25,7 @@ import sys
 
 from tidelog.plans import audit, enrichment, ledger, profiles, votes, words
 from tidelog.session import build_session
-from tidelog.streaming import backfill, counts, current_votes, ledger as ledger_stream, running, tables
+from tidelog.streaming import backfill, counts, current_votes, ledger as ledger_stream, purchases, running, tables
 from tidelog.streaming.common import StreamOptions, run_to_end, topic_stream
 from tidelog.streaming.sinks import compact_updates
 
@@ -82,6 +82,7 @@ STAGED_JOBS = {
 
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
                "account_balance", "transaction_quarantine", "topic_backfill", "user_table", "purchase_enrichment", "purchase_enrichment_live",
+               "purchase_enrichment_held",
                "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
                "current_vote_updates", "account_balance_updates")
 
@@ -132,8 +133,10 @@ def _start_stream(spark, args, options: StreamOptions):
     if job == "user_table":
         return [tables.start_user_table(spark, args.input, out, ckpt, options)]
     if job == "purchase_enrichment":
-        return [tables.start_purchase_enrichment(spark, args.input, args.profiles, f"{out}/inner",
-                                                 f"{out}/left", ckpt, options)]
+        return [purchases.start_purchase_enrichment(spark, args.input, args.profiles, f"{out}/inner",
+                                                    f"{out}/left", ckpt, options)]
+    if job == "purchase_enrichment_held":
+        return [purchases.start_held_enrichment(spark, args.input, args.profiles, args.files, out, ckpt, options)]
     if job == "purchase_enrichment_live":
         return [tables.start_live_enrichment(spark, args.input, args.user_table, f"{out}/inner",
                                              f"{out}/left", ckpt, options)]
@@ -154,7 +157,8 @@ def main(argv: list[str] | None = None) -> int:
     stream = sub.add_parser("stream", help="run a streaming job over landed topic files")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--input", required=True, help="folder of landed topic files (purchases for enrichment; the folder of all topic folders for topic_backfill)")
-    stream.add_argument("--profiles", help="folder of landed profile changes (purchase_enrichment)")
+    stream.add_argument("--profiles", help="folder of landed profile changes (purchase_enrichment, purchase_enrichment_held)")
+    stream.add_argument("--files", help="table of landed and expected files: topic, from_ts, until_ts, landed_ts (purchase_enrichment_held)")
     stream.add_argument("--user-table", help="output folder of the user_table job (purchase_enrichment_live)")
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)

@@ -8,6 +8,8 @@ key are ignored; each distinct record counts once. A hit reads
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,10 @@ def enriched_text(purchase, profile, hit):
             .otherwise(F.concat(F.lit("Purchase="), purchase, F.lit(",UserInfo=null")))
 
 
-def enrich(looked_up: DataFrame, inner: bool) -> DataFrame:
-    """Format looked-up purchases as enriched records (inner drops misses)."""
+def enrich(looked_up: DataFrame, inner: bool, extra: Sequence[str] = ()) -> DataFrame:
+    """Format looked-up purchases as enriched records (inner drops misses), with ``extra`` columns."""
     rows = looked_up.where(F.col("hit")) if inner else looked_up
-    return rows.select(*RECORD_ID, "msg_key",
+    return rows.select(*RECORD_ID, *extra, "msg_key",
                        enriched_text(F.col("msg_value"), F.col("profile"), F.col("hit")).alias("msg_value"))
 
 

@@ -1,14 +1,9 @@
-"""Streaming user table and purchase enrichment.
+"""Streaming user table, and purchase enrichment against it as loaded so far.
 
 * ``start_user_table`` keeps the latest profile record per user with a
   streaming ``max_by`` aggregate (update mode); each trigger upserts the
   touched users, deletes included, into the batch-folder changelog. The live
   table is the latest row per user whose profile is not null.
-* ``start_purchase_enrichment`` reads the purchase stream once, merged with
-  the profile changelog stream, and keeps each user's live profile as state
-  (``applyInPandasWithState``); every purchase is enriched with the profile
-  live when it arrived, and each trigger writes the inner and left outputs.
-  A later profile change never revises output already written.
 * ``start_live_enrichment`` enriches each purchase micro-batch against the
   user table as loaded so far by ``start_user_table`` -- the replicated-table
   lookup of a live deployment, where what a purchase sees depends on how far
@@ -17,15 +12,9 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidelog.plans.enrichment import enrich
 from tidelog.sources.topics import RECORD_ID, arrival_key
@@ -34,18 +23,6 @@ from tidelog.streaming.sinks import batch_folder_writer, read_latest, write_batc
 
 USER_COLUMNS = ["profile", "kafka_partition", "kafka_offset", "kafka_ts"]
 
-LOOKUP_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, "
-                 "msg_value string, profile string, hit boolean")
-PROFILE_STATE = "profile string"
-
-CHANGE_SIDE = 0
-PURCHASE_SIDE = 1
-
-# Functions below run inside Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 # ------------------------------------------------------------------ user table
 
 def user_updates_stream(changes: DataFrame, options: StreamOptions) -> DataFrame:
@@ -71,68 +48,6 @@ def live_users(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- enrichment
 
-def _enrich_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's profile changes and purchases in merged arrival order.
-
-    A user has few records per micro-batch, so a loop over them is cheaper
-    than vectorised pandas calls, whose fixed cost dominates tiny groups.
-    """
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["kafka_ts", "side", "kafka_partition", "kafka_offset"], kind="stable")
-    live = state.get[0] if state.exists else None
-    changed = False
-    picked, profiles = [], []
-    for i, (side, value) in enumerate(zip(rows["side"].tolist(), rows["msg_value"].tolist())):
-        if side == CHANGE_SIDE:
-            live, changed = value, True
-        else:
-            picked.append(i)
-            profiles.append(live)
-    if changed:
-        if live is None:
-            state.remove()
-        else:
-            state.update((live,))
-    purchases = rows.iloc[picked]
-    out = purchases.assign(profile=pd.Series(profiles, index=purchases.index, dtype=object))
-    out["hit"] = out["profile"].notna()
-    yield out[["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value", "profile", "hit"]]
-
-
-def purchase_lookup_stream(purchases: DataFrame, changes: DataFrame, options: StreamOptions) -> DataFrame:
-    """Purchases with the profile live at arrival, from two topic streams."""
-    p = drop_redelivered(purchases.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()))
-    c = drop_redelivered(changes.where(F.col("msg_key").isNotNull()))
-    cols = ["msg_key", "side", *RECORD_ID, "kafka_ts", "msg_value"]
-    merged = (p.withColumn("side", F.lit(PURCHASE_SIDE)).select(*cols)
-              .unionByName(c.withColumn("side", F.lit(CHANGE_SIDE)).select(*cols)))
-    return merged.groupBy("msg_key").applyInPandasWithState(
-        _enrich_with_state, LOOKUP_SCHEMA, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _write_both(inner_dir: str, left_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for out, inner in ((inner_dir, True), (left_dir, False)):
-                write_batch(enrich(batch, inner=inner), out, batch_id)
-        finally:
-            batch.unpersist()
-    return write
-
-
-def start_purchase_enrichment(spark: SparkSession, purchases_dir: str, profiles_dir: str,
-                              inner_dir: str, left_dir: str, checkpoint: str,
-                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Enrich purchases as of arrival; one read of the purchase stream feeds both outputs."""
-    looked_up = purchase_lookup_stream(topic_stream(spark, purchases_dir, options),
-                                       topic_stream(spark, profiles_dir, options), options)
-    writer = looked_up.writeStream.outputMode("append").foreachBatch(_write_both(inner_dir, left_dir))
-    return start(writer, checkpoint, options, "purchase_enrichment")
-
-
 def _write_live(spark: SparkSession, user_table_dir: str, inner_dir: str, left_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         users = live_users(spark, user_table_dir).select(
