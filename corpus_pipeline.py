@@ -4,6 +4,11 @@
 where ``docs`` has the columns of the documents table, and returns what it
 kept with the same columns; the last returns packed pieces of token sequences.
 ``sf_dir`` holds the tables that stages look things up in.
+
+Null and empty texts pass the quality stage if its bias does, count as copies of
+each other, and pack as an end token alone. Rows without ``doc_id`` and repeated
+rows are documents like any other. Further columns pass through unchanged up to
+the last stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,14 +28,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that the quality classifier rejects."""
     docs = spread(docs)
     weights = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, weights).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
+    return quality.keep_good(docs, weights)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
-    classes = simhash.near_duplicates(spread(docs), shingle=3, distance=3)
-    first = classes.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return simhash.without_near_duplicates(spread(docs), shingle=3, distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,9 +25,17 @@ def docs(spark, texts, langs=None):
 ODD = [None, "", " \n ", "one", "a b", LONG, "Same text here", "Same text here", "\x00é\U0001F600 x"]
 
 
+def odd_docs(spark, texts):
+    """Documents with one row repeated, one row without an id, and one id with two texts."""
+    table = docs(spark, texts)
+    more = [(5, LONG), (None, "no id"), (3, "another text")] if texts else []
+    rows = [(i, t, None, None, None, "x", "y") for i, t in more]
+    return table.union(spark.createDataFrame(rows, SCHEMA)), len(texts) + len(more)
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_every_operator_takes_odd_and_no_rows(spark, texts):
-    table, n = docs(spark, texts), len(texts)
+    table, n = odd_docs(spark, texts)
     labels = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, quality int")
     items = spark.createDataFrame([(1, None), (2, ""), (None, "x y")], "item_id long, text string")
     assert simhash.near_duplicates(table).count() == n
@@ -44,6 +52,24 @@ def test_every_operator_takes_odd_and_no_rows(spark, texts):
     assert html_text.extract(pages).where("text is not null").count() == n
 
 
+def test_stages_keep_columns_and_lose_no_different_text(spark, tmp_path):
+    import corpus_pipeline as stages
+
+    table, n = odd_docs(spark, ODD)
+    spark.createDataFrame([(1, None), (2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, None), (2, "")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in stages.STAGES[:-1]:
+        assert stage(spark, table, str(tmp_path)).schema == table.schema
+        assert stage(spark, table.limit(0), str(tmp_path)).count() == 0
+    good = stages.keep_good_texts(spark, table, str(tmp_path))
+    assert good.count() == n and good.where("score = 'x'").count() == n
+    single = stages.keep_one_of_each(spark, table, str(tmp_path)).select("doc_id", "text").collect()
+    # Null, empty and blank texts are copies, and so are the equal texts.
+    expected = [(0, None), (3, "one"), (4, "a b"), (5, LONG), (6, "Same text here"), (8, ODD[8]), (None, "no id"), (3, "another text")]
+    assert sorted(map(repr, map(tuple, single))) == sorted(map(repr, expected))
+    assert stages.pack_sequences(spark, table, str(tmp_path)).where("start = 0").count() == n
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = np.random.default_rng(1)
     words = [f"w{i}" for i in range(400)]

@@ -24,6 +24,8 @@ from tidelog.llm.common import read_table
 
 WIDE = 4
 PLACES = 64
+# Stands for a missing id.
+LOWEST = -(1 << 63)
 
 
 def paragraph_vectors(paragraphs: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,22 +67,22 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     After the last comes the first. Documents are cut into ranges of ids, so
     texts are shuffled once; the first document of each range is also sent to
     the range before it, where a window over the range can see it. Documents
-    with equal ids follow each other by text.
+    with equal ids follow each other by text; those without an id come last.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LOWEST)).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    cuts = docs.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
     above = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]).cast("array<bigint>")
-    ranged = docs.withColumn("range", F.size(F.filter(above, lambda cut: cut >= F.col("doc_id"))))
+    ranged = docs.withColumn("range", F.size(F.filter(above, lambda cut: cut >= F.col("place"))))
     # One row per range: its first document, and the range before it.
-    heads = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.max("doc_id")).collect())
+    heads = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.max("place")).collect())
     before = [x for i, (_, head) in enumerate(heads) for x in (F.lit(head), F.lit(heads[i - 1][0]))]
-    also = F.element_at(F.create_map(*before), F.col("doc_id")) if heads else F.lit(None).cast("int")
+    also = F.element_at(F.create_map(*before), F.col("place")) if heads else F.lit(None).cast("int")
     own = F.struct(F.col("range"), F.lit(0).alias("sent"))
-    sent = (ranged.select("doc_id", "text", F.explode(F.when(also.isNull(), F.array(own)).otherwise(
+    sent = (ranged.select("doc_id", "place", "text", F.explode(F.when(also.isNull(), F.array(own)).otherwise(
                 F.array(own, F.struct(also.alias("range"), F.lit(1).alias("sent"))))).alias("to"))
-                  .select("doc_id", "text", "to.range", "to.sent"))
-    order = Window.partitionBy("range").orderBy("sent", F.desc("doc_id"), "text")
+                  .select("doc_id", "place", "text", "to.range", "to.sent"))
+    order = Window.partitionBy("range").orderBy("sent", F.desc("place"), "text")
     return (sent.withColumn("next_text", F.lead("text").over(order)).where("sent = 0")
                 .select("doc_id", "text", "next_text"))
 

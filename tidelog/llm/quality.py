@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.common import about, held_out, read_table, read_texts
@@ -99,9 +99,9 @@ def with_bias(places: np.ndarray, counts: np.ndarray, label: int) -> tuple[np.nd
     return np.append(places, 1 << BITS), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0), label
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` plus ``score``, the probability of label 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+def scores(spark: SparkSession, weights: np.ndarray) -> Column:
+    """Probability of label 1 for the column ``text``."""
+    shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -110,7 +110,17 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             found = (features(t, hashes) for t in texts)
             margins = np.array([w[f].sum() / np.sqrt(max(1, len(f))) for f in found], float) + w[-1]
             yield pd.Series(1 / (1 + np.exp(-margins)))
-    return docs.withColumn("score", scored("text"))
+    return scored("text")
+
+
+def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``docs`` with ``score``, the probability of label 1, which replaces a column of that name."""
+    return docs.withColumn("score", scores(docs.sparkSession, weights))
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that reach ``threshold``, all columns kept."""
+    return docs.where(scores(docs.sparkSession, weights) >= threshold)
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

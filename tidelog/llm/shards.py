@@ -6,8 +6,8 @@ them are in. How many may move from one shard to another is a quota that keeps
 every shard within a tolerance of the mean. A last step evens the counts
 exactly by moving documents without links first.
 
-Null texts count as empty, so they are linked to each other; an empty table
-gives an empty result.
+Null texts count as empty, so they are linked to each other. Repeated rows and
+rows without an id take a place each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def with_group_target(members: DataFrame, targets: DataFrame, large: DataFrame)
 
 
 def propagate(docs: DataFrame, shards: int, rounds: int = 4, tolerance: float = 0.1) -> DataFrame:
-    """Add ``shard`` to ``docs`` (``doc_id, group, linked``); ``linked`` rows share their group with others."""
+    """Add ``shard`` to ``docs`` (``row, doc_id, group, linked``); ``linked`` rows share their group with others."""
     total = docs.count()
     large = materialize(docs.groupBy("group").count().where(F.col("count") > total / HOT_SHARE).select("group"))
     placed = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
@@ -66,8 +66,8 @@ def propagate(docs: DataFrame, shards: int, rounds: int = 4, tolerance: float =
         allowed = F.array(*[F.lit(float(x)) for x in share.ravel()])
         luck = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(1 << 20)) / float(1 << 20)
         moves = (wanted.where(luck < F.element_at(allowed, F.col("shard") * shards + F.col("target") + 1))
-                       .select("doc_id", "target"))
-        placed = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
+                       .select("row", "target"))
+        placed = placed.join(moves, "row", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
     return placed
 
 
@@ -77,7 +77,7 @@ def even_out(placed: DataFrame, shards: int) -> DataFrame:
     Rows ranked past their shard's share, unlinked ones first, take the open
     places of the others. Only counts per shard are gathered.
     """
-    ranked = materialize(rank_within(placed.withColumn("loose", ~F.col("linked")), "shard", "loose", "group", "doc_id"))
+    ranked = materialize(rank_within(placed.withColumn("loose", ~F.col("linked")), "shard", "loose", "group", "doc_id", "row"))
     sizes = {r["shard"]: r["count"] for r in ranked.groupBy("shard").count().collect()}
     total = sum(sizes.values())
     share = [total // shards + (i < total % shards) for i in range(shards)]
@@ -100,13 +100,13 @@ def even_out(placed: DataFrame, shards: int) -> DataFrame:
 def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot``: equal texts are linked and kept together where counts allow."""
     text = F.coalesce("text", F.lit(""))
-    narrow = materialize(docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+    narrow = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                                      F.crc32(text).alias("text_crc32"), F.md5(text).alias("group")))
     groups = narrow.groupBy("group").agg((F.count("*") > 1).alias("target"))
     total = narrow.count()
     large = materialize(narrow.groupBy("group").count().where(F.col("count") > total / HOT_SHARE).select("group"))
     linked = with_group_target(narrow, groups, large).withColumnRenamed("target", "linked")
-    return even_out(propagate(linked, shards), shards).drop("group", "linked")
+    return even_out(propagate(linked, shards), shards).drop("row", "group", "linked")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

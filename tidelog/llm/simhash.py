@@ -6,19 +6,19 @@ bit. So each half is indexed under 32 variants, each with one bit masked out;
 linked pairs share a variant, and an equality join finds them. Equal texts, and
 other equal fingerprints, are one node, so copies never multiply pairs.
 
-Null and empty texts have fingerprint 0 and link like any other. An empty
-table gives an empty result.
+Null and empty texts have fingerprint 0 and link like any other. Repeated rows
+are in one class; a class whose ids are all null has a null ``component_id``.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.common import connected_components, materialize, read_texts
@@ -26,6 +26,8 @@ from tidelog.llm.common import connected_components, materialize, read_texts
 SEED = 42
 HALF = 32
 VARIANTS = 2 * HALF
+# Stands for a missing id.
+LOWEST = -(1 << 63)
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -49,12 +51,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of every text as a signed long."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "bits": np.array([fingerprint(t, shingle) for t in batch["text"]], np.int64)})
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, bits long")
+    """``doc_id, text_hash, bits``: the fingerprint of every text as a signed long."""
+    @F.pandas_udf("long")
+    def marks(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.int64)
+    return docs.select("doc_id", text_hash().alias("text_hash"), marks("text").alias("bits"))
+
+
+def text_hash() -> Column:
+    """Tells apart rows of one ``doc_id`` with different texts."""
+    return F.xxhash64("text")
 
 
 def links(bits: DataFrame, distance: int) -> DataFrame:
@@ -74,18 +80,30 @@ def links(bits: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Class of every document: ``doc_id, bits, component_id``.
+    """Class of every document: ``doc_id, text_hash, bits, component, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints
-    that differ in at most ``distance`` bits.
+    that differ in at most ``distance`` bits, and ``component`` the smallest
+    fingerprint.
     """
     marked = materialize(fingerprints(docs, shingle))
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
     joined = connected_components(nodes.select(F.col("bits").alias("node")), links(nodes.select("bits"), distance))
     first = joined.join(nodes, joined.node == nodes.bits).select("bits", "component", "first")
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = first.join(smallest, "component").select("bits", "component_id")
-    return marked.join(classes, "bits").select("doc_id", "bits", "component_id")
+    classes = first.join(smallest, "component").select("bits", "component", "component_id")
+    return marked.join(classes, "bits").select("doc_id", "text_hash", "bits", "component", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of each class, one with the smallest ``doc_id``; all columns kept."""
+    classes = near_duplicates(docs, shingle, distance)
+    identity = [F.coalesce("doc_id", F.lit(LOWEST)).alias("_id"), F.col("text_hash").alias("_hash")]
+    first = (classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                    .groupBy("component").agg(F.min(F.struct(*identity)).alias("kept")).select("kept.*"))
+    # Join and removal of repeated rows use the same keys, so texts are shuffled once.
+    keyed = docs.select("*", identity[0], text_hash().alias("_hash"))
+    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
