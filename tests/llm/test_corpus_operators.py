@@ -201,6 +201,27 @@ def test_personal_data_rules_and_added_spans():
     assert "4111" not in personal_data.masked(text, spans) and personal_data.masked(text, spans).endswith("<secret> end 42")
 
 
+@pytest.mark.parametrize("text, secret", [
+    # Made-up passwords and tokens.
+    ("password: aBcDeFgHiJkLmNoP", "password: aBcDeFgHiJkLmNoP"),
+    ("user=bob password: ab12cd34ef56ab78", "password: ab12cd34ef56ab78"),
+    ("the token aBcDeFgHiJkLmNoP is new", "token aBcDeFgHiJkLmNoP"),
+    ("A new password: required for token users", None),
+])
+def test_secrets_of_letters_and_beside_other_settings(text, secret):
+    _, spans = personal_data.find_spans(text, personal_data.trained_weights())
+    assert [(k, text[s:e]) for s, e, k in spans] == ([("secret", secret)] if secret else [])
+
+
+def test_windows_lose_no_span_of_the_whole_text():
+    text = "a b c d e f x=1 g h i j k l m 2 n o p q r s t u token = ab12cd34ef56ab78 v w y z"
+    words, weights = [m.span() for m in personal_data.WORD.finditer(text)], personal_data.trained_weights()
+    inside = [set(run) for run in personal_data.stretches(text)]
+    for i, j, _, _ in personal_data.candidates(text, words, []):
+        assert any(set(words[i:j]) <= run for run in inside)
+    assert personal_data.find_spans(text, weights)[1] == personal_data.decode(text, words, [], weights)
+
+
 def test_decoding_equals_exhaustive_search():
     text = "x token = ab12cd34ef56ab78 7 y"
     words, weights = [m.span() for m in personal_data.WORD.finditer(text)], personal_data.trained_weights()

@@ -1,9 +1,9 @@
 """Personal data found by a semi-Markov conditional random field.
 
-Words with digits, ``@`` or ``=`` are places to look. Around each, candidate
-segments of bounded length are scored by features of the whole span (its
-shape, size, digits, checksum and the text before it), and a dynamic programme
-chooses boundaries and kinds together. Spans fixed by exact rules (e-mail and
+Words with digits, ``@``, ``=`` or ``:`` and names of secrets are places to
+look. Every segment of bounded length that holds one is scored by features of
+the whole span (its shape, size, digits, checksum and the text before it), and
+a dynamic programme chooses boundaries and kinds together. Spans fixed by exact rules (e-mail and
 IP addresses, payment cards, phone numbers) always stand: the programme fills
 in the rest. Weights are learnt from written-out examples of each kind.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -33,9 +34,11 @@ RULES = {
 }
 KINDS = [*RULES, "secret", "key"]
 WORD = re.compile(r"\S+")
-HINT = re.compile(r"[0-9@=]")
-# The rest of a word with a hint, further such words, and one word more.
-AROUND = re.compile(r"\S*(?:\s+[^\s0-9@=]*[0-9@=]\S*)*(?:\s+\S+)?")
+SECRETS = ["password", "passwd", "token", "secret", "api_key", "apikey", "access_token", "pwd"]
+# Names of secrets are tried only at their first letters, which makes the search several times faster.
+HINT = re.compile(rf"[0-9@=:]|[aApPsStT](?i:{'|'.join(name[1:] for name in SECRETS)})")
+TOLD = re.compile(rf"""["']?(?:{'|'.join(SECRETS)})\b""", re.I)
+ODD = re.compile(r"[^\W\d_][A-Z0-9]|[0-9][^\W\d_]")
 MOST_WORDS = 4
 # Spans that the field adds need this much more score than plain text.
 MARGIN = 1.0
@@ -73,11 +76,13 @@ def span_features(before: str, span: str) -> list[str]:
     upper = span.isupper() and letters > 0
     name = re.sub(r"[^a-z_]", "", re.split(r"[=:]", span)[0].lower()) if re.search(r"[=:]", span) else ""
     mixed = digits >= 2 and letters >= 2 and re.fullmatch(r"[A-Za-z0-9+/_-]{16,}", span) is not None
+    # Whether a secret's name leads, and whether digits or capitals stand within the last word.
+    told = TOLD.match(span) is not None, ODD.search(re.split(r"[=:\s]", span)[-1]) is not None
     checked = str(luhn(re.sub(r"[^0-9]", "", span))) if digits >= 12 else ""
     return ["bias", "checksum " + checked, f"no address {shape == '9.9.9.9' and not passes('ip', span)}",
             "shape " + shape[:12], f"digits {min(digits, 20)}", f"words {span.count(' ')}", f"named {name[-12:]}",
             f"long {min(len(span) // 8, 6)}", f"token {mixed} {upper}", "edge " + re.sub(r"\w", "a", span[:1] + span[-1:]),
-            "value " + str(bool(re.search(r"""[=:]\s*["']?[A-Za-z0-9+/_-]{8,}["']?$""", span))), "before " + before[-1:]]
+            f"told {told}", "value " + str(bool(re.search(r"""[=:]\s*["']?[A-Za-z0-9+/_-]{8,}["']?$""", span))), "before " + before[-1:]]
 
 
 def candidates(text: str, words: list[tuple[int, int]], fixed: list[Span]) -> Iterator[tuple[int, int, int, int]]:
@@ -157,11 +162,12 @@ def examples(count: int = 500, seed: int = 7) -> list[tuple[str, list[Span]]]:
     some = lambda chars, n: "".join(r.choice(chars) for _ in range(n))
     digits, hexa, low = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     mixed = low + low.upper() + digits
-    names = ["password", "passwd", "token", "secret", "api_key", "apikey", "access_token", "pwd"]
 
     def secret() -> str:
         quote = r.choice(["", "", '"', "'"])
-        return r.choice(names) + r.choice(["=", "=", " = ", ": "]) + quote + some(r.choice([hexa, mixed]), r.randint(12, 40)) + quote
+        sign = r.choice(["=", "=", " = ", ": ", " "])
+        chars = r.choice([hexa, mixed, low + low.upper()] + [low] * (sign != " "))
+        return r.choice(SECRETS) + sign + quote + some(chars, r.randint(12, 40)) + quote
 
     def card(valid: bool = True) -> str:
         return next(n for n in iter(lambda: some("456", 1) + some(digits, 15), "") if luhn(n) == valid)
@@ -173,7 +179,8 @@ def examples(count: int = 500, seed: int = 7) -> list[tuple[str, list[Span]]]:
         "secret": secret,
         "key": lambda: r.choice(["AKIA", "ASIA"]) + some(low.upper() + "234567", 16),
         "": lambda: r.choice([card(False), card(False), f"10.{r.randint(0, 9)}.{r.randint(256, 999)}.{r.randint(1, 999)}", some("123456789", r.randint(1, 6)), f"{r.randint(1, 9)}.{r.randint(0, 9)}", f"{r.randint(1, 28)}/{r.randint(1, 12)}/20{some('012', 1)}{some(digits, 1)}",
-                              f"x={r.randint(1, 99)}", f"a{r.randint(1, 9)}", f"version {r.randint(1, 9)}.", f"@{some(low, 5)}", f"{some(low, 4)}={some(low, 5)}"]),
+                              f"x={r.randint(1, 99)}", f"a{r.randint(1, 9)}", f"version {r.randint(1, 9)}.", f"@{some(low, 5)}", f"{some(low, 4)}={some(low, 5)}",
+                              *(f"{r.choice(SECRETS)}{mark} {some(low, r.randint(2, 9))}" for mark in ("", ":")), f"{some(low, 6)}: {some(low, r.randint(2, 14))}", f"https://{some(low, 7)}.example.org/{some(low, 5)}"]),
     }
     made = []
     for _ in range(count):
@@ -196,17 +203,20 @@ def trained_weights() -> dict[tuple[str, str], float]:
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Words with a hint and those beside them, as runs of ``(start, end)``."""
-    at = 0
+    """Runs of words as ``(start, end)``. Every segment with a hint lies within one run."""
+    words = [m.span() for m in WORD.finditer(text)]
+    starts = [start for start, _ in words]
+    first = last = at = 0
     while hint := HINT.search(text, at):
-        start = hint.start()
-        for _ in range(2):
-            while start > at and text[start - 1].isspace():
-                start -= 1
-            while start > at and not text[start - 1].isspace():
-                start -= 1
-        at = AROUND.match(text, hint.start()).end()
-        yield [m.span() for m in WORD.finditer(text, start, at)]
+        word = bisect_right(starts, hint.start()) - 1
+        at = words[word][1]
+        if word - MOST_WORDS >= last:
+            if last:
+                yield words[first:last]
+            first = word - MOST_WORDS + 1
+        last = word + MOST_WORDS
+    if last:
+        yield words[first:last]
 
 
 def find_spans(text: str | None, weights: dict[tuple[str, str], float]) -> tuple[list[Span], list[Span]]:
