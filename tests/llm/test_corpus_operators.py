@@ -162,6 +162,12 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(copies) / len(copies) < 1.6  # spread at random, four copies lie in 3.3 shards on average
 
 
+def test_shards_keep_many_pairs_together(spark):
+    rows = shards.balanced_shards(docs(spark, [f"p{i // 2}" for i in range(10_000)] + [f"t{i}" for i in range(10_000)]), 40).collect()
+    place = {r["doc_id"]: r["shard"] for r in rows}
+    assert np.mean([place[i] == place[i + 1] for i in range(0, 10_000, 2)]) > 0.95
+
+
 def test_leaks_find_items_that_stand_in_texts(spark):
     r = np.random.default_rng(5)
     words = [f"w{i}" for i in range(900)]

@@ -48,18 +48,23 @@ def propagate(docs: DataFrame, shards: int, rounds: int = 4, tolerance: float =
     """Add ``shard`` to ``docs`` (``row, doc_id, group, linked``); ``linked`` rows share their group with others."""
     total = docs.count()
     large = materialize(docs.groupBy("group").count().where(F.col("count") > total / HOT_SHARE).select("group"))
-    placed = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    placed = materialize(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")))
+    # Documents without links stay where they are, so only the others go through the rounds.
+    loose, members = placed.where("not linked"), placed.where("linked")
+    fixed = np.zeros(shards)
+    for a, n in loose.groupBy("shard").count().collect():
+        fixed[a] = n
     for step in range(rounds):
-        placed = materialize(placed)
-        members = placed.where("linked")
+        members = materialize(members)
         votes = members.groupBy("group", "shard").count()
-        targets = votes.groupBy("group").agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("target"))
+        # Shards tie for every split pair. A hash spreads the ties evenly, and anew in each round, so a refused pair can meet elsewhere.
+        targets = votes.groupBy("group").agg(F.max_by("shard", F.struct("count", F.xxhash64("group", "shard", F.lit(step)))).alias("target"))
         wanted = with_group_target(members, targets, large).where("target <> shard")
-        flows, sizes = np.zeros((shards, shards)), np.zeros(shards)
+        flows, sizes = np.zeros((shards, shards)), fixed.copy()
         for a, b, n in wanted.groupBy("shard", "target").count().collect():
             flows[a, b] = n
-        for a, n in placed.groupBy("shard").count().collect():
-            sizes[a] = n
+        for a, n in members.groupBy("shard").count().collect():
+            sizes[a] += n
         if not flows.any():
             break
         share = quotas(flows, sizes, (1 + tolerance) * total / shards)
@@ -67,8 +72,8 @@ def propagate(docs: DataFrame, shards: int, rounds: int = 4, tolerance: float =
         luck = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(1 << 20)) / float(1 << 20)
         moves = (wanted.where(luck < F.element_at(allowed, F.col("shard") * shards + F.col("target") + 1))
                        .select("row", "target"))
-        placed = placed.join(moves, "row", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
-    return placed
+        members = members.join(moves, "row", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
+    return loose.unionByName(members)
 
 
 def even_out(placed: DataFrame, shards: int) -> DataFrame:
