@@ -114,6 +114,14 @@ def test_fingerprints_are_order_free_and_incremental(spark):
     assert got == {i: texts[i - 1] or "" for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("lines", [10, 100, 1000, 20_000])
+def test_likeness_holds_for_texts_of_any_length(lines):
+    def near(i):
+        a, b = ("\n".join(f"{i} {n}" for n in range(start, start + lines)) for start in (0, lines // 2))
+        return fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    assert np.mean([near(i) for i in range(30)]) == pytest.approx(1 / 3, abs=0.06)
+
+
 def test_packing_is_complete_and_nearly_full(spark):
     texts = [("alpha beta " * int(n)) for n in np.random.default_rng(3).integers(1, 3000, 60)] + ODD
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)

@@ -4,8 +4,10 @@ A text is the multiset of its paragraphs (lines). Each paragraph hashes to a
 wide vector, and a fingerprint is the sum of these vectors modulo powers of
 two, so adding or removing a paragraph adds or subtracts one vector and the
 order of paragraphs does not matter. The vector has two parts: four 64-bit
-sums over all paragraphs decide equality; 64 sums of 32 bits, each over the
-paragraphs that hash to its place, tell how much two texts share.
+sums over all paragraphs decide equality; sums of 32 bits, each over the
+paragraphs that hash to its level and place, tell how much two texts share. Half
+of all paragraphs are on the first level, a quarter on the second and so on, so
+long texts are compared by a sample that leaves some of the 64 places empty.
 
 A null text counts as empty, which is one empty paragraph.
 """
@@ -24,6 +26,7 @@ from tidelog.llm.common import read_table
 
 WIDE = 4
 PLACES = 64
+LEVELS = 16
 # Stands for a missing id.
 LOWEST = -(1 << 63)
 
@@ -32,8 +35,11 @@ def paragraph_vectors(paragraphs: Iterable[str]) -> tuple[np.ndarray, np.ndarray
     """Sums of the paragraphs' vectors: ``(wide, places)``."""
     digests = b"".join([hashlib.blake2b(p.encode("utf-8", "surrogatepass"), digest_size=40).digest() for p in paragraphs])
     rows = np.frombuffer(digests, "<u8").reshape(-1, WIDE + 1)
-    places = np.zeros(PLACES, np.uint32)
-    np.add.at(places, (rows[:, WIDE] % PLACES).astype(np.int64), (rows[:, WIDE] >> np.uint64(32)).astype(np.uint32))
+    places = np.zeros((LEVELS, PLACES), np.uint32)
+    # The lowest set bit above those of the place gives the level.
+    coins = (rows[:, WIDE] // PLACES % (1 << LEVELS - 1)).astype(np.int64) | 1 << LEVELS - 1
+    level = np.log2(coins & -coins).astype(np.int64)
+    np.add.at(places, (level, (rows[:, WIDE] % PLACES).astype(np.int64)), (rows[:, WIDE] >> np.uint64(32)).astype(np.uint32))
     return rows[:, :WIDE].sum(0, dtype=np.uint64), places
 
 
@@ -49,16 +55,30 @@ def updated(mark: tuple[np.ndarray, np.ndarray], added: Iterable[str] = (), remo
 
 
 def as_hex(mark: tuple[np.ndarray, np.ndarray]) -> str:
-    """Both parts as hex digits, wide sums first."""
-    return mark[0].astype(">u8").tobytes().hex() + mark[1].astype(">u4").tobytes().hex()
+    """Both parts as hex digits, wide sums first, without the empty levels at the end."""
+    levels = 1 + max(np.flatnonzero(mark[1].any(1)), default=0)
+    return mark[0].astype(">u8").tobytes().hex() + mark[1][:levels].astype(">u4").tobytes().hex()
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Share of used places whose sums agree; 1 exactly for equal fingerprints."""
+    """Estimated share of common paragraphs among the different ones of both texts; 1 exactly for equal fingerprints.
+
+    A paragraph is common if both texts hold it equally often. The first level is
+    taken from which on at most three quarters of the places are used. The shares
+    of places that are used, and that differ, give the numbers of paragraphs, as
+    several can fall on one place.
+    """
     if (a[0] == b[0]).all():
         return 1.0
-    used = (a[1] != 0) | (b[1] != 0)
-    return min(float((a[1] == b[1])[used].mean()) if used.any() else 0.0, 1 - 1 / PLACES)
+    for level in range(LEVELS):
+        x, y = (mark[1][level:].sum(0, dtype=np.uint32) for mark in (a, b))
+        used = np.count_nonzero(x | y)
+        if 4 * used <= 3 * PLACES:
+            break
+    if not used:
+        return 0.0
+    differ, every = (np.log1p(-min(n, PLACES - 0.5) / PLACES) for n in (np.count_nonzero(x != y), used))
+    return float(min(1 - differ / every, 1 - 1 / PLACES))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
