@@ -9,8 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidelog.llm import (common, fingerprints, html_text, language, leaks, licences, packing, personal_data, quality,
-                         shards, simhash)
+from tidelog.llm import (common, fingerprints, html_text, language, leaks, licences, line_dedup, manifest, packing,
+                         personal_data, quality, ranked_search, shards, simhash)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, rank string"
 LONG = "word " * 30_000
@@ -48,6 +48,14 @@ def test_every_operator_takes_odd_and_no_rows(spark, texts):
     assert leaks.without_leaks(table, items).count() == n
     assert shards.balanced_shards(table, 4).count() == n
     assert fingerprints.with_next_text(table).where("next_text is not null").count() == n
+    found = {x[0]: x[1] for x in ranked_search.search(table, items, "item_id").groupBy("item_id").count().collect()}
+    assert found == ({None: 1} if n else {})  # "x y" has one text with an x
+    runs = line_dedup.LineRuns(min_documents=2)
+    runs.add(table)
+    assert line_dedup.drop_lines(table, runs.common()).count() == n
+    leaves = table.withColumn("leaf", manifest.leaf_hash(F.col("doc_id"), F.col("text")))
+    proofs = manifest.manifest(leaves, "lang", "doc_id", "leaf", F.struct("doc_id"))
+    assert proofs.where(manifest.fold(F.col("node"), F.col("path")) == F.col("root")).count() == n
     pages = table.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
     assert html_text.extract(pages).where("text is not null").count() == n
 
@@ -123,12 +131,11 @@ def test_likeness_holds_for_texts_of_any_length(lines):
 
 
 def test_packing_is_complete_and_nearly_full(spark):
-    texts = [("alpha beta " * int(n)) for n in np.random.default_rng(3).integers(1, 3000, 60)] + ODD
+    texts = [("alpha beta " * int(n)) for n in np.random.default_rng(3).integers(1, 3000, 60)] + ODD + ["a <|endoftext|> b"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     pieces = packing.pack(common.materialize(packing.token_pieces(docs(spark, texts), path))).collect()
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["piece"])):
         assert p["start"] == len(by_doc.get(p["doc_id"], b"")) // 4

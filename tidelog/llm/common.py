@@ -3,7 +3,11 @@ bounded samples, exact ranks and connected components without large tasks."""
 
 from __future__ import annotations
 
+import sys
 import tempfile
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +19,18 @@ from tidelog.sources.topics import spread
 PARTITION_BITS = 33
 
 
+def once_per_process(name: str, make: Callable[[], Any]) -> Any:
+    """``make()``, computed once in each Python process under ``name``.
+
+    Functions reach workers by value, so a module variable or a cache decorator
+    would start anew, or not be found, in each task there.
+    """
+    kept = vars(sys.modules.setdefault("kept_between_tasks", ModuleType("kept_between_tasks")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

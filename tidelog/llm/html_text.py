@@ -17,18 +17,19 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.common import read_texts
+from tidelog.llm.common import once_per_process, read_texts
 
 PATH_PLACES, WORD_PLACES, NUMBERS = 96, 16, 4
 WIDTH = PATH_PLACES + WORD_PLACES + NUMBERS
 HIDDEN = 16
+KNOWN_PATHS = 1 << 14
 
 # Comments, declarations and tags; quoted attribute values may hold ">".
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -96,10 +97,14 @@ def blocks(page: str | None) -> list[Block]:
     return found
 
 
-@lru_cache(1 << 14)
 def path_places(names: tuple[str, ...]) -> list[int]:
-    """Hashed places of the names on a path."""
-    return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % PATH_PLACES for n in names]
+    """Hashed places of the names on a path, remembered for frequent paths."""
+    known = once_per_process("path places", dict)
+    if names not in known:
+        if len(known) >= KNOWN_PATHS:
+            known.clear()
+        known[names] = [zlib.crc32(n.encode("utf-8", "surrogatepass")) % PATH_PLACES for n in names]
+    return known[names]
 
 
 def block_vector(block: Block) -> np.ndarray:

@@ -11,7 +11,6 @@ labelled, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +24,16 @@ BITS = 16
 STRETCH = 24
 PENALTY = 6.0
 TRAINING_ROWS = 6000
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are not letters become spaces; bytes of longer characters stay.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter of some script; number signs are none."""
+    return any(map(str.isalpha, text))
+
+
 def trigrams(text: str) -> np.ndarray:
     """Hashed places of the byte trigrams; 0 is kept for those of spaces only."""
     b = np.frombuffer((" " + text.lower() + " ").encode("utf-8", "surrogatepass").translate(LETTERS), np.uint8).astype(np.uint32)
@@ -56,7 +59,7 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarr
             yield pd.DataFrame({"lang": list(tables), "counts": [t.tobytes() for t in tables.values()]})
 
     total: dict[str, np.ndarray] = {}
-    sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "known").coalesce(16)
+    sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "known").repartition(16)
     for lang, counts in sampled.mapInPandas(count, "lang string, counts binary").toLocalIterator():
         total[lang] = total.get(lang, 0) + np.frombuffer(counts, np.int64)
     langs = sorted(total)
@@ -104,7 +107,7 @@ def identify(docs: DataFrame, langs: list[str], likelihood: np.ndarray) -> DataF
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shares = mixture(text, shared.value) if langs and LETTER.search(text or "") else np.zeros(0)
+                shares = mixture(text, shared.value) if langs and has_letter(text or "") else np.zeros(0)
                 best = int(shares.argmax()) if len(shares) else -1
                 rows.append((doc_id, langs[best] if len(shares) else UNKNOWN, min(1.0, float(shares[best])) if len(shares) else 0.0,
                              [(langs[i], float(shares[i])) for i in np.flatnonzero(shares)]))

@@ -92,7 +92,7 @@ def prove_all(nodes: DataFrame, join_groups: bool = True) -> DataFrame:
     else:
         above = tops.select("grp", "block", F.col("node").alias("subroot"), F.col("node").alias("root"),
                             F.array().cast(PATH).alias("path"))
-    # A block and the path above it meet by grouping, which also matches null groups.
+    # A block and the path above it meet by grouping.
     met = (blocks.select("grp", "block", "below").unionByName(above, allowMissingColumns=True).groupBy("grp", "block")
                  .agg(*[F.collect_list(c)[0].alias(c) for c in ("below", "subroot", "root", "path")]))
     return (met.select("grp", "subroot", "root", F.explode(leaf_proofs(F.col("below"), F.col("block") == 0, F.col("path"))).alias("leaf"))
@@ -105,13 +105,16 @@ def fold(node: Column, path: Column) -> Column:
 
 
 def manifest(rows: DataFrame, group: str, order: str, node: str, item: Column) -> DataFrame:
-    """``grp, item, node, subroot, root, path`` of every row of ``rows``.
+    """``item, node, subroot, root, path`` of every row of ``rows``.
 
     ``node`` names the column with the row's hash; ``item`` is carried along.
+    Groups are ordered by their text, null first.
     """
-    named = rows.select(F.col(group).alias("grp"), F.col(order).alias("order"), F.col(node).alias("node"), item.alias("item"))
+    # Never null, so that null groups survive joins.
+    known = F.coalesce(F.concat(F.lit("1"), F.col(group).cast("string")), F.lit("0"))
+    named = rows.select(known.alias("grp"), F.col(order).alias("order"), F.col(node).alias("node"), item.alias("item"))
     ranked = rank_within(named, "grp", "order", "node")
-    return prove_all(ranked.select("grp", F.col("rank").alias("place"), "node", "item"))
+    return prove_all(ranked.select("grp", F.col("rank").alias("place"), "node", "item")).drop("grp")
 
 
 def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ A null text counts as empty and has only the end id.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.common import materialize, rank_within, read_texts
+from tidelog.llm.common import materialize, once_per_process, rank_within, read_texts
 
 CAPACITY = 4096
 END_ID = 1
@@ -42,12 +42,15 @@ class WordTokens(dict):
 
     A text's ids are those of its words, one after the other, as long as no
     token spans two. So the vocabulary must drop white space, ignore case, and
-    part letters and digits from the punctuation that follows.
+    part letters and digits from the punctuation that follows. Texts that hold a
+    special mark such as an end-of-text token are tokenised whole, as the mark
+    is one token there.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.marks = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
     def learn(self, words: list[str]) -> list[bytes]:
         """Token ids of each word, new ones tokenised together."""
@@ -60,6 +63,12 @@ class WordTokens(dict):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text. Only different words are handled one by one."""
+        marked = [i for i, text in enumerate(texts) if self.marks.search(text)]
+        if marked:
+            found = self.encode(["" if self.marks.search(text) else text for text in texts])
+            for i in marked:
+                found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+            return found
         plain = pc.ascii_lower(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "))
         split = pc.split_pattern(pc.replace_substring_regex(plain, WORD_END, r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
@@ -73,15 +82,12 @@ class WordTokens(dict):
         return np.split(ids[places], ends[split.offsets.to_numpy()[1:-1]])
 
 
-@cache
 def word_tokens(path: str) -> WordTokens:
     """The tokenizer of a file, kept with its words for all tasks of a worker process."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordTokens(tokenizer)
+    return once_per_process(f"tokens of {path}", lambda: WordTokens(Tokenizer.from_file(path)))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
