@@ -25,11 +25,51 @@ def batch_folder(output_dir: str, batch_id: int) -> str:
     return f"{output_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that ``path`` lies on, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a finished write (its ``_SUCCESS`` marker exists)."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    marker = hadoop.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    files, marker = _file_system(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
+
+
+def save_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    files, draft = _file_system(spark, f"{path}.draft")
+    stream = files.create(draft, True)
+    stream.write(text.encode())
+    stream.close()
+    if not files.rename(draft, _file_system(spark, path)[1]):
+        raise OSError(f"cannot write {path}")
+
+
+def load_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; null if there is none."""
+    files, where = _file_system(spark, path)
+    if not files.exists(where):
+        return None
+    stream = files.open(where)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def newest_version(spark: SparkSession, folder: str) -> int | None:
+    """The largest number that is a file name in ``folder``."""
+    files, where = _file_system(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made in this run."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
 
 
 def write_batch(rows: DataFrame, output_dir: str, batch_id: int) -> None:
