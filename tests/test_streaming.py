@@ -70,7 +70,7 @@ def test_balance_stream_is_exactly_once_after_replay(spark, tmp_path):
     got = {r.name: (r["count"], r.balance, r.lastTransactionTime)
            for r in ledger.latest_balances(spark, f"{root}/out").collect()}
     assert got == {"John": (3, 69, "2024-01-01T09:00:00Z"), "Alice": (1, -100, "2024-01-01T10:01:00Z")}
-    quarantine = spark.read.parquet(f"{root}/q").collect()
+    quarantine = ledger.read_quarantine(spark, f"{root}/q").collect()
     assert [(r.msg_key, r.reason) for r in quarantine] == [("Bob", "not_json_object")]
 
 
@@ -198,9 +198,7 @@ def test_vote_update_streams_equal_batch(spark, data_dir, tmp_path):
         run_to_end([running.start_delimited_vote_updates(read_topic_stream(spark, f"{root}/in"),
                                                          f"{root}/upd", f"{root}/ck0", ONCE)])
         run_to_end([current_votes.start_vote_changelog(spark, f"{root}/in", f"{root}/log", f"{root}/ck1", ONCE)])
-        run_to_end([current_votes.start_vote_deltas(spark, f"{root}/log", f"{root}/deltas", f"{root}/ck2", ONCE)])
-        run_to_end([running.start_current_vote_updates(current_votes.read_deltas_stream(spark, f"{root}/deltas"),
-                                                       f"{root}/cur", f"{root}/ck3", ONCE)])
+        run_to_end([current_votes.start_current_vote_updates(spark, f"{root}/log", f"{root}/cur", f"{root}/ck2", ONCE)])
     kept = V.kept_delimited_votes(lines)
     assert rows(read_updates(spark, f"{root}/upd").drop("batch_id")) == rows(
         V.running_colour_counts(V.kept_delimited_votes(lines, detail=("kafka_ts",))))
@@ -277,14 +275,36 @@ def test_command_line_staged_batch_jobs(spark, data_dir, tmp_path):
     assert rows(spark.read.parquet(f"{out}/quarantine")) == rows(L.transaction_rejects(spark, tables_dir))
 
 
-def test_compact_user_table_from_command_line(spark, tmp_path):
+def test_compact_counts_from_command_line(spark, tmp_path):
+    root = str(tmp_path)
+    for value in ("a b a", "b c"):
+        land(topic_rows(spark, [(None, value, 0, len(value), 0)]), f"{root}/in")
+        run_to_end([counts.start_word_count(spark, f"{root}/in", f"{root}/out", f"{root}/ck", ONCE)])
+    assert cli_main(["compact", "--output", f"{root}/out", "--key", "word", "--columns", "count", "--target", f"{root}/table"]) == 0
+    assert rows(spark.read.parquet(f"{root}/table")) == {("a", 2): 1, ("b", 2): 1, ("c", 1): 1}
+
+
+def test_write_user_table_from_command_line(spark, tmp_path):
     root = str(tmp_path)
     land(topic_rows(spark, [("a", "v1", 0, 0, 0), ("b", "w", 0, 1, 1), ("a", None, 0, 2, 2)]), f"{root}/in")
     run_to_end([tables.start_user_table(spark, f"{root}/in", f"{root}/out", f"{root}/ck", ONCE)])
-    assert cli_main(["compact", "--output", f"{root}/out", "--key", "user", "--columns",
-                     "profile,kafka_partition,kafka_offset,kafka_ts", "--target", f"{root}/table",
-                     "--drop-null", "profile"]) == 0
-    assert rows(spark.read.parquet(f"{root}/table")) == rows(tables.live_users(spark, f"{root}/out"))
+    assert cli_main(["table", "user_table", "--output", f"{root}/out", "--target", f"{root}/table"]) == 0
+    assert [(r.user, r.profile) for r in spark.read.parquet(f"{root}/table").collect()] == [("b", "w")]
+
+
+def test_many_files_in_any_order_give_right_values_or_an_error(spark, tmp_path):
+    """Files land shuffled; one trigger takes all of them, while several stop with an error."""
+    from tidelog.sources.topics import read_topic_stream
+    from tidelog.streaming import running
+
+    data = topic_rows(spark, [(f"u{i}", ("red", "blue")[i % 3 == 0], 0, i, i) for i in range(600)])
+    data.repartition(256, F.xxhash64("kafka_offset")).write.parquet(f"{tmp_path}/in")
+    run_to_end([running.start_keyed_vote_updates(read_topic_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/ck", ONCE)])
+    expected = rows(V.running_colour_counts(V.kept_keyed_votes(data, detail=("kafka_ts",))))
+    assert rows(read_updates(spark, f"{tmp_path}/out").drop("batch_id")) == expected
+    with pytest.raises(Exception, match="OutOfOrderError"):
+        run_to_end([running.start_keyed_vote_updates(read_topic_stream(spark, f"{tmp_path}/in", 100),
+                                                     f"{tmp_path}/out2", f"{tmp_path}/ck2", ONCE)])
 
 
 def test_counts_do_not_depend_on_file_order(spark, tmp_path):

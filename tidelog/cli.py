@@ -93,6 +93,18 @@ RUNNING_STREAMS = {
     "account_balance_updates": running.start_balance_updates,
 }
 
+# Jobs that read the staged vote changelog, and the folder of their results.
+STAGED_STREAMS = {
+    "current_vote_count": (current_votes.start_current_vote_count, "counts"),
+    "current_vote_updates": (current_votes.start_current_vote_updates, "updates"),
+}
+
+# Tables that streaming jobs maintain in place.
+MAINTAINED_TABLES = {
+    "user_table": tables.live_users,
+    "account_balance": lambda spark, out: ledger_stream.latest_balances(spark, f"{out}/balances"),
+}
+
 
 def _start_stream(spark, args, options: StreamOptions):
     out, ckpt = args.output.rstrip("/"), args.checkpoint.rstrip("/")
@@ -105,24 +117,14 @@ def _start_stream(spark, args, options: StreamOptions):
         return [counts.start_keyed_vote_count(spark, args.input, out, ckpt, options)]
     if job == "delimited_vote_count":
         return [counts.start_delimited_vote_count(spark, args.input, out, ckpt, options)]
-    if job == "current_vote_updates":
-        staged, deltas = f"{out}/changelog", f"{out}/deltas"
-        steps = [lambda: current_votes.start_vote_changelog(spark, args.input, staged, f"{ckpt}/changelog", options),
-                 lambda: current_votes.start_vote_deltas(spark, staged, deltas, f"{ckpt}/deltas", options),
-                 lambda: running.start_current_vote_updates(current_votes.read_deltas_stream(spark, deltas, options),
-                                                            f"{out}/updates", f"{ckpt}/updates", options)]
-        if options.once:
-            for step in steps[:-1]:
-                run_to_end([step()])
-            return [steps[-1]()]
-        return [step() for step in steps]
-    if job == "current_vote_count":
+    if job in STAGED_STREAMS:
+        second, results = STAGED_STREAMS[job]
         staged = f"{out}/changelog"
         first = current_votes.start_vote_changelog(spark, args.input, staged, f"{ckpt}/changelog", options)
         if options.once:
             run_to_end([first])
-            return [current_votes.start_current_vote_count(spark, staged, f"{out}/counts", f"{ckpt}/counts", options)]
-        return [first, current_votes.start_current_vote_count(spark, staged, f"{out}/counts", f"{ckpt}/counts", options)]
+            return [second(spark, staged, f"{out}/{results}", f"{ckpt}/{results}", options)]
+        return [first, second(spark, staged, f"{out}/{results}", f"{ckpt}/{results}", options)]
     if job == "account_balance":
         return ledger_stream.start_account_balance(spark, args.input, f"{out}/balances", f"{out}/quarantine",
                                                    ckpt, options)
@@ -175,11 +177,21 @@ def main(argv: list[str] | None = None) -> int:
     compact.add_argument("--drop-null", help="leave out keys whose value in this column is null (deletes)")
     compact.add_argument("--master")
 
+    table = sub.add_parser("table", help="write the table that a streaming job maintains as plain Parquet")
+    table.add_argument("job", choices=sorted(MAINTAINED_TABLES))
+    table.add_argument("--output", required=True, help="the streaming job's output folder")
+    table.add_argument("--target", required=True, help="new folder for the table")
+    table.add_argument("--master")
+
     args = parser.parse_args(argv)
     if args.mode == "compact":
         spark = build_session("tidelog-compact", master=args.master)
         compact_updates(spark, args.output, args.key, args.columns.split(","), args.target, args.drop_null)
         return 0
+    if args.mode == "table":
+        spark = build_session("tidelog-table", master=args.master)
+        MAINTAINED_TABLES[args.job](spark, args.output.rstrip("/")).write.mode("errorifexists").parquet(args.target)
+        return 0
     conf = {}
     if getattr(args, "checkpoint", None):
         conf["spark.checkpoint.dir"] = args.checkpoint

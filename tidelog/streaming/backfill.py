@@ -2,17 +2,17 @@
 
 One stream reads all topic folders, whatever order their files land in, and
 appends each record once. Copies are recognised by topic, partition and offset
-however late they come; nothing else is left out. The file sink and the
-checkpoint make a replayed batch add nothing.
+however late they come; nothing else is left out. A replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.sources.topics import RECORD_ID
-from tidelog.streaming.common import StreamOptions, start, topic_stream
+from tidelog.streaming.common import StreamOptions, start_on_new_records, topic_stream
+from tidelog.streaming.sinks import read_updates, write_batch
 
 RECORD_COLUMNS = ["topic", *RECORD_ID, "msg_key", "msg_value", "kafka_ts", "kafka_ts_type"]
 
@@ -20,7 +20,13 @@ RECORD_COLUMNS = ["topic", *RECORD_ID, "msg_key", "msg_value", "kafka_ts", "kafk
 def start_topic_backfill(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str,
                          options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Append every record of the topic folders in ``input_dir`` to the table ``output_dir``."""
-    records = topic_stream(spark, f"{input_dir.rstrip('/')}/*", options).dropDuplicates(["topic", *RECORD_ID])
-    writer = (records.select(*RECORD_COLUMNS).writeStream.format("parquet")
-              .option("path", output_dir).outputMode("append"))
-    return start(writer, checkpoint, options, "topic_backfill")
+    records = topic_stream(spark, f"{input_dir.rstrip('/')}/*", options).select(*RECORD_COLUMNS)
+
+    def handle(new: DataFrame, batch_id: int) -> None:
+        write_batch(new, output_dir, batch_id)
+    return start_on_new_records(records, handle, checkpoint, options, "topic_backfill", by_topic=True)
+
+
+def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every record read so far."""
+    return read_updates(spark, output_dir).select(RECORD_COLUMNS)

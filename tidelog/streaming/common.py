@@ -9,6 +9,7 @@ so far and stops. Stopping and starting again resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.sources.topics import RECORD_ID, read_topic_stream
+from tidelog.streaming.keyed_table import SeenRecords
 
 
 @dataclass(frozen=True)
@@ -25,9 +27,7 @@ class StreamOptions:
     ``once`` processes everything available and stops (a restartable batch
     catch-up, still cut into bounded micro-batches); otherwise the query runs
     with ``interval`` between triggers. ``max_files_per_trigger`` bounds each
-    micro-batch, and with it the rows a per-key state step sees in one call,
-    so a backfill of a long log never hands a hot key's whole history to one
-    task.
+    micro-batch, so a backfill of a long log is worked through in pieces.
     """
 
     once: bool = True
@@ -56,9 +56,11 @@ def topic_stream(spark: SparkSession, path: str, options: StreamOptions) -> Data
 def drop_redelivered(stream: DataFrame) -> DataFrame:
     """Drop re-delivered copies of a record, however late a copy or a first delivery comes.
 
-    The state store keeps every record id (12 bytes each), spread over the
-    shuffle partitions. There is no watermark: it would drop first deliveries
-    from files that land out of time order.
+    For queries that must stay one streaming plan, such as those with a file
+    sink: the state store keeps every record id. Others use
+    :func:`start_on_new_records`, which needs a few bits per record. There is no
+    watermark: it would drop first deliveries from files that land out of time
+    order.
     """
     return stream.dropDuplicates(RECORD_ID)
 
@@ -75,6 +77,26 @@ def start(writer: DataStreamWriter, checkpoint: str, options: StreamOptions,
     return writer.start()
 
 
+def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                         options: StreamOptions, name: str, by_topic: bool = False) -> StreamingQuery:
+    """Hand the new records of each micro-batch to ``handle``, with the batch's number.
+
+    Copies are dropped however late they come. A batch may be replayed after a
+    crash; ``handle`` then gets the same records again and must write them under
+    the same number. With ``by_topic`` the stream holds records of several topics.
+    """
+    seen = SeenRecords(stream.sparkSession, f"{checkpoint.rstrip('/')}/seen", by_topic)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = seen.new(batch, batch_id).persist()
+        try:
+            handle(records, batch_id)
+            seen.add(records, batch_id)
+        finally:
+            records.unpersist()
+    return start(stream.writeStream.outputMode("append").foreachBatch(write), checkpoint, options, name)
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish, raising the first failure."""
     for q in queries:

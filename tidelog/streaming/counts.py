@@ -1,66 +1,61 @@
 """Streaming counts: words and colour votes, updated per trigger.
 
-Each job is a built-in streaming aggregate in update mode: after every
-trigger it emits one row per key touched in that trigger with its new total,
-written by an idempotent per-batch sink. The final table is the latest row
-per key (:func:`tidelog.streaming.sinks.read_latest`), which equals the batch
-job's result whatever the batch boundaries and restarts were.
+Each micro-batch is counted like a batch job and merged with the totals so far,
+which lie in a :class:`~tidelog.streaming.keyed_table.KeyedTable` beside the
+checkpoint. After every trigger the output gets one row per key touched in that
+trigger with its new total. The final table is the latest row per key
+(:func:`tidelog.streaming.sinks.read_latest`), which equals the batch job's result
+whatever the batch boundaries and restarts were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.text import words
 from tidelog.functions.votes import is_allowed, is_delimited_vote, keyed_colour, vote_colour
-from tidelog.streaming.common import StreamOptions, drop_redelivered, start, topic_stream
-from tidelog.streaming.sinks import batch_folder_writer, read_latest
+from tidelog.sources.topics import RECORD_ID
+from tidelog.streaming.common import StreamOptions, start_on_new_records, topic_stream
+from tidelog.streaming.keyed_table import KeyedTable
+from tidelog.streaming.sinks import read_latest, write_batch
 
 
-def word_count_updates_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
-    records = drop_redelivered(lines.where(F.col("msg_value").isNotNull()))
-    return (records.select(F.explode(words(F.col("msg_value"))).alias("word"))
-                   .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+def start_counts(stream: DataFrame, key: str, values: Column, output_dir: str, checkpoint: str,
+                 options: StreamOptions, name: str) -> StreamingQuery:
+    """Count the elements of the array ``values`` over all records; updates go to ``output_dir``."""
+    totals = KeyedTable(stream.sparkSession, f"{checkpoint.rstrip('/')}/totals", [key], [F.sum("count").alias("count")])
 
-
-def keyed_vote_updates_stream(votes: DataFrame, options: StreamOptions) -> DataFrame:
-    colour = keyed_colour(F.col("msg_value"))
-    kept = votes.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull() & is_allowed(colour))
-    return (drop_redelivered(kept).groupBy(colour.alias("color"))
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-def delimited_vote_updates_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
-    value = F.col("msg_value")
-    kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
-    return (drop_redelivered(kept).groupBy(vote_colour(value).alias("color"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    def handle(records: DataFrame, batch_id: int) -> None:
+        counted = records.select(F.explode("_values").alias(key)).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+        totals.merge(counted, batch_id)
+        write_batch(totals.read(before=batch_id + 1).join(counted, key, "left_semi"), output_dir, batch_id)
+    return start_on_new_records(stream.select(*RECORD_ID, values.alias("_values")), handle, checkpoint, options, name)
 
 
 def start_word_count(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str,
                      options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Continuously count words of the text topic; updates go to ``output_dir``."""
-    counts = word_count_updates_stream(topic_stream(spark, input_dir, options), options)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
-    return start(writer, checkpoint, options, "word_count")
+    lines = topic_stream(spark, input_dir, options).where(F.col("msg_value").isNotNull())
+    return start_counts(lines, "word", words(F.col("msg_value")), output_dir, checkpoint, options, "word_count")
 
 
 def start_keyed_vote_count(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str,
                            options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Continuously count keyed colour votes."""
-    counts = keyed_vote_updates_stream(topic_stream(spark, input_dir, options), options)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
-    return start(writer, checkpoint, options, "keyed_vote_count")
+    colour = keyed_colour(F.col("msg_value"))
+    votes = topic_stream(spark, input_dir, options).where(
+        F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull() & is_allowed(colour))
+    return start_counts(votes, "color", F.array(colour), output_dir, checkpoint, options, "keyed_vote_count")
 
 
 def start_delimited_vote_count(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str,
                                options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Continuously count valid delimited colour votes."""
-    counts = delimited_vote_updates_stream(topic_stream(spark, input_dir, options), options)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
-    return start(writer, checkpoint, options, "delimited_vote_count")
+    value = F.col("msg_value")
+    votes = topic_stream(spark, input_dir, options).where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
+    return start_counts(votes, "color", F.array(vote_colour(value)), output_dir, checkpoint, options, "delimited_vote_count")
 
 
 def latest_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:

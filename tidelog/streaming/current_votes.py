@@ -5,129 +5,111 @@ Two streaming steps with the cleaned changelog staged between them:
 1. ``start_vote_changelog``: validate delimited votes, drop re-delivered
    copies, and append one ``voter, color`` record per valid vote to a Parquet
    changelog folder (the file sink is exactly-once).
-2. ``start_current_vote_count``: read that changelog as a stream; a stateful
-   step per voter (``applyInPandasWithState``, state = the voter's current
-   colour) turns each vote into +1 for the new colour and -1 for the old one;
-   a streaming ``sum`` of those deltas per colour runs in update mode. A colour
-   emptied by changes keeps its row with 0.
-
-A voter's state also holds the arrival key of the vote that set the colour. A
-vote that is read after a newer one moves nothing and gives its colour a delta
-of 0, so the final counts do not depend on the order in which files are read.
+2. ``start_current_vote_count``: each micro-batch finds its voters' latest votes
+   and compares them with the table of current votes: a voter who moved counts +1
+   for the new colour and -1 for the old one. A vote read after a newer one moves
+   nothing, so the counts do not depend on the order in which files are read. A
+   colour emptied by changes keeps its row with 0.
+
+``start_current_vote_updates`` reads the same changelog and writes a colour's
+count after each single change; that needs arrival order.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidelog.functions.votes import is_allowed, is_delimited_vote, vote_colour, vote_voter
+from tidelog.operators.scan import arrival_splits, running
 from tidelog.sources.topics import ARRIVAL, RECORD_ID
 from tidelog.streaming.common import StreamOptions, drop_redelivered, start, topic_stream
-from tidelog.streaming.sinks import batch_folder_writer, read_latest
+from tidelog.streaming.keyed_table import KeyedTable
+from tidelog.streaming.running import RunningTotals, require_order
+from tidelog.streaming.sinks import read_latest, write_batch
 
 CHANGELOG_SCHEMA = ("voter string, color string, kafka_partition int, kafka_offset bigint, "
                     "kafka_ts timestamp")
-DELTA_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, voter string, color string, delta int"
-STATE_SCHEMA = "color string, at bigint, kafka_partition int, kafka_offset bigint"
-
-# Functions below run inside Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def voter_changelog(lines: DataFrame, options: StreamOptions) -> DataFrame:
-    value = F.col("msg_value")
-    kept = lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value)))
-    return drop_redelivered(kept).select(
-        vote_voter(value).alias("voter"), vote_colour(value).alias("color"), *RECORD_ID, "kafka_ts")
-
-
-def _apply_votes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Turn one voter's new votes into colour deltas, carrying the current colour.
-
-    A voter has few votes per micro-batch, so a loop over them is cheaper
-    than vectorised pandas calls, whose fixed cost dominates tiny groups.
-    """
-    frames = list(batches)
-    votes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(votes) > 1:
-        votes = votes.sort_values(ARRIVAL, kind="stable")
-    current, *newest = state.get if state.exists else (None,)
-    keep, old, late = [], [], []
-    arrival = zip(votes["kafka_ts"].astype("datetime64[us]").astype("int64").tolist(),
-                  votes["kafka_partition"].tolist(), votes["kafka_offset"].tolist())
-    for i, (colour, key_now) in enumerate(zip(votes["color"].tolist(), arrival)):
-        if newest and list(key_now) < newest:
-            late.append(i)
-            continue
-        newest = list(key_now)
-        if colour != current:
-            keep.append(i)
-            old.append(current)
-            current = colour
-    state.update((current, *newest))
-    moved = votes.iloc[keep]
-    plus = pd.concat([moved.assign(delta=1), votes.iloc[late].assign(delta=0)]) if late else moved.assign(delta=1)
-    had = [j for j, c in enumerate(old) if c is not None]
-    minus = moved.iloc[had].assign(color=[old[j] for j in had], delta=-1)
-    yield pd.concat([plus, minus], ignore_index=True)[
-        ["kafka_partition", "kafka_offset", "kafka_ts", "voter", "color", "delta"]]
-
-
-def vote_deltas_stream(changelog: DataFrame) -> DataFrame:
-    return changelog.groupBy("voter").applyInPandasWithState(
-        _apply_votes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_vote_changelog(spark: SparkSession, input_dir: str, changelog_dir: str, checkpoint: str,
                          options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Stage the cleaned voter-to-colour changelog as Parquet files."""
-    changes = voter_changelog(topic_stream(spark, input_dir, options), options)
+    value = F.col("msg_value")
+    lines = topic_stream(spark, input_dir, options)
+    kept = drop_redelivered(lines.where(is_delimited_vote(value) & is_allowed(vote_colour(value))))
+    changes = kept.select(vote_voter(value).alias("voter"), vote_colour(value).alias("color"), *RECORD_ID, "kafka_ts")
     writer = changes.writeStream.format("parquet").option("path", changelog_dir).outputMode("append")
     return start(writer, checkpoint, options, "vote_changelog")
 
 
-def start_vote_deltas(spark: SparkSession, changelog_dir: str, deltas_dir: str, checkpoint: str,
-                      options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Stage the +1/-1 colour changes of each moving vote as Parquet files.
-
-    The per-change counts (:func:`tidelog.streaming.running.start_current_vote_updates`)
-    read this folder as a stream: one query may hold only one Python state
-    step, so the voter step and the colour step are joined by this stage.
-    """
-    writer = (vote_deltas_stream(_changelog_stream(spark, changelog_dir, options)).writeStream
-              .format("parquet").option("path", deltas_dir).outputMode("append"))
-    return start(writer, checkpoint, options, "vote_deltas")
-
-
-def read_deltas_stream(spark: SparkSession, deltas_dir: str, options: StreamOptions = StreamOptions()) -> DataFrame:
-    return (spark.readStream.schema(DELTA_SCHEMA)
-            .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 64))
-            .parquet(deltas_dir))
-
-
 def _changelog_stream(spark: SparkSession, changelog_dir: str, options: StreamOptions) -> DataFrame:
     return (spark.readStream.schema(CHANGELOG_SCHEMA)
             .option("maxFilesPerTrigger", str(options.max_files_per_trigger or 64))
             .parquet(changelog_dir))
 
 
+def voter_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """One row per voter; ``last`` is the latest vote's place in arrival order and its colour."""
+    return KeyedTable(spark, folder, ["voter"], [F.max("last").alias("last")])
+
+
+def counted(votes: DataFrame, colour: str, number: int) -> DataFrame:
+    """``number`` voters for the colour of each row."""
+    return votes.select(F.col(colour).alias("color"), F.lit(number).cast("bigint").alias("count"))
+
+
 def start_current_vote_count(spark: SparkSession, changelog_dir: str, output_dir: str, checkpoint: str,
                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Maintain voters per colour from the staged changelog; updates go to ``output_dir``."""
-    totals = (vote_deltas_stream(_changelog_stream(spark, changelog_dir, options)).groupBy("color")
-              .agg(F.sum(F.col("delta").cast("bigint")).alias("count")))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir))
-    return start(writer, checkpoint, options, "current_vote_count")
+    root = checkpoint.rstrip("/")
+    voters = voter_table(spark, f"{root}/voters")
+    colours = KeyedTable(spark, f"{root}/colours", ["color"], [F.sum("count").alias("count")])
+
+    def write(votes: DataFrame, batch_id: int) -> None:
+        latest = votes.groupBy("voter").agg(F.max(F.struct(*ARRIVAL, "color")).alias("last"))
+        before = voters.read(before=batch_id)
+        if before is None:
+            before = latest.limit(0)
+        moved = (latest.join(before.withColumnRenamed("last", "old"), "voter", "left")
+                       .where(F.col("old").isNull() | (F.col("last") > F.col("old"))))
+        # The last part lists colours that were left again within the batch.
+        colours.merge(counted(moved, "last.color", 1).unionByName(counted(moved.where("old is not null"), "old.color", -1))
+                      .unionByName(counted(votes, "color", 0)), batch_id)
+        voters.merge(latest, batch_id)
+        write_batch(colours.read(before=batch_id + 1), output_dir, batch_id)
+    return start(_changelog_stream(spark, changelog_dir, options).writeStream.foreachBatch(write),
+                 root, options, "current_vote_count")
 
 
 def latest_current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_latest(spark, output_dir, "color", ["count"])
+
+
+def start_current_vote_updates(spark: SparkSession, changelog_dir: str, output_dir: str, checkpoint: str,
+                               options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Voters on a colour just after each change, from the staged changelog."""
+    root = checkpoint.rstrip("/")
+    voters = voter_table(spark, f"{root}/voters")
+    totals = RunningTotals(spark, f"{root}/totals", "color", ARRIVAL)
+
+    def write(votes: DataFrame, batch_id: int) -> None:
+        before = voters.read(before=batch_id)
+        place = F.struct(*ARRIVAL, "color")
+        require_order(votes.groupBy("voter").agg(F.min(place).alias("earliest")), before, "voter")
+        chained = running(votes, ["voter"], ARRIVAL, arrival_splits(votes), prior_lasts={"old": F.col("color")})
+        if before is not None:
+            chained = (chained.join(before.select("voter", F.col("last.color").alias("held")), "voter", "left")
+                              .withColumn("old", F.coalesce("old", "held")))
+        moved = chained.where(F.col("old").isNull() | (F.col("old") != F.col("color"))).select(*ARRIVAL, "color", "old").persist()
+        try:
+            deltas = (moved.select(*ARRIVAL, "color", F.lit(1).alias("delta"))
+                           .unionByName(moved.where("old is not null").select(*ARRIVAL, F.col("old").alias("color"), F.lit(-1).alias("delta"))))
+            updates = totals.extend(deltas, F.col("delta").cast("bigint"), batch_id)
+            write_batch(updates.select(*RECORD_ID, "color", F.col("total").alias("count")), output_dir, batch_id)
+        finally:
+            moved.unpersist()
+        voters.merge(votes.select("voter", place.alias("last")), batch_id)
+    return start(_changelog_stream(spark, changelog_dir, options).writeStream.foreachBatch(write),
+                 root, options, "current_vote_updates")

@@ -1,14 +1,11 @@
 """Streaming account balances with exactly-once effect.
 
-The fold is Spark's built-in streaming aggregate (count, sum, and the time of
-the last arrival via ``max_by`` over the arrival order), kept in the state
-store and checkpointed. Each trigger's changed accounts are written as
-absolute totals to ``<output>/batch_id=<n>`` once: a batch replayed after a
-crash finds its folder complete and adds nothing (see
-:mod:`tidelog.streaming.sinks`), and
-re-delivered copies are dropped before the fold. Rejected records go to a
-quarantine folder through the exactly-once file sink of a second query.
-The balance table is the latest row per account over the batch folders.
+Each micro-batch's new transactions are folded per account (count, sum, and the
+time of the last arrival) and merged with the balance table, so a changed account
+replaces its earlier row and only the parts of the table that changed are
+written. A batch replayed after a crash finds its version committed and adds
+nothing; re-delivered copies are dropped before the fold. Records that cannot be
+applied go to a quarantine folder through a second query, each once.
 """
 
 from __future__ import annotations
@@ -18,43 +15,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.transactions import with_parsed_transaction
-from tidelog.sources.topics import RECORD_ID, arrival_key
-from tidelog.streaming.common import StreamOptions, drop_redelivered, start, topic_stream
-from tidelog.streaming.sinks import batch_folder_writer, read_latest
+from tidelog.sources.topics import ARRIVAL, RECORD_ID
+from tidelog.streaming.common import StreamOptions, start_on_new_records, topic_stream
+from tidelog.streaming.keyed_table import KeyedTable
+from tidelog.streaming.sinks import read_updates, write_batch
 
-BALANCE_COLUMNS = ["count", "balance", "lastTransactionTime"]
+QUARANTINE_COLUMNS = [*RECORD_ID, "msg_key", "msg_value", "reason"]
 
 
-def parsed_stream(spark: SparkSession, input_dir: str, options: StreamOptions) -> DataFrame:
-    return with_parsed_transaction(drop_redelivered(topic_stream(spark, input_dir, options)))
-
-
-def balance_updates_stream(parsed: DataFrame) -> DataFrame:
-    accepted = parsed.where(F.col("tx_reason").isNull())
-    return (accepted.groupBy(F.col("msg_key").alias("name"))
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.sum("amount").alias("balance"),
-                 F.max_by("time", arrival_key()).alias("lastTransactionTime")))
+def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """One row per account; ``last`` is the last-arrived transaction's place in arrival order and its time."""
+    return KeyedTable(spark, folder, ["name"], [F.sum("count").alias("count"), F.sum("balance").alias("balance"),
+                                                F.max("last").alias("last")])
 
 
 def start_transaction_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str, checkpoint: str,
                                  options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Write each record that cannot be applied to ``quarantine_dir`` once, with its reason."""
-    rejects = (parsed_stream(spark, input_dir, options).where(F.col("tx_reason").isNotNull())
-               .select(*RECORD_ID, "msg_key", "msg_value", F.col("tx_reason").alias("reason")))
-    writer = rejects.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append")
-    return start(writer, checkpoint, options, "transaction_quarantine")
+    rejects = with_parsed_transaction(topic_stream(spark, input_dir, options)).where(F.col("tx_reason").isNotNull())
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        write_batch(records, quarantine_dir, batch_id)
+    return start_on_new_records(rejects.select(*RECORD_ID, "msg_key", "msg_value", F.col("tx_reason").alias("reason")),
+                                handle, checkpoint, options, "transaction_quarantine")
 
 
 def start_account_balance(spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str,
                           checkpoint: str, options: StreamOptions = StreamOptions()) -> list[StreamingQuery]:
     """Start the balance fold and the quarantine writer; returns both queries."""
-    balances = balance_updates_stream(parsed_stream(spark, input_dir, options))
-    fold = start(balances.writeStream.outputMode("update").foreachBatch(batch_folder_writer(output_dir)),
-                 f"{checkpoint.rstrip('/')}/balances", options, "account_balance")
+    accepted = with_parsed_transaction(topic_stream(spark, input_dir, options)).where(F.col("tx_reason").isNull())
+    table = balance_table(spark, output_dir)
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        table.merge(records.select("name", F.lit(1).cast("bigint").alias("count"), F.col("amount").alias("balance"),
+                                   F.struct(*ARRIVAL, "time").alias("last")), batch_id)
+    fold = start_on_new_records(accepted.select(*ARRIVAL, F.col("msg_key").alias("name"), "amount", "time"),
+                                handle, f"{checkpoint.rstrip('/')}/balances", options, "account_balance")
     return [fold, start_transaction_quarantine(spark, input_dir, quarantine_dir,
                                                f"{checkpoint.rstrip('/')}/quarantine", options)]
 
 
 def latest_balances(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_latest(spark, output_dir, "name", BALANCE_COLUMNS)
+    """The balance table: ``name, count, balance, lastTransactionTime``."""
+    return balance_table(spark, output_dir).read().select(
+        "name", "count", "balance", F.col("last.time").alias("lastTransactionTime"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """All records that could not be applied, with the reason."""
+    return read_updates(spark, quarantine_dir).select(QUARANTINE_COLUMNS)
