@@ -25,7 +25,8 @@ import sys
 
 from tidelog.plans import audit, enrichment, ledger, profiles, votes, words
 from tidelog.session import build_session
-from tidelog.streaming import backfill, counts, current_votes, ledger as ledger_stream, purchases, running, tables
+from tidelog.sources.topics import read_topic
+from tidelog.streaming import backfill, counts, current_votes, ledger as ledger_stream, purchases, running, tables, vocabulary
 from tidelog.streaming.common import StreamOptions, run_to_end, topic_stream
 from tidelog.streaming.sinks import compact_updates
 
@@ -62,6 +63,7 @@ BATCH_JOBS = {
     "ledger_dedupe": ledger.ledger_dedupe,
     "ingest_audit_counts": audit.ingest_audit_counts,
     "hot_key_report": audit.hot_key_report,
+    "topic_record_sample": audit.topic_record_sample,
     "user_table_snapshot": profiles.user_table_snapshot,
     "user_changelog_compaction": profiles.user_changelog_compaction,
     "user_version_history": profiles.user_version_history,
@@ -76,6 +78,7 @@ BATCH_JOBS = {
 
 # Batch jobs that write several outputs under --output.
 STAGED_JOBS = {
+    "ingest_audit_counts": audit.run_ingest_audit,
     "current_vote_count": votes.run_current_vote_count,
     "account_balance": ledger.run_account_balance,
 }
@@ -83,7 +86,7 @@ STAGED_JOBS = {
 STREAM_JOBS = ("word_count", "keyed_vote_count", "delimited_vote_count", "current_vote_count",
                "account_balance", "transaction_quarantine", "topic_backfill", "user_table", "purchase_enrichment", "purchase_enrichment_live",
                "purchase_enrichment_held",
-               "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
+               "new_words", "word_count_updates", "keyed_vote_updates", "delimited_vote_updates",
                "current_vote_updates", "account_balance_updates")
 
 RUNNING_STREAMS = {
@@ -125,7 +128,12 @@ def _start_stream(spark, args, options: StreamOptions):
             run_to_end([first])
             return [second(spark, staged, f"{out}/{results}", f"{ckpt}/{results}", options)]
         return [first, second(spark, staged, f"{out}/{results}", f"{ckpt}/{results}", options)]
+    history = read_topic(spark, args.history) if args.history else None
+    if job == "new_words":
+        return [vocabulary.start_new_words(spark, args.input, out, ckpt, options, history)]
     if job == "account_balance":
+        if history is not None:
+            ledger_stream.load_balance_history(spark, history, f"{out}/balances", ckpt)
         return ledger_stream.start_account_balance(spark, args.input, f"{out}/balances", f"{out}/quarantine",
                                                    ckpt, options)
     if job == "transaction_quarantine":
@@ -162,6 +170,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--profiles", help="folder of landed profile changes (purchase_enrichment, purchase_enrichment_held)")
     stream.add_argument("--files", help="table of landed and expected files: topic, from_ts, until_ts, landed_ts (purchase_enrichment_held)")
     stream.add_argument("--user-table", help="output folder of the user_table job (purchase_enrichment_live)")
+    stream.add_argument("--history", help="topic table from before the stream, taken in by a batch job first (account_balance, new_words)")
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")

@@ -28,6 +28,17 @@ REJECT_REASONS = ("null_key", "null_value", "not_json_object", "missing_amount",
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
+def number_text(value: Column, field: str, parsed: Column) -> Column:
+    """The text that a number has in a JSON message, given the text of its parsed value.
+
+    Fields of that name elsewhere in the message are told apart by their number.
+    The parsed text is returned if the field's name is written with escapes.
+    """
+    written = F.regexp_extract_all(value, F.lit(rf'"{field}"\s*:\s*([-+.0-9eE]+)'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == parsed.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)
+
+
 def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str = "msg_key") -> DataFrame:
     """Add ``tx_reason``, ``amount``, ``time``, ``time_is_null`` and ``payload_name``.
 
@@ -59,7 +70,10 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
     # Numbers and numeric text are cut at the decimal point, so nothing is
     # rounded; those with an exponent go through a double. Anything else (other
     # text, arrays, objects, null) becomes 0.
-    amount_text = F.trim(F.expr("try_variant_get(_v, '$[0].amount', 'string')"))
+    amount_text = F.expr("try_variant_get(_v, '$[0].amount', 'string')")
+    # Numbers with more digits than a decimal holds were rounded to doubles.
+    amount_text = F.trim(F.when(F.schema_of_variant(amount_v).isin("DOUBLE", "FLOAT"), number_text(F.col(value), "amount", amount_text))
+                          .otherwise(amount_text))
     plain = amount_text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)\z")
     whole = F.when(plain, F.substring_index(amount_text, ".", 1)).when(
         amount_text.rlike(r"\A[+-]?[\d.]+[eE][+-]?\d+\z"), amount_text.try_cast("double").try_cast("bigint").cast("string"))
@@ -69,8 +83,7 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
     time_text = (F.when(F.is_variant_null(time_v), F.lit("null"))
                   .when(time_kind.startswith("ARRAY") | time_kind.startswith("OBJECT"), F.lit(""))
                   .when(time_kind.isin("STRING", "BOOLEAN"), F.expr("try_variant_get(_v, '$[0].time', 'string')"))
-                  # A number keeps the text it has in the message.
-                  .otherwise(F.regexp_extract(F.col(value), r'(?s).*"time"\s*:\s*([-+.0-9eE]+)', 1)))
+                  .otherwise(number_text(F.col(value), "time", F.expr("try_variant_get(_v, '$[0].time', 'string')"))))
     name_text = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_v, '$[0].name', 'string')"))
     fields = F.struct(reason.alias("tx_reason"), amount.alias("amount"), time_text.alias("time"),
                       F.is_variant_null(time_v).alias("time_is_null"), name_text.alias("payload_name"))

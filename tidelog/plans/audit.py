@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.sources.topics import RECORD_ID, TOPIC_TABLES, read_topic, topic_path
+from tidelog.sources.topics import RECORD_ID, TOPIC_COLUMNS, TOPIC_TABLES, read_topic, topic_path
+
+SAMPLE_SIZE = 1000
 
 
 def audit_topic(df: DataFrame, name: str) -> DataFrame:
@@ -71,6 +73,49 @@ def with_audit_metrics(df: DataFrame, name: str):
     return observed, observation
 
 
+def sample_records(df: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """``size`` different records of a topic, or all if there are fewer; the same on every run.
+
+    These are the records with the smallest hashes of their ids, so samples of
+    parts of a topic merge into a sample of the whole. Only hashes below a bound
+    are sorted; the bound is raised until enough records lie below it.
+    """
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *RECORD_ID), F.lit(1 << 40))
+    drawn = df.select(*TOPIC_COLUMNS, draw.alias("_draw"))
+    share = 4 * size / max(1, df.count())
+    while share < 1:
+        low = drawn.where(F.col("_draw") < int(share * (1 << 40)))
+        if low.select(*RECORD_ID).distinct().count() >= size:
+            drawn = low
+            break
+        share *= 8
+    return drawn.distinct().orderBy("_draw", *RECORD_ID).limit(size).drop("_draw")
+
+
+def topic_record_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A small random sample of each landed topic, to look at what passes through the jobs."""
+    samples = [sample_records(read_topic(spark, topic_path(tables_dir, name))) for name in TOPIC_TABLES]
+    return reduce(DataFrame.unionByName, samples).select(
+        "topic", *RECORD_ID, "msg_key", "msg_value", "kafka_ts", "kafka_ts_type")
+
+
+def run_ingest_audit(spark: SparkSession, tables_dir: str, output_dir: str) -> dict[str, dict]:
+    """Write the audit to ``<output>/counts`` and, beside it, what was seen on the way.
+
+    ``<output>/metrics`` holds the figures observed while the topics were read and
+    ``<output>/sample`` some records of each. Returns the observed figures by topic.
+    """
+    out = output_dir.rstrip("/")
+    watched = {name: with_audit_metrics(read_topic(spark, topic_path(tables_dir, name)), name) for name in TOPIC_TABLES}
+    audit_topics({name: df for name, (df, _) in watched.items()}).write.parquet(f"{out}/counts")
+    metrics = {name: observation.get for name, (_, observation) in watched.items()}
+    spark.createDataFrame([(name, *m.values()) for name, m in metrics.items()],
+                          "table_name string, rows long, null_key_rows long, null_value_rows long, min_ts timestamp, max_ts timestamp"
+                          ).write.parquet(f"{out}/metrics")
+    topic_record_sample(spark, tables_dir).write.parquet(f"{out}/sample")
+    return metrics
+
+
 def hot_keys(tables: dict[str, DataFrame], min_share: float = 0.001) -> DataFrame:
     """Keys holding at least ``min_share`` of a topic's distinct records.
 

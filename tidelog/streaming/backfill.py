@@ -24,7 +24,7 @@ def start_topic_backfill(spark: SparkSession, input_dir: str, output_dir: str, c
 
     def handle(new: DataFrame, batch_id: int) -> None:
         write_batch(new, output_dir, batch_id)
-    return start_on_new_records(records, handle, checkpoint, options, "topic_backfill", by_topic=True)
+    return start_on_new_records(records, handle, checkpoint, options, "topic_backfill", by_topic=True, keep=False)
 
 
 def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -78,22 +78,27 @@ def start(writer: DataStreamWriter, checkpoint: str, options: StreamOptions,
 
 
 def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                         options: StreamOptions, name: str, by_topic: bool = False) -> StreamingQuery:
+                         options: StreamOptions, name: str, by_topic: bool = False, keep: bool = True) -> StreamingQuery:
     """Hand the new records of each micro-batch to ``handle``, with the batch's number.
 
     Copies are dropped however late they come. A batch may be replayed after a
     crash; ``handle`` then gets the same records again and must write them under
     the same number. With ``by_topic`` the stream holds records of several topics.
+    ``keep=False`` is for handlers that read their records once: they are not kept
+    in memory meanwhile.
     """
     seen = SeenRecords(stream.sparkSession, f"{checkpoint.rstrip('/')}/seen", by_topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = seen.new(batch, batch_id).persist()
+        records = seen.new(batch, batch_id)
+        if keep:
+            records.persist()
         try:
             handle(records, batch_id)
-            seen.add(records, batch_id)
+            seen.add(records if keep else batch, batch_id)
         finally:
-            records.unpersist()
+            if keep:
+                records.unpersist()
     return start(stream.writeStream.outputMode("append").foreachBatch(write), checkpoint, options, name)
 
 

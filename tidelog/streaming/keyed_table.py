@@ -8,7 +8,8 @@ commits the batch. A reader opens the newest of these files and sees one row per
 key, however many batches there were.
 
 A batch always starts from the version before its own, so a batch replayed after
-a crash gives the same table, or finds it committed and leaves it alone. Versions
+a crash gives the same table, or finds it committed and leaves it alone. History
+that a batch job merges as version ``HISTORY`` is what batch 0 starts from. Versions
 that are no longer current are removed if the same run wrote them.
 
 :class:`SeenRecords` is such a table with one bitmap for each stretch of 32,768
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from tidelog.streaming.sinks import delete, load_text, newest_version, save_text
 
 PART = "_part"
+# The version under which a batch job loads what came before the stream.
+HISTORY = -1
 # Versions that stay readable while a newer one is written.
 KEPT_VERSIONS = 3
 # Offsets in one bitmap, as ``bitmap_construct_agg`` makes it.

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.functions.transactions import with_parsed_transaction
 from tidelog.sources.topics import ARRIVAL, RECORD_ID
 from tidelog.streaming.common import StreamOptions, start_on_new_records, topic_stream
-from tidelog.streaming.keyed_table import KeyedTable
+from tidelog.streaming.keyed_table import HISTORY, KeyedTable, SeenRecords
 from tidelog.streaming.sinks import read_updates, write_batch
 
 QUARANTINE_COLUMNS = [*RECORD_ID, "msg_key", "msg_value", "reason"]
@@ -29,6 +29,29 @@ def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
                                                 F.max("last").alias("last")])
 
 
+def changes(accepted: DataFrame) -> DataFrame:
+    """What each accepted transaction adds to the balance table."""
+    return accepted.select("name", F.lit(1).cast("bigint").alias("count"), F.col("amount").alias("balance"),
+                           F.struct(*ARRIVAL, "time").alias("last"))
+
+
+def accepted(ledger: DataFrame) -> DataFrame:
+    return (with_parsed_transaction(ledger).where(F.col("tx_reason").isNull())
+            .select(*ARRIVAL, F.col("msg_key").alias("name"), "amount", "time"))
+
+
+def load_balance_history(spark: SparkSession, history: DataFrame, output_dir: str, checkpoint: str) -> None:
+    """Fold the log up to now in batch, before the first :func:`start_account_balance`.
+
+    The stream goes on from these balances. It may read records of ``history``
+    again: they are remembered like those of earlier micro-batches.
+    """
+    seen = SeenRecords(spark, f"{checkpoint.rstrip('/')}/balances/seen")
+    records = seen.new(accepted(history), HISTORY)
+    balance_table(spark, output_dir).merge(changes(records), HISTORY)
+    seen.add(records, HISTORY)
+
+
 def start_transaction_quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str, checkpoint: str,
                                  options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Write each record that cannot be applied to ``quarantine_dir`` once, with its reason."""
@@ -43,14 +66,12 @@ def start_transaction_quarantine(spark: SparkSession, input_dir: str, quarantine
 def start_account_balance(spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str,
                           checkpoint: str, options: StreamOptions = StreamOptions()) -> list[StreamingQuery]:
     """Start the balance fold and the quarantine writer; returns both queries."""
-    accepted = with_parsed_transaction(topic_stream(spark, input_dir, options)).where(F.col("tx_reason").isNull())
     table = balance_table(spark, output_dir)
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        table.merge(records.select("name", F.lit(1).cast("bigint").alias("count"), F.col("amount").alias("balance"),
-                                   F.struct(*ARRIVAL, "time").alias("last")), batch_id)
-    fold = start_on_new_records(accepted.select(*ARRIVAL, F.col("msg_key").alias("name"), "amount", "time"),
-                                handle, f"{checkpoint.rstrip('/')}/balances", options, "account_balance")
+        table.merge(changes(records), batch_id)
+    fold = start_on_new_records(accepted(topic_stream(spark, input_dir, options)), handle,
+                                f"{checkpoint.rstrip('/')}/balances", options, "account_balance")
     return [fold, start_transaction_quarantine(spark, input_dir, quarantine_dir,
                                                f"{checkpoint.rstrip('/')}/quarantine", options)]
 

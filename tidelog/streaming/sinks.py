@@ -63,7 +63,7 @@ def newest_version(spark: SparkSession, folder: str) -> int | None:
     """The largest number that is a file name in ``folder``."""
     files, where = _file_system(spark, folder)
     names = [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
-    return max((int(name) for name in names if name.isdigit()), default=None)
+    return max((int(name) for name in names if name.lstrip("-").isdigit()), default=None)
 
 
 def delete(spark: SparkSession, path: str) -> None:
