@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -284,3 +287,18 @@ def test_main_text_of_a_page():
 def test_rows_pass_whole_texts_to_hashes():
     assert fingerprints.edited("abcdef", "xy") == "abcxy" and fingerprints.edited("a", "b") == "a"
     assert hashlib.sha256(fingerprints.edited("abcd", "wxyz").encode()).hexdigest() == hashlib.sha256(b"abwx").hexdigest()
+
+
+def test_personal_data_rules_equal_plain_patterns_and_long_texts_stay_quick():
+    """The exact rules find what their plain patterns find; time grows with the text and not its square."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    r = random.Random(4)
+    for _ in range(3000):
+        text = "".join(r.choice(["a", "b@", "@c.d", "1", ".", "2.3.", "+1", "4 5", " ", "-"]) for _ in range(r.randint(1, 25)))
+        found = [s for s in personal_data.fixed_spans(text) if s[2] in plain]
+        wanted = [(m.start(), m.end(), kind) for kind, rule in plain.items() for m in re.finditer(rule, text)]
+        assert sorted(found) == sorted(wanted), text
+    weights = personal_data.trained_weights()
+    start = time.monotonic()
+    fixed, _ = personal_data.find_spans("x" * 300_000 + " @ " + "host 10.0.0.7 up\n" * 30_000, weights)
+    assert len(fixed) == 30_000 and time.monotonic() - start < 20

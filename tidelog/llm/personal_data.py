@@ -19,6 +19,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.common import read_texts
 
+# The first two also match a run of letters or digits that starts no address, so that
+# a long run is read once and not again from each of its places; ``passes`` drops these.
 RULES = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"),
+    "ip": re.compile(r"[0-9]++(?:\.[0-9]++\.[0-9]++\.[0-9]++)?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -53,6 +56,10 @@ def luhn(digits: str) -> bool:
 
 def passes(kind: str, found: str) -> bool:
     """The checks a rule's match must pass besides its pattern."""
+    if kind == "email":
+        return "@" in found
+    if kind == "ip" and "." not in found:
+        return False
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
@@ -85,33 +92,45 @@ def span_features(before: str, span: str) -> list[str]:
             f"told {told}", "value " + str(bool(re.search(r"""[=:]\s*["']?[A-Za-z0-9+/_-]{8,}["']?$""", span))), "before " + before[-1:]]
 
 
-def candidates(text: str, words: list[tuple[int, int]], fixed: list[Span]) -> Iterator[tuple[int, int, int, int]]:
-    """Segments ``(first word, end word, start, end)`` free of fixed spans, without outer punctuation."""
+def covered(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that ``spans``, sorted by start, cover: apart and in order."""
+    apart: list[tuple[int, int]] = []
+    for start, end, _ in spans:
+        if apart and start < apart[-1][1]:
+            start, end = apart[-1][0], max(apart.pop()[1], end)
+        apart.append((start, end))
+    return apart
+
+
+def candidates(text: str, words: list[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Segments ``(first word, end word, start, end)`` free of taken stretches, without outer punctuation."""
     for i in range(len(words)):
+        after = bisect_right(taken, words[i][0], key=itemgetter(1))
+        free = taken[after][0] if after < len(taken) else len(text)
         for j in range(i + 1, min(len(words), i + MOST_WORDS) + 1):
             start, end = words[i][0], words[j - 1][1]
             while end > start and text[end - 1] in ".,;:!?)#&$%*":
                 end -= 1
-            if any(s < end and start < e for s, e, _ in fixed):
+            if end > free:
                 break
             if end > start and HINT.search(text, start, end):
                 yield i, j, start, end
 
 
-def lattice(text: str, words: list[tuple[int, int]], fixed: list[Span], weights: dict[tuple[str, str], float]):
+def lattice(text: str, words: list[tuple[int, int]], taken: list[tuple[int, int]], weights: dict[tuple[str, str], float]):
     """Scored segments by end word: ``(first word, score, kind, start, end, features)``."""
     by_end: list[list] = [[] for _ in range(len(words) + 1)]
-    for i, j, start, end in candidates(text, words, fixed):
+    for i, j, start, end in candidates(text, words, taken):
         found = span_features(text[max(0, start - 1):start], text[start:end])
         for kind in KINDS:
             by_end[j].append((i, sum(weights.get((kind, f), 0.0) for f in found), kind, start, end, found))
     return by_end
 
 
-def decode(text: str, words: list[tuple[int, int]], fixed: list[Span], weights: dict[tuple[str, str], float]) -> list[Span]:
+def decode(text: str, words: list[tuple[int, int]], taken: list[tuple[int, int]], weights: dict[tuple[str, str], float]) -> list[Span]:
     """The segmentation of best total score; words outside segments score 0."""
     best: list[tuple[float, Span | None, int]] = [(0.0, None, 0)]
-    for j, ending in enumerate(lattice(text, words, fixed, weights)[1:], 1):
+    for j, ending in enumerate(lattice(text, words, taken, weights)[1:], 1):
         options = [(best[j - 1][0], None, j - 1)]
         options += [(best[i][0] + score - MARGIN, (start, end, kind), i) for i, score, kind, start, end, _ in ending]
         best.append(max(options, key=lambda o: o[0]))
@@ -225,17 +244,9 @@ def find_spans(text: str | None, weights: dict[tuple[str, str], float]) -> tuple
     if not HINT.search(text):
         return [], []
     fixed = fixed_spans(text)
-    every, at = list(fixed), 0
-    by_end = sorted(fixed, key=lambda s: s[1])
+    every, taken = list(fixed), covered(fixed)
     for words in stretches(text):
-        while at < len(by_end) and by_end[at][1] <= words[0][0]:
-            at += 1
-        near = []
-        for span in by_end[at:]:
-            if span[0] >= words[-1][1]:
-                break
-            near.append(span)
-        every += decode(text, words, near, weights)
+        every += decode(text, words, taken, weights)
     return fixed, sorted(every, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
