@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from math import inf
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,19 +90,21 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     texts are shuffled once; the first document of each range is also sent to
     the range before it, where a window over the range can see it. Documents
     with equal ids follow each other by text; those without an id come last.
+    What is broadcast has two numbers for each range, four ranges to a shuffle
+    partition.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LOWEST)).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-    above = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]).cast("array<bigint>")
-    ranged = docs.withColumn("range", F.size(F.filter(above, lambda cut: cut >= F.col("place"))))
+    cut = Bucketizer(splits=[-inf, *sorted({0.0, *cuts}), inf], inputCol="at", outputCol="range")
+    ranged = cut.transform(docs.withColumn("at", F.col("place").cast("double"))).drop("at")
     # One row per range: its first document, and the range before it.
-    heads = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.max("place")).collect())
-    before = [x for i, (_, head) in enumerate(heads) for x in (F.lit(head), F.lit(heads[i - 1][0]))]
-    also = F.element_at(F.create_map(*before), F.col("place")) if heads else F.lit(None).cast("int")
-    own = F.struct(F.col("range"), F.lit(0).alias("sent"))
-    sent = (ranged.select("doc_id", "place", "text", F.explode(F.when(also.isNull(), F.array(own)).otherwise(
-                F.array(own, F.struct(also.alias("range"), F.lit(1).alias("sent"))))).alias("to"))
+    heads = [tuple(r) for r in ranged.groupBy("range").agg(F.max("place")).sort(F.desc("range")).collect()]
+    before = spark.createDataFrame([(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)], "place long, before double")
+    own, also = F.struct("range", F.lit(0).alias("sent")), F.struct(F.col("before").alias("range"), F.lit(1).alias("sent"))
+    sent = (ranged.join(F.broadcast(before), "place", "left")
+                  .select("doc_id", "place", "text", F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, also))).alias("to"))
                   .select("doc_id", "place", "text", "to.range", "to.sent"))
     order = Window.partitionBy("range").orderBy("sent", F.desc("place"), "text")
     return (sent.withColumn("next_text", F.lead("text").over(order)).where("sent = 0")
