@@ -296,9 +296,37 @@ def test_personal_data_rules_equal_plain_patterns_and_long_texts_stay_quick():
     for _ in range(3000):
         text = "".join(r.choice(["a", "b@", "@c.d", "1", ".", "2.3.", "+1", "4 5", " ", "-"]) for _ in range(r.randint(1, 25)))
         found = [s for s in personal_data.fixed_spans(text) if s[2] in plain]
-        wanted = [(m.start(), m.end(), kind) for kind, rule in plain.items() for m in re.finditer(rule, text)]
+        wanted = [(m.start(), m.end(), kind) for kind, rule in plain.items() for m in re.finditer(rule, text)
+                  if kind != "ip" or all(int(part) <= 255 for part in m[0].split("."))]
         assert sorted(found) == sorted(wanted), text
     weights = personal_data.trained_weights()
     start = time.monotonic()
     fixed, _ = personal_data.find_spans("x" * 300_000 + " @ " + "host 10.0.0.7 up\n" * 30_000, weights)
     assert len(fixed) == 30_000 and time.monotonic() - start < 20
+
+
+def test_main_text_in_containers_without_telling_names():
+    """Pages made up for this test: an article in plain containers stands out from menus, notices, adverts and comments."""
+    said = ["River levels", "The river rose by two metres after a week of heavy rain in the hills.",
+            "Farmers moved their cattle to higher ground, and the old bridge was closed to all traffic.", "Engineers expect the water to fall again by the end of the month."]
+    article = f"<h1>{said[0]}</h1><p>{said[1]}</p><p>{said[2]}</p><p>{said[3]}</p>"
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul>'
+    notice = "<div>We use cookies on this site. Accept them or change your settings.</div>"
+    advert = "<div>Sponsored: buy two pairs of shoes and get free shipping today!</div>"
+    comments = "<div><p>3 replies</p><p>Thanks for this, I had no idea it was so bad.</p><p>My uncle lives there and says the same.</p></div>"
+    pages = [before + box + article + "</div>" + after for box in ("<div>", '<div class="zq81 kappa">', "<div don't>")
+             for before, after in ((menu, ""), (notice, ""), ("", advert), ("", comments), (menu + notice, advert + comments))]
+    assert html_text.main_texts(pages, html_text.trained_network()) == [" ".join(said)] * len(pages)
+
+
+def test_tags_with_stray_quotes():
+    """A quote opens a value only after an equals sign; many unclosed ones take time that grows with the page."""
+    def texts(page):
+        return [text for _, text, _ in html_text.blocks(page)]
+    assert texts("<p don't>one</p><p title=\"a>b\">two<p x='>'>three") == ["one", "two", "three"]
+    assert texts('one<p class="never closed>two</p>') == ["one"]
+    assert texts("a<!-->b<!-- x --!>c</ y>d<script>no</script >e") == ["abcd", "e"]
+    start = time.monotonic()
+    for part in ('<p class="x>a</p>', "<a '", "<p a='>", "<"):
+        html_text.blocks(part * 100_001)
+    assert time.monotonic() - start < 20

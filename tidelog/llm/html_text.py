@@ -1,13 +1,19 @@
 """Main text of web pages by a recurrent block labeller.
 
 A page becomes the sequence of its text blocks. Each block has a vector of
-hashed tag names, class names and roles on its path, of hashed words, and of
-its length and links. A bidirectional LSTM in numpy reads the whole sequence
-and labels every block as main text or not, so a block is judged by its place
-among all others. The network is trained on page layouts that are written out
-from lists of common container names.
-
-A null page counts as empty; a page without main text gives an empty text.
+hashed tag names, class names and roles on its path, of all its words, hashed,
+and of its length and links. A bidirectional LSTM in numpy reads the whole
+sequence and labels every block as main text or not, so a block is judged by
+its place among all others. The network is trained on page layouts that are
+written out from lists of common container names and of typical wording; some
+of their containers have names that tell nothing. Where neither names nor
+typical words tell, as with readers' comments below a very short article, text
+can be labelled wrongly.
+
+Tags are read as browsers do: a quote opens a value only after ``=``, and a
+value that is never closed takes the rest of the page. A null page counts as
+empty; a page without main text gives an empty text. Repeated rows give equal
+rows, and a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -26,13 +32,14 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.common import once_per_process, read_texts
 
-PATH_PLACES, WORD_PLACES, NUMBERS = 96, 16, 4
+PATH_PLACES, WORD_PLACES, NUMBERS = 2048, 1024, 4
 WIDTH = PATH_PLACES + WORD_PLACES + NUMBERS
 HIDDEN = 16
 KNOWN_PATHS = 1 << 14
 
-# Comments, declarations and tags; quoted attribute values may hold ">".
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# Comments, declarations, and tags with their attributes. Every part takes all it can, so no place is read twice.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+)?|[^=>]++)*+"""
+MARKUP = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 UNSEEN = {"script", "style", "template", "noscript", "svg", "textarea", "title", "iframe"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -41,6 +48,9 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # Elements whose end tag may be missing: a new one ends the last.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
+# A-Z become a-z, other ASCII that is neither letter nor digit separates words, all else stays.
+LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
+
 Block = tuple[tuple[str, ...], str, float]
 
 
@@ -80,8 +90,8 @@ def blocks(page: str | None) -> list[Block]:
             if here is not None:
                 del path[here:]
         elif name in UNSEEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(page, at)
+            at = end.start() if end else len(page)
         elif name not in EMPTY and not tag[3].endswith("/"):
             if name in ENDS_ITSELF and path and (name in (last := [t for t, _ in path if t not in INLINE])[-1:]):
                 while path.pop()[0] != name:
@@ -108,12 +118,13 @@ def path_places(names: tuple[str, ...]) -> list[int]:
 
 
 def block_vector(block: Block) -> np.ndarray:
-    """Hashed path names and words, and length and share of links."""
+    """Hashed path names and words, and length and share of links. A word weighs less in a long block."""
     names, text, links = block
     vector = np.zeros(WIDTH, np.float32)
     vector[path_places(names)] = 1
-    for word in (text.partition(" ")[0], text.rpartition(" ")[2]):
-        vector[PATH_PLACES + zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORD_PLACES] += 0.1
+    words = text.encode("utf-8", "surrogatepass").translate(LETTERS).split()
+    if words:
+        vector[[PATH_PLACES + zlib.crc32(w) % WORD_PLACES for w in set(words)]] = len(words) ** -0.5
     vector[-NUMBERS:] = min(text.count(" "), 60) / 60, links, float(text[-1] in ".!?"), 1
     return vector
 
@@ -123,50 +134,48 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def new_network(seed: int = 3) -> dict[str, np.ndarray]:
-    """Weights of two LSTMs (forward and backward) and of the output."""
+    """Weights of what blocks give to both LSTMs (forward and backward) and straight to the output, and of their states."""
     r = np.random.default_rng(seed)
-    weights = {f"{d}{k}": r.normal(0, 0.15, shape).astype(np.float32) for d in "fb"
-               for k, shape in (("x", (WIDTH, 4 * HIDDEN)), ("h", (HIDDEN, 4 * HIDDEN)))}
-    return weights | {"out": r.normal(0, 0.15, 2 * HIDDEN + WIDTH).astype(np.float32)}
+    shapes = {"blocks": (WIDTH, 8 * HIDDEN + 1), "ahead": (HIDDEN, 4 * HIDDEN), "back": (HIDDEN, 4 * HIDDEN), "out": (2 * HIDDEN,)}
+    return {name: r.normal(0, 0.02 if name == "blocks" else 0.15, shape).astype(np.float32) for name, shape in shapes.items()}
 
 
-def run_lstm(x: np.ndarray, wx: np.ndarray, wh: np.ndarray) -> tuple[np.ndarray, list]:
-    """States for a batch of sequences ``(time, batch, width)``, and what training needs."""
-    h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-    states, kept = [], []
-    for given in x @ wx:
-        i, f, o, g = np.split(given + h @ wh, 4, 1)
+def run_lstm(given: np.ndarray, own: np.ndarray, kept: list | None = None) -> np.ndarray:
+    """States for a batch of sequences ``(time, batch, 4 * HIDDEN)``; ``kept`` gathers what training needs."""
+    h = c = np.zeros((given.shape[1], HIDDEN), np.float32)
+    states = np.empty((*given.shape[:2], HIDDEN), np.float32)
+    for t, now in enumerate(given):
+        i, f, o, g = np.split(now + h @ own, 4, 1)
         i, f, o, g = sigmoid(i), sigmoid(f + 1), sigmoid(o), np.tanh(g)
         before, c_before = h, c
         c = f * c + i * g
-        h = o * np.tanh(c)
-        states.append(h)
-        kept.append((i, f, o, g, c, c_before, before))
-    return np.stack(states), kept
+        states[t] = h = o * np.tanh(c)
+        if kept is not None:
+            kept.append((i, f, o, g, c, c_before, before))
+    return states
 
 
-def scores(x: np.ndarray, weights: dict[str, np.ndarray]) -> tuple[np.ndarray, tuple]:
-    """Probability of main text for every block of a batch ``(time, batch, width)``."""
-    ahead, kept_f = run_lstm(x, weights["fx"], weights["fh"])
-    back, kept_b = run_lstm(x[::-1], weights["bx"], weights["bh"])
-    joined = np.concatenate([ahead, back[::-1], x], 2)
-    return sigmoid(joined @ weights["out"]), (joined, kept_f, kept_b)
+def scores(given: np.ndarray, weights: dict[str, np.ndarray], kept: tuple[list | None, list | None] = (None, None)) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of main text for every block of a batch, and the states; ``given`` is what the blocks give."""
+    ahead = run_lstm(given[:, :, :4 * HIDDEN], weights["ahead"], kept[0])
+    back = run_lstm(given[::-1, :, 4 * HIDDEN:-1], weights["back"], kept[1])
+    states = np.concatenate([ahead, back[::-1]], 2)
+    return sigmoid(states @ weights["out"] + given[:, :, -1]), states
 
 
-def lstm_gradient(x: np.ndarray, wh: np.ndarray, kept: list, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of the input and state weights by back-propagation through time."""
-    dx, dh_weights = np.zeros((x.shape[2], 4 * HIDDEN), np.float32), np.zeros_like(wh)
+def lstm_gradient(own: np.ndarray, kept: list, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of what blocks give and of the state weights, by back-propagation through time."""
+    gates, d_own = np.empty((*above.shape[:2], 4 * HIDDEN), np.float32), np.zeros_like(own)
     dh = dc = np.zeros_like(above[0])
     for t in range(len(kept) - 1, -1, -1):
         i, f, o, g, c, c_before, before = kept[t]
         dh = dh + above[t]
         squashed = np.tanh(c)
         dc = dc + dh * o * (1 - squashed ** 2)
-        gates = np.concatenate([dc * g * i * (1 - i), dc * c_before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)], 1)
-        dx += x[t].T @ gates
-        dh_weights += before.T @ gates
-        dh, dc = gates @ wh.T, dc * f
-    return dx, dh_weights
+        gates[t] = np.concatenate([dc * g * i * (1 - i), dc * c_before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)], 1)
+        d_own += before.T @ gates[t]
+        dh, dc = gates[t] @ own.T, dc * f
+    return gates, d_own
 
 
 # Names of containers in and outside the main text.
@@ -177,36 +186,83 @@ ASIDE = ["nav", "nav menu", "header", "header site header", "footer", "footer si
          "div related", "div share", "div social", "div breadcrumb", "div footer", "div header", "div nav", "div widget", "div alert", "div modal", "div copyright"]
 
 
-def layouts(count: int = 700, seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
+# Typical wording outside the main text.
+WORDING = {
+    "menu": ["Home", "News", "Sport", "About us", "Contact", "Products", "Services", "Blog", "Login", "Sign in", "Register", "Archive", "Next", "Previous",
+             "Search", "Help", "FAQ", "Shop", "Support", "Read more", "Related articles", "Share this", "Tags", "Categories", "Popular posts"],
+    "notice": ["We use cookies to improve your experience.", "This site uses cookies. Accept all cookies or change your settings.", "By using this website you agree to our cookie policy.",
+               "We value your privacy.", "Accept", "Accept all", "Please enable JavaScript in your browser.", "Your browser is out of date."],
+    "advert": ["Advertisement", "Sponsored", "Buy now and save 50 % today!", "Special offer: free shipping on all orders.", "Shop the sale now.", "Limited time offer, order today!",
+               "Get your free trial now.", "Best price deals, click here."],
+    "form": ["Subscribe to our newsletter", "Enter your email address", "Sign up for our newsletter.", "Your email", "Your name", "Submit", "Send", "Leave a comment", "Password", "Post comment"],
+    "comments": ["{n} comments", "{n} replies", "Comments", "Reply", "Great article, thanks for sharing!", "I agree with you.", "Thanks, very helpful post.", "I think you are wrong about this.",
+                 "{name} says:", "{name} wrote {n} hours ago", "Nice read, thank you!", "Report", "Like", "lol so true", "Log in to reply", "{n} likes"],
+    "footer": ["Copyright 20{n} All rights reserved.", "\u00a9 20{n} {name} Ltd.", "Privacy policy", "Terms of use", "Terms and conditions", "Imprint", "Follow us on social media", "Powered by {name}"],
+}
+# Words that are frequent in any English text.
+PLAIN = ("the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which one you were her all she there would their we "
+         "him been has when who will more no if out so said what up its about into than them can only other new some could time these two may then do first any my now such like").split()
+
+
+def layouts(count: int = 2500, seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
     """Made-up pages as block vectors with labels: 1 for main text."""
     r = random.Random(seed)
 
-    def text(few: int, many: int) -> str:
-        words = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 9))) for _ in range(r.randint(few, many))]
-        return " ".join(words) + r.choice([".", ".", ".", "", "!"])
+    def word() -> str:
+        return "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9)))
+
+    # Any text also holds single words of the typical wording.
+    common = 4 * PLAIN + [w for lines in WORDING.values() for line in lines for w in line.lower().split()]
+    neutral = [word() for _ in range(40)]
 
-    def aside(name: str) -> list[tuple[Block, int]]:
+    def unknown() -> list[str]:
+        """Names that tell nothing: as likely on containers of main text as on others, and too few to be learnt by heart."""
+        return r.sample(neutral, r.choice([0, 0, 1, 2]))
+
+    def text(few: int, many: int, plain: float) -> str:
+        return " ".join(r.choice(common) if r.random() < plain else word() for _ in range(r.randint(few, many))) + r.choice([".", ".", ".", "", "!"])
+
+    def aside(name: str, around: tuple[str, ...], plain: float) -> list[tuple[Block, int]]:
         inner = r.choice([("ul", "li"), ("p",), (), ("span",), ("div",)])
-        lists = inner[:1] == ("ul",)
-        return [((("html", "body", *around, *name.split(), *inner), text(1, 4 if lists else 40), float(lists or r.random() < 0.2)), 0)
+        lists, names = inner[:1] == ("ul",), [*name.split(), *unknown()]
+        return [((("html", "body", *around, *names, *inner), text(1, 4 if lists else 40, plain), float(lists or r.random() < 0.2)), 0)
                 for _ in range(r.randint(2, 8) if lists else r.randint(1, 3))]
+
+    def worded(kind: str, around: tuple[str, ...], plain: float) -> list[tuple[Block, int]]:
+        """An aside that is known by its words; its container may have any name or none."""
+        outer = ("div", *unknown()) if kind != "menu" or r.random() < 0.5 else ("ul",)
+        inner = ("li",) if outer == ("ul",) else r.choice([(), ("p",), ("p",), ("div",), ("span",)])
+        lines = [x.format(n=r.randint(2, 40), name=word().title()) for x in r.sample(WORDING[kind], r.randint(1, 5))]
+        if kind == "comments":
+            # Under a heading stand readers' own words, which look like main text.
+            lines = r.sample(lines, min(len(lines), r.randint(0, 3))) + [text(3, 25, plain) for _ in range(r.randint(1, 5))]
+            r.shuffle(lines)
+            lines.insert(0, f"{r.randint(1, 90)} {r.choice(['comments', 'replies', 'responses'])}")
+        return [((("html", "body", *around, *outer, *inner), line, float(kind == "menu" or r.random() < 0.1)), 0) for line in lines]
     made = []
     for _ in range(count):
         around = r.choice([(), (), ("div", "wrapper"), ("div", "page"), ("div", "container")])
-        main, page = r.choice(MAIN).split(), []
-        for name in r.sample(ASIDE, r.randint(0, 5)):
-            page += aside(name)
-        for part in range(r.randint(1, 12) if r.random() < 0.93 else r.randint(20, 70)):
-            tag = "h1" if part == 0 and r.random() < 0.8 else r.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td", ""])
+        told, plain = r.random() < 0.65, r.choice([0, 0.3, 0.5])
+        main = [*(r.choice(MAIN).split() if told else ["div"]), *unknown()]
+        page: list[tuple[Block, int]] = []
+
+        def beside(kinds: list[str], where: tuple[str, ...]) -> None:
+            for _ in range(r.randint(0, 4)):
+                page.extend(worded(r.choice(kinds), where, plain) if r.random() < (0.3 if told else 0.7) else aside(r.choice(ASIDE), where, plain))
+        beside(["menu", "menu", "notice", "advert", "form"], around)
+        # Some articles are verse or talk: many short lines, often repeated.
+        short = told and r.random() < 0.15
+        longest, line = (5, text(1, 5, plain)) if short else (60, "")
+        for part in range(r.randint(1, 12) if r.random() < (0.5 if short else 0.95) else r.randint(20, 70)):
+            tag = "h1" if part == 0 and r.random() < 0.7 else r.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td", ""] if told else ["p", "p", "p", "p", "h2", ""])
             listed = {"li": ("ul", "li"), "td": ("table", "tr", "td"), "": ()}.get(tag, (tag,))
-            page.append(((("html", "body", *around, *main, *listed), text(1, 60), float(r.random() < 0.05)), 1))
+            few, many = (1, 8) if tag[:1] == "h" else (1 if told else 6, longest)
+            words = line if short and r.random() < 0.6 else text(few, many, plain)
+            page.append(((("html", "body", *around, *main, *listed), words, float(r.random() < 0.05)), 1))
             if r.random() < 0.08:
-                around = (*around, *main)
-                page += aside(r.choice(ASIDE))
-                around = around[:len(around) - len(main)]
-        for name in r.sample(ASIDE, r.randint(0, 5)):
-            page += aside(name)
-        made.append((np.stack([block_vector(b) for b, _ in page]), np.array([y for _, y in page], np.float32)))
+                page += aside(r.choice(ASIDE), (*around, *main), plain)
+        beside(["comments", "comments", "comments", "comments", "advert", "form", "footer", "menu"], around)
+        made.append((np.stack([block_vector(b) for b, _ in page]).astype(np.float16), np.array([y for _, y in page], np.float32)))
     return made
 
 
@@ -219,8 +275,8 @@ def padded(pages: list[np.ndarray]) -> np.ndarray:
 
 
 @cache
-def trained_network(epochs: int = 18, batch: int = 35, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Weights learnt once per process from the written-out layouts, by Adam."""
+def trained_network(epochs: int = 4, batch: int = 35, rate: float = 0.01, decay: float = 0.02) -> dict[str, np.ndarray]:
+    """Weights learnt once per process from the written-out layouts, by Adam with weight decay and a falling rate."""
     weights, pages = new_network(), layouts()
     first, second, step = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2)), None, 0
     first, second = first
@@ -229,32 +285,39 @@ def trained_network(epochs: int = 18, batch: int = 35, rate: float = 0.01) -> di
     for epoch in range(epochs):
         for g in np.random.default_rng(epoch).permutation(len(groups)):
             x, y = padded([p for p, _ in groups[g]]), padded([q for _, q in groups[g]])
-            found, (joined, kept_f, kept_b) = scores(x, weights)
+            kept: tuple[list, list] = ([], [])
+            found, states = scores(x @ weights["blocks"], weights, kept)
             error = (found - y) * (x[:, :, -1] > 0) / len(groups[g])
             above = error[:, :, None] * weights["out"]
-            change = {"out": np.einsum("tb,tbk->k", error, joined)}
-            change["fx"], change["fh"] = lstm_gradient(x, weights["fh"], kept_f, above[:, :, :HIDDEN])
-            change["bx"], change["bh"] = lstm_gradient(x[::-1], weights["bh"], kept_b, above[::-1, :, HIDDEN:2 * HIDDEN])
+            ahead, d_ahead = lstm_gradient(weights["ahead"], kept[0], above[:, :, :HIDDEN])
+            back, d_back = lstm_gradient(weights["back"], kept[1], above[::-1, :, HIDDEN:])
+            given = np.concatenate([ahead, back[::-1], error[:, :, None]], 2)
+            change = {"blocks": x.reshape(-1, WIDTH).T @ given.reshape(-1, given.shape[2]), "ahead": d_ahead, "back": d_back,
+                      "out": np.einsum("tb,tbk->k", error, states)}
             step += 1
+            now = rate * (1 - step / (1 + epochs * len(groups)))
             for k, d in change.items():
                 first[k] = 0.9 * first[k] + 0.1 * d
                 second[k] = 0.99 * second[k] + 0.01 * d * d
-                weights[k] = weights[k] - rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
+                weights[k] = (1 - now * decay) * weights[k] - now * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
     return weights
 
 
-def main_texts(pages: list[str | None], weights: dict[str, np.ndarray], together: int = 1024) -> list[str]:
-    """Main text of each page. Pages with equally many blocks go through the network together."""
+def main_texts(pages: list[str | None], weights: dict[str, np.ndarray], together: int = 4096) -> list[str]:
+    """Main text of each page. Pages with equally many blocks go through the network together, about ``together`` blocks at once."""
     found = [blocks(p) for p in pages]
     texts, sizes = [""] * len(pages), {}
     for i, page in enumerate(found):
         sizes.setdefault(len(page), []).append(i)
     sizes.pop(0, None)
-    for same in (group[i:i + together] for group in sizes.values() for i in range(0, len(group), together)):
-        vectors = np.stack([[block_vector(b) for b in found[i]] for i in same], 1)
-        chosen, _ = scores(vectors, weights)
-        for k, i in enumerate(same):
-            texts[i] = " ".join(b[1] for b, p in zip(found[i], chosen[:, k]) if p >= 0.5)
+    for size, every in sizes.items():
+        step = max(1, together // size)
+        for same in (every[at:at + step] for at in range(0, len(every), step)):
+            row = [b for i in same for b in found[i]]
+            given = np.concatenate([np.stack([block_vector(b) for b in row[at:at + together]]) @ weights["blocks"] for at in range(0, len(row), together)])
+            chosen, _ = scores(given.reshape(len(same), size, -1).swapaxes(0, 1), weights)
+            for k, i in enumerate(same):
+                texts[i] = " ".join(b[1] for b, p in zip(found[i], chosen[:, k]) if p >= 0.5)
     return texts
 
 
