@@ -309,7 +309,13 @@ def test_main_text_in_containers_without_telling_names():
     """Pages made up for this test: an article in plain containers stands out from menus, notices, adverts and comments."""
     said = ["River levels", "The river rose by two metres after a week of heavy rain in the hills.",
             "Farmers moved their cattle to higher ground, and the old bridge was closed to all traffic.", "Engineers expect the water to fall again by the end of the month."]
-    article = f"<h1>{said[0]}</h1><p>{said[1]}</p><p>{said[2]}</p><p>{said[3]}</p>"
+    check_page_parts(said)
+    check_page_parts([said[0], said[1], said[3]])
+
+
+def check_page_parts(said):
+    """An article of a heading and paragraphs is found whole and alone beside other parts of a page."""
+    article = f"<h1>{said[0]}</h1>" + "".join(f"<p>{p}</p>" for p in said[1:])
     menu = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul>'
     notice = "<div>We use cookies on this site. Accept them or change your settings.</div>"
     advert = "<div>Sponsored: buy two pairs of shoes and get free shipping today!</div>"

@@ -7,8 +7,7 @@ sequence and labels every block as main text or not, so a block is judged by
 its place among all others. The network is trained on page layouts that are
 written out from lists of common container names and of typical wording; some
 of their containers have names that tell nothing. Where neither names nor
-typical words tell, as with readers' comments below a very short article, text
-can be labelled wrongly.
+typical words tell, blocks can be labelled wrongly.
 
 Tags are read as browsers do: a quote opens a value only after ``=``, and a
 value that is never closed takes the rest of the page. A null page counts as
@@ -108,12 +107,12 @@ def blocks(page: str | None) -> list[Block]:
 
 
 def path_places(names: tuple[str, ...]) -> list[int]:
-    """Hashed places of the names on a path, remembered for frequent paths."""
+    """Hashed places of the names on a path, remembered for frequent paths. Like browsers, adds a missing ``html`` and ``body``."""
     known = once_per_process("path places", dict)
     if names not in known:
         if len(known) >= KNOWN_PATHS:
             known.clear()
-        known[names] = [zlib.crc32(n.encode("utf-8", "surrogatepass")) % PATH_PLACES for n in names]
+        known[names] = [zlib.crc32(n.encode("utf-8", "surrogatepass")) % PATH_PLACES for n in ("html", "body", *names)]
     return known[names]
 
 
