@@ -106,7 +106,10 @@ def test_links_find_every_pair_within_three_bits(spark):
     marks = sorted({b ^ sum(1 << int(p) for p in r.choice(63, k, replace=False)) for b in base for k in (0, 1, 2, 3, 4)})
     table = spark.createDataFrame([(m,) for m in marks], "bits long")
     expected = {(a, b) for a in marks for b in marks if a < b and (a ^ b).bit_count() <= 3}
-    assert {tuple(x) for x in simhash.links(table, 3).collect()} == expected
+    found = simhash.links(table.distinct(), 3)
+    assert {tuple(x) for x in found.collect()} == expected
+    # Each fingerprint has 64 variants: too many to pass through the driver.
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().toString()
 
 
 def test_components_of_a_long_chain(spark):

@@ -74,7 +74,8 @@ def links(bits: DataFrame, distance: int) -> DataFrame:
                     .select("bits", "place", F.expr("half & ~shiftleft(1L, place % 32)").alias("rest")))
     left, right = variants.alias("l"), variants.alias("r")
     differing = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits")))
-    return (left.join(right, (F.col("l.place") == F.col("r.place")) & (F.col("l.rest") == F.col("r.rest"))
+    # The planner takes the variants for no larger than the fingerprints and might broadcast them.
+    return (left.join(right.hint("merge"), (F.col("l.place") == F.col("r.place")) & (F.col("l.rest") == F.col("r.rest"))
                       & (F.col("l.bits") < F.col("r.bits")) & (differing <= distance))
                 .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct())
 
@@ -89,10 +90,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     marked = materialize(fingerprints(docs, shingle))
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
     joined = connected_components(nodes.select(F.col("bits").alias("node")), links(nodes.select("bits"), distance))
-    first = joined.join(nodes, joined.node == nodes.bits).select("bits", "component", "first")
+    # Merged, as these tables grow with the documents and a broadcast passes through the driver.
+    first = joined.join(nodes.hint("merge"), joined.node == nodes.bits).select("bits", "component", "first")
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = first.join(smallest, "component").select("bits", "component", "component_id")
-    return marked.join(classes, "bits").select("doc_id", "text_hash", "bits", "component", "component_id")
+    classes = first.join(smallest.hint("merge"), "component").select("bits", "component", "component_id")
+    return marked.join(classes.hint("merge"), "bits").select("doc_id", "text_hash", "bits", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -103,7 +105,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3
                     .groupBy("component").agg(F.min(F.struct(*identity)).alias("kept")).select("kept.*"))
     # Join and removal of repeated rows use the same keys, so texts are shuffled once.
     keyed = docs.select("*", identity[0], text_hash().alias("_hash"))
-    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    return keyed.join(first.hint("merge"), ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
