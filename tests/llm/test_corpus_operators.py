@@ -115,8 +115,10 @@ def test_links_find_every_pair_within_three_bits(spark):
 def test_components_of_a_long_chain(spark):
     nodes = spark.range(60).select(F.col("id").alias("node"))
     edges = spark.range(49).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    got = {x["node"]: x["component"] for x in common.connected_components(nodes, edges).collect()}
-    assert got == {i: 0 if i < 50 else i for i in range(60)}
+    found = common.connected_components(nodes, edges)
+    assert {x["node"]: x["component"] for x in found.collect()} == {i: 0 if i < 50 else i for i in range(60)}
+    # The planner's estimate must not multiply from round to round.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 60
 
 
 def test_fingerprints_are_order_free_and_incremental(spark):

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import uuid
 from collections.abc import Callable
+from itertools import count
 from types import ModuleType
 from typing import Any
 
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.session import shared_folder
 from tidelog.sources.topics import spread
+from tidelog.streaming.sinks import delete
 
 # monotonically_increasing_id puts the partition number above bit 33.
 PARTITION_BITS = 33
@@ -97,18 +100,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes with edges take part in the rounds: each round every node takes the
     smallest label among itself and its neighbours, then the label of that
     label (pointer jumping), until nothing changes.
+
+    The driver's memory does not depend on the number of nodes or rounds: joins
+    are by merging, as each broadcast table would pass through the driver, and
+    labels are read back from files, as the planner's size estimate of a
+    checkpointed table multiplies with every join before it.
     """
+    spark = nodes.sparkSession
     links = materialize(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
     labels = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                          .select("node", F.least("node", "b").alias("component")))
-    while True:
-        near = (links.join(labels, links.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
+    folder = f"{checkpoint_folder(spark)}/components-{uuid.uuid4()}"
+    for step in count():
+        near = (links.join(labels.hint("merge"), links.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
                      .withColumnRenamed("a", "node"))
-        moved = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid"))
+        moved = (labels.join(near.hint("merge"), "node")
+                       .select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid")))
         above = labels.select(F.col("node").alias("mid"), F.col("component").alias("top"))
-        stepped = materialize(moved.join(above, "mid", "left")
-                              .select("node", "old", F.least("mid", "top").alias("component")))
+        stepped = (moved.join(above.hint("merge"), "mid", "left")
+                        .select("node", "old", F.least("mid", "top").alias("component")))
+        stepped.write.parquet(f"{folder}/{step}")
+        stepped = spark.read.schema(stepped.schema).parquet(f"{folder}/{step}")
         labels = stepped.drop("old")
+        if step:
+            delete(spark, f"{folder}/{step - 1}")
         if stepped.where("old <> component").isEmpty():
             break
-    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    labels = materialize(labels)
+    delete(spark, folder)
+    return nodes.join(labels.hint("merge"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
