@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import words
-from tidelog.operators.scan import arrival_splits
+from tidelog.operators.scan import BUCKET, arrival_splits, with_arrival_bucket
 from tidelog.plans import words as W
 from tidelog.sources.topics import read_topic, topic_path
 
@@ -59,6 +59,16 @@ def test_running_counts_match_model_with_any_bucketing(spark, data_dir, rows_per
     assert got == expected
 
 
+def test_buckets_hold_equal_numbers_of_tokens(spark):
+    # Made-up lines: the first ten are much longer than the others.
+    rows = [(None, "a b " * (500 if i < 10 else 1), 0, i, i) for i in range(100)] + [(None, None, 0, 100, 100)]
+    lines = topic_rows(spark, rows)
+    splits = W.token_splits(lines, rows_per_bucket=1100)
+    found = with_arrival_bucket(W.tokens(lines), splits).groupBy(BUCKET).count().collect()
+    assert len(found) > 5 and max(r["count"] for r in found) <= 2200
+    assert W.running_word_counts(lines, splits).agg({"count": "max"}).first()[0] == 5090
+
+
 def test_line_tokens_row_count_equals_total_words(spark, data_dir):
     tables = f"{data_dir}/odd"
     total = W.word_count(spark, tables).agg({"count": "sum"}).first()[0]

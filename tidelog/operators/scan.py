@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Target rows per arrival bucket; a (key, bucket) window never exceeds it.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Tasks for each bucket of the log, so that a task's rows do not grow with the log.
+TASKS_PER_BUCKET = 2
 # Upper bound on buckets, which bounds the split list sent to executors.
 MAX_BUCKETS = 100_000
 # Sampled rows per bucket used to place the boundaries.
@@ -41,23 +43,29 @@ BUCKET = "_arrival_bucket"
 
 def arrival_splits(source: DataFrame, ts_col: str = "kafka_ts",
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_buckets: int = MAX_BUCKETS) -> list[float]:
+                   max_buckets: int = MAX_BUCKETS, weight: Column | None = None) -> list[float]:
     """Boundaries (epoch microseconds) cutting ``source`` into equal-count buckets.
 
     ``source`` should be a cheap scan of the raw log: its row count comes from
     file metadata and the quantiles from a bounded sample, so the cost is one
     sampled read of a single timestamp column. The returned list has fewer
     than ``max_buckets`` entries; an empty list means one bucket.
+
+    ``weight`` is the number of rows that each row of ``source`` becomes before
+    the scan; buckets then hold equal numbers of those.
     """
-    n = source.count()
+    rows = source.count()
+    n = rows if weight is None else source.agg(F.sum(weight)).first()[0] or 0
     buckets = min(max_buckets, math.ceil(n / max(1, rows_per_bucket)))
     if buckets <= 1:
         return []
-    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET * buckets / n)
+    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET * buckets / rows)
     probs = [i / buckets for i in range(1, buckets)]
-    micros = source.select(F.unix_micros(F.col(ts_col)).alias("t"))
+    micros = source.select(F.unix_micros(F.col(ts_col)).alias("t"), *([] if weight is None else [weight.alias("n")]))
     if fraction < 1.0:
         micros = micros.sample(fraction=fraction, seed=7)
+    if weight is not None:
+        micros = micros.select("t", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))))
     row = micros.agg(F.percentile_approx("t", probs, max(10_000, 20 * buckets)).alias("q")).first()
     points = row["q"] or []
     return sorted({float(p) for p in points if p is not None})
@@ -105,11 +113,11 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         staged = staged.withColumn(f"_in_{name}", value)
 
     part = [*keys, BUCKET]
+    local = staged.repartition(TASKS_PER_BUCKET * (len(splits) + 1), *part) if splits else staged
     w_upto = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     w_before = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = staged
     for name in sums:
         local = local.withColumn(f"_loc_{name}", F.sum(f"_in_{name}").over(w_upto))
     for name in lasts:

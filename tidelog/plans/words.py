@@ -67,6 +67,12 @@ def running_word_counts(lines: DataFrame, splits: list[float] | None = None) ->
                       F.col("position").cast("int").alias("position"), "word", "count")
 
 
+def token_splits(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float]:
+    """Arrival boundaries between equal numbers of tokens, however many a line holds."""
+    held = F.coalesce(F.size(split_on_spaces(F.col("msg_value"))), F.lit(0))
+    return arrival_splits(lines, rows_per_bucket=rows_per_bucket, weight=F.greatest(held, F.lit(0)))
+
+
 def encode_word_counts(counts: DataFrame) -> DataFrame:
     """Word counts in the wire format: UTF-8 key bytes, 8-byte big-endian count."""
     return counts.select(encode_text(F.col("word")).alias("msg_key"),
@@ -112,8 +118,7 @@ def word_count_updates(spark: SparkSession, tables_dir: str,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running count of each word after every token, in arrival order."""
     lines = _lines(spark, tables_dir)
-    splits = arrival_splits(lines, rows_per_bucket=rows_per_bucket)
-    return running_word_counts(lines, splits)
+    return running_word_counts(lines, token_splits(lines, rows_per_bucket))
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
