@@ -68,3 +68,11 @@ def test_memory_of_seen_records_takes_few_bits(spark, tmp_path):
     SeenRecords(spark, str(tmp_path)).add(records, 0)
     size = sum(p.stat().st_size for p in Path(tmp_path).rglob("*.parquet"))
     assert 8 * size / 1_000_000 < 2
+
+
+def test_records_move_once_to_be_told_from_seen_ones(spark, tmp_path):
+    seen = SeenRecords(spark, str(tmp_path))
+    batch = topic_rows(spark, [(None, "a", 0, 1, 0), (None, "a", 0, 1, 0), (None, "b", 0, 2, 0)])
+    seen.add(batch, 0)
+    plan = seen.new(batch, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the records and the bitmaps

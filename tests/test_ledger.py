@@ -3,6 +3,7 @@ import json
 import pandas as pd
 import pytest
 
+from tidelog.functions.transactions import with_parsed_transaction
 from tidelog.operators.scan import arrival_splits
 from tidelog.plans import ledger as L
 from tidelog.sources.topics import read_topic, topic_path
@@ -188,3 +189,11 @@ def test_amounts_are_cut_and_text_after_the_object_is_rejected(spark):
     assert got == {i: g[1:] for i, g in enumerate(good)}
     reasons = {r["kafka_offset"]: r["reason"] for r in rejected_transactions(ledger).collect()}
     assert reasons == {i + len(good): "not_json_object" for i in range(len(bad))}
+
+
+def test_each_field_of_a_transaction_is_found_once(spark):
+    parsed = with_parsed_transaction(topic_rows(spark, [("a", tx("a", 1, "10:00"), 0, 1, 0)]))
+    plan = parsed.where("tx_reason is null").select("amount", "time")._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$[0].{field}") for field in ("amount", "time", "name")] == [1, 1, 0]
+    rejects = parsed.where("tx_reason is not null").select("msg_value")._jdf.queryExecution().optimizedPlan().toString()
+    assert "StringType" not in rejects  # no amount or time is read as text

@@ -46,20 +46,21 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
     rejection reason that applies. The other columns are only meaningful for
     accepted records.
 
-    The value is parsed once per row. The derived fields are produced by a
-    one-row ``inline`` generator so that a later filter on ``tx_reason`` stays
-    above it: pushed below, the optimizer would repeat the parse inside the
-    filter for every condition that reads it.
+    The value is parsed once per row, and each field that several rules read is
+    found once, as a column of its own. ``tx_reason`` is produced by a one-row
+    ``inline`` generator so that a later filter on it stays above the generator:
+    pushed below, the optimizer would repeat the parse inside the filter for every
+    condition that reads it. The other columns are derived above it, so rejected
+    records and jobs that do not read them do not pay for them.
     """
     # A repeated field keeps its last value, as a lenient JSON tree reader does;
     # without this setting such objects would not parse at all.
     df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
     # Read as the only element of an array, so text after the object is an error.
     parsed = df.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
-    v = F.col("_v")
-    amount_v = F.expr("try_variant_get(_v, '$[0].amount', 'variant')")
-    time_v = F.expr("try_variant_get(_v, '$[0].time', 'variant')")
-    name_v = F.expr("try_variant_get(_v, '$[0].name', 'variant')")
+    parsed = parsed.select("*", *[F.expr(f"try_variant_get(_v, '$[0].{field}', 'variant')").alias(f"_{field}")
+                                  for field in ("amount", "time", "name")])
+    v, amount_v, time_v, name_v = (F.col(name) for name in ("_v", "_amount", "_time", "_name"))
     # One valid element whose first non-blank character is '{' is an object.
     is_object = v.isNotNull() & F.expr("try_variant_get(_v, '$[1]', 'variant')").isNull() & F.col(value).rlike(r"\A[ \t\n\r]*\{")
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
@@ -67,27 +68,31 @@ def with_parsed_transaction(df: DataFrame, value: str = "msg_value", key: str =
                .when(~is_object, F.lit("not_json_object"))
                .when(amount_v.isNull(), F.lit("missing_amount"))
                .when(time_v.isNull(), F.lit("missing_time")))
+    judged = parsed.select(*df.columns, "_amount", "_time", "_name", F.inline(F.array(F.struct(reason.alias("tx_reason")))))
+
+    fields = judged.select("*", *[column for field in ("amount", "time") for column in (
+        F.schema_of_variant(f"_{field}").alias(f"_{field}_kind"),
+        F.expr(f"try_variant_get(_{field}, '$', 'string')").alias(f"_{field}_string"))])
+    amount_kind, amount_text, time_kind, time_text = (
+        F.col(name) for name in ("_amount_kind", "_amount_string", "_time_kind", "_time_string"))
+    # Numbers with more digits than a decimal holds were rounded to doubles.
+    fields = fields.withColumn("_amount_string", F.trim(
+        F.when(amount_kind.isin("DOUBLE", "FLOAT"), number_text(F.col(value), "amount", amount_text)).otherwise(amount_text)))
     # Numbers and numeric text are cut at the decimal point, so nothing is
     # rounded; those with an exponent go through a double. Anything else (other
     # text, arrays, objects, null) becomes 0.
-    amount_text = F.expr("try_variant_get(_v, '$[0].amount', 'string')")
-    # Numbers with more digits than a decimal holds were rounded to doubles.
-    amount_text = F.trim(F.when(F.schema_of_variant(amount_v).isin("DOUBLE", "FLOAT"), number_text(F.col(value), "amount", amount_text))
-                          .otherwise(amount_text))
     plain = amount_text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)\z")
     whole = F.when(plain, F.substring_index(amount_text, ".", 1)).when(
         amount_text.rlike(r"\A[+-]?[\d.]+[eE][+-]?\d+\z"), amount_text.try_cast("double").try_cast("bigint").cast("string"))
-    amount = F.when(F.schema_of_variant(amount_v) == "BOOLEAN", (amount_text == "true").cast("bigint")).otherwise(
+    amount = F.when(amount_kind == "BOOLEAN", (amount_text == "true").cast("bigint")).otherwise(
         F.coalesce(whole.try_cast("bigint"), F.lit(0).cast("bigint")))
-    time_kind = F.schema_of_variant(time_v)
-    time_text = (F.when(F.is_variant_null(time_v), F.lit("null"))
-                  .when(time_kind.startswith("ARRAY") | time_kind.startswith("OBJECT"), F.lit(""))
-                  .when(time_kind.isin("STRING", "BOOLEAN"), F.expr("try_variant_get(_v, '$[0].time', 'string')"))
-                  .otherwise(number_text(F.col(value), "time", F.expr("try_variant_get(_v, '$[0].time', 'string')"))))
-    name_text = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_v, '$[0].name', 'string')"))
-    fields = F.struct(reason.alias("tx_reason"), amount.alias("amount"), time_text.alias("time"),
-                      F.is_variant_null(time_v).alias("time_is_null"), name_text.alias("payload_name"))
-    return parsed.select(*df.columns, F.inline(F.array(fields)))
+    time = (F.when(F.is_variant_null(time_v), F.lit("null"))
+             .when(time_kind.startswith("ARRAY") | time_kind.startswith("OBJECT"), F.lit(""))
+             .when(time_kind.isin("STRING", "BOOLEAN"), time_text)
+             .otherwise(number_text(F.col(value), "time", time_text)))
+    name = F.when(~F.is_variant_null(name_v), F.expr("try_variant_get(_name, '$', 'string')"))
+    return fields.select(*df.columns, "tx_reason", amount.alias("amount"), time.alias("time"),
+                         F.is_variant_null(time_v).alias("time_is_null"), name.alias("payload_name"))
 
 
 # ISO-8601 UTC instants with a 'Z' suffix and 0 to 9 fraction digits.

@@ -110,15 +110,19 @@ class SeenRecords:
         self.table = KeyedTable(spark, folder, [*self.log, "stretch"], [F.bitmap_or_agg("seen").alias("seen")])
 
     def new(self, batch: DataFrame, version: int) -> DataFrame:
-        """The records of ``batch`` that no earlier batch has taken, each once."""
-        records = batch.dropDuplicates([*self.log, "kafka_offset"])
+        """The records of ``batch`` that no earlier batch has taken, each once.
+
+        Copies are looked for within a stretch, so the records move once, to where
+        the bitmap of their stretch is joined.
+        """
+        place = [*self.log, "stretch"]
+        records = batch.withColumn("stretch", stretch()).repartition(*place).dropDuplicates([*place, "kafka_offset"])
         seen = self.table.read(before=version)
         if seen is None:
-            return records
+            return records.select(batch.columns)
         octet = F.conv(F.hex(F.expr(f"substring(seen, cast(kafka_offset % {STRETCH} div 8 as int) + 1, 1)")), 16, 10).cast("int")
         held = F.floor(octet / F.pow(F.lit(2), F.col("kafka_offset") % 8)) % 2 == 1
-        return (records.withColumn("stretch", stretch()).join(seen, [*self.log, "stretch"], "left")
-                       .where(F.col("seen").isNull() | ~held).select(batch.columns))
+        return records.join(seen, place, "left").where(F.col("seen").isNull() | ~held).select(batch.columns)
 
     def add(self, batch: DataFrame, version: int) -> None:
         """Remember the records of ``batch``."""
