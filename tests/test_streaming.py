@@ -74,6 +74,24 @@ def test_balance_stream_is_exactly_once_after_replay(spark, tmp_path):
     assert [(r.msg_key, r.reason) for r in quarantine] == [("Bob", "not_json_object")]
 
 
+def test_balances_and_quarantine_share_one_read(spark, tmp_path):
+    """Odd rows, made up for the test: a copy, an id that holds two different records, missing keys and ids."""
+    data = [("a", tx("a", 5, "10:00"), 0, 1, 1), ("a", tx("a", 5, "10:00"), 0, 1, 1), ("a", "[]", 0, 1, 1),
+            (None, tx("b", 1, "10:00"), 0, 2, 2), ("b", None, 0, 3, 3), ("b", "", 0, 4, 4),
+            ("c", tx("c", 7, "10:01"), None, None, 5), ("c", "{}", None, None, 5)]
+    root, read = str(tmp_path), 0
+    for landed in (data, data[:3]):  # the second files hold only copies
+        land(topic_rows(spark, landed), f"{root}/in")
+        queries = ledger.start_account_balance(spark, f"{root}/in", f"{root}/out", f"{root}/q", f"{root}/ck", ONCE)
+        run_to_end(queries)
+        read += sum(progress.numInputRows for query in queries for progress in query.recentProgress)
+    assert read == len(data) + 3
+    assert rows(ledger.latest_balances(spark, f"{root}/out").select("name", "count", "balance")) == {("a", 1, 5): 1, ("c", 1, 7): 1}
+    assert rows(ledger.read_quarantine(spark, f"{root}/q").select("kafka_offset", "msg_key", "reason")) == {
+        (1, "a", "not_json_object"): 1, (2, None, "null_key"): 1, (3, "b", "null_value"): 1, (4, "b", "not_json_object"): 1,
+        (None, "c", "missing_amount"): 1}
+
+
 def test_enrichment_stream_equals_as_of_batch(spark, tmp_path):
     users = [(k, v, 0, i, i) for i, (log, k, v) in enumerate(DEMO) if log == "user"]
     purchases = [(k, v, 1, i, i) for i, (log, k, v) in enumerate(DEMO) if log == "purchase"]

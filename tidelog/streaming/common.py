@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -78,7 +79,8 @@ def start(writer: DataStreamWriter, checkpoint: str, options: StreamOptions,
 
 
 def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                         options: StreamOptions, name: str, by_topic: bool = False, keep: bool = True) -> StreamingQuery:
+                         options: StreamOptions, name: str, by_topic: bool = False, keep: bool = True,
+                         split: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Hand the new records of each micro-batch to ``handle``, with the batch's number.
 
     Copies are dropped however late they come. A batch may be replayed after a
@@ -86,22 +88,39 @@ def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], N
     the same number. With ``by_topic`` the stream holds records of several topics.
     ``keep=False`` is for handlers that read their records once: they are not kept
     in memory meanwhile.
+
+    ``split`` lets a second output share the read: it gets each whole micro-batch,
+    takes its own rows and returns those for ``handle``. The batch waits on disk
+    meanwhile.
     """
     seen = SeenRecords(stream.sparkSession, f"{checkpoint.rstrip('/')}/seen", by_topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = seen.new(batch, batch_id)
-        if keep:
-            records.persist()
+        if split is None:
+            hand_over(batch, batch_id, seen, handle, keep)
+            return
+        batch.persist(StorageLevel.DISK_ONLY)
         try:
-            handle(records, batch_id)
-            seen.add(records if keep else batch, batch_id)
+            hand_over(split(batch, batch_id), batch_id, seen, handle, keep)
         finally:
-            if keep:
-                records.unpersist()
+            batch.unpersist()
     return start(stream.writeStream.outputMode("append").foreachBatch(write), checkpoint, options, name)
 
 
+def hand_over(batch: DataFrame, batch_id: int, seen: SeenRecords, handle: Callable[[DataFrame, int], None],
+              keep: bool) -> None:
+    """Hand the records of ``batch`` that are not in ``seen`` to ``handle``, then remember them."""
+    records = seen.new(batch, batch_id)
+    if keep:
+        records.persist()
+    try:
+        handle(records, batch_id)
+        seen.add(records if keep else batch, batch_id)
+    finally:
+        if keep:
+            records.unpersist()
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish, raising the first failure."""
     for q in queries:

@@ -72,18 +72,20 @@ def delete(spark: SparkSession, path: str) -> None:
     files.delete(where, True)
 
 
-def write_batch(rows: DataFrame, output_dir: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, output_dir: str, batch_id: int, stateful: bool = True) -> None:
     """Write one micro-batch's rows unless an earlier attempt already completed it.
 
     A folder without the marker can only be this job's own interrupted
     attempt at the same batch; it is replaced so no partial files survive.
     A complete batch is still evaluated (into the no-op sink), because the
     state stores of a stateful query commit only when every partition of the
-    batch has been processed.
+    batch has been processed. Rows of a query without state stores
+    (``stateful=False``) are not computed again.
     """
     folder = batch_folder(output_dir, batch_id)
     if is_complete(rows.sparkSession, folder):
-        rows.write.format("noop").mode("overwrite").save()
+        if stateful:
+            rows.write.format("noop").mode("overwrite").save()
     else:
         rows.write.mode("overwrite").parquet(folder)
 
