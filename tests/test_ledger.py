@@ -197,3 +197,16 @@ def test_each_field_of_a_transaction_is_found_once(spark):
     assert [plan.count(f"$[0].{field}") for field in ("amount", "time", "name")] == [1, 1, 0]
     rejects = parsed.where("tx_reason is not null").select("msg_value")._jdf.queryExecution().optimizedPlan().toString()
     assert "StringType" not in rejects  # no amount or time is read as text
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 1000])
+def test_running_balances_count_copies_once(spark, tmp_path, rows_per_bucket):
+    """Odd rows, made up for the test: copies, an id that holds several records, missing keys, values and ids."""
+    data = [("a", tx("a", 5, "10:00"), 0, 1, 1)] * 3 + [
+        ("a", tx("other", 5, "10:00"), 0, 1, 1), ("b", tx(None, 2, "10:01"), 0, 2, 2), ("b", tx("b", 2, "10:01"), 0, 2, 2),
+        (None, tx("c", 1, "10:02"), 0, 3, 3), ("c", None, 0, 4, 4), ("c", "{}", 0, 5, 5),
+        ("a", tx("a", -1, "10:03"), 0, 6, 6), ("c", tx("c", 7, "10:04"), None, None, 7), ("c", tx("c", 7, "10:04"), None, None, 7)]
+    topic_rows(spark, data).write.parquet(f"{tmp_path}/{L.LEDGER_TOPIC}.parquet")
+    found = L.account_balance_updates(spark, str(tmp_path), rows_per_bucket).select("kafka_offset", "name", "count", "balance")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, "a", 1, 5), (1, "a", 2, 10), (6, "a", 3, 9), (2, "b", 1, 2), (2, "b", 2, 4), (None, "c", 1, 7)], key=str)

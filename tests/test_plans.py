@@ -66,3 +66,11 @@ def test_current_counts_read_the_topic_once(spark, data_dir):
     plan = plan_text(votes.current_vote_count(spark, f"{data_dir}/sf0.001"), mode="simple")
     assert plan.count("FileScan") == 1
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("rows_per_bucket", [100, 10**9])
+def test_running_balances_move_records_once(spark, data_dir, rows_per_bucket):
+    """Copies are dropped in the scan's own shuffle, not in one by record before it."""
+    plan = plan_text(ledger.account_balance_updates(spark, f"{data_dir}/sf0.001", rows_per_bucket), mode="simple")
+    assert re.search(r"Exchange hashpartitioning\(account#", plan)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*kafka_offset", plan)

account_balance_updates: drop copies in the shuffle that the running scan needs

Symptom: The job moved every transaction twice: once by record id to drop re-delivered copies, then by account and arrival bucket for the running balances.
Evidence: For 2.3 million transactions it wrote 195 MB of shuffle files and read 294 MB, with 0.20 GB of temporary disk. The first shuffle took 99 MB and was read twice, the second took 88 MB.
Fix: Copies of a transaction share its account and bucket, so the scan drops them after its own shuffle. The sort that finds them also serves the running sums. The payload's name and null-time mark only tell copies from other rows and move as a hash, where they differ from the usual. These tasks do more, so there are twice as many of them per bucket.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 640 s, shuffle 2.31 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 369 -> 187 MB; at 6 GB of input CPU 3129 -> 2547 s, shuffle 16.20 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 656 -> 558 s, shuffle 2.28 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 369 -> 338 MB.

@@ -19,7 +19,8 @@ than one bucket of the log:
 
 Step 1's shuffle is by (key, bucket); step 4's join reuses that partitioning,
 so only the small carry table moves again. With a single bucket (small input)
-steps 2 to 4 are skipped.
+steps 2 to 4 are skipped. Copies of a row share its key and bucket, so the same
+shuffle can serve to drop them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Tasks for each bucket of the log, so that a task's rows do not grow with the log.
 TASKS_PER_BUCKET = 2
+# The same for rows with copies, whose totals are added up in these tasks too.
+TASKS_PER_BUCKET_WITH_COPIES = 4
 # Upper bound on buckets, which bounds the split list sent to executors.
 MAX_BUCKETS = 100_000
 # Sampled rows per bucket used to place the boundaries.
@@ -90,11 +93,22 @@ def _cols(items: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def _without_copies(df: DataFrame, first: list[str]) -> DataFrame:
+    """One of each set of equal rows, which must lie in one partition.
+
+    The rows are sorted by the columns ``first`` and then the others, so windows
+    in the order of ``first`` need no second sort.
+    """
+    equal = Window.partitionBy(*dict.fromkeys([*first, *df.columns])).orderBy(first[0])
+    return df.withColumn("_copy", F.row_number().over(equal)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def running(df: DataFrame, keys: list[str], order: list[str | Column],
             splits: list[float] | None = None, ts_col: str = "kafka_ts",
             sums: dict[str, Column] | None = None,
             lasts: dict[str, Column] | None = None,
-            prior_lasts: dict[str, Column] | None = None) -> DataFrame:
+            prior_lasts: dict[str, Column] | None = None,
+            copies: bool = False) -> DataFrame:
     """Add running results per ``keys`` along ``order``.
 
     * ``sums``: name -> value; the sum of values up to and including the row.
@@ -104,16 +118,21 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
 
     ``order`` must be a total order within each key, and ``splits`` (from
     :func:`arrival_splits`) must be boundaries on ``ts_col``, whose ordering
-    agrees with ``order``. Keys must be non-null.
+    agrees with ``order``. Keys must be non-null. With ``copies``, rows that are
+    equal in all columns count once; ``order`` must then be column names.
     """
     sums, lasts, prior_lasts = sums or {}, lasts or {}, prior_lasts or {}
     order_cols = _cols(order)
     staged = with_arrival_bucket(df, splits or [], ts_col)
+    part = [*keys, BUCKET]
+    if copies:
+        staged = (staged.repartition(TASKS_PER_BUCKET_WITH_COPIES * (len(splits) + 1), *part) if splits
+                  else staged.repartition(*keys))
+        staged = _without_copies(staged, [*part, *order])
     for name, value in {**sums, **lasts, **prior_lasts}.items():
         staged = staged.withColumn(f"_in_{name}", value)
 
-    part = [*keys, BUCKET]
-    local = staged.repartition(TASKS_PER_BUCKET * (len(splits) + 1), *part) if splits else staged
+    local = staged.repartition(TASKS_PER_BUCKET * (len(splits) + 1), *part) if splits and not copies else staged
     w_upto = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     w_before = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(

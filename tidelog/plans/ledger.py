@@ -78,13 +78,19 @@ def fold_balances_int32(accepted: DataFrame) -> DataFrame:
                  F.max_by("time", arrival_key()).alias("lastTransactionTime")))
 
 
-def running_balances(accepted: DataFrame, splits: list[float] | None = None) -> DataFrame:
+def running_balances(accepted: DataFrame, splits: list[float] | None = None, copies: bool = False) -> DataFrame:
     """Each account's state just after every accepted transaction.
 
     The last-arrived time after a transaction is that transaction's own time,
-    so only count and balance need a running scan.
+    so only count and balance need a running scan. With ``copies``, ``accepted``
+    still holds re-delivered copies, which the scan drops in its own shuffle.
     """
-    out = running(accepted, ["account"], ARRIVAL, splits,
+    if copies:
+        # Columns that only tell copies from other rows move as a hash, where they say anything new.
+        usual = F.col("name").eqNullSafe(F.col("account")) & ~F.col("time_is_null")
+        accepted = accepted.select(*ARRIVAL, "account", "amount", "time",
+                                   F.when(~usual, F.xxhash64("name", "time_is_null")).alias("_other"))
+    out = running(accepted, ["account"], ARRIVAL, splits, copies=copies,
                   sums={"count": F.lit(1).cast("bigint"), "balance": F.col("amount")})
     return out.select(*RECORD_ID, F.col("account").alias("name"), "count", "balance",
                       F.col("time").alias("lastTransactionTime"))
@@ -154,8 +160,8 @@ def account_balance_updates(spark: SparkSession, tables_dir: str,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each account's running state after every accepted transaction."""
     ledger = _ledger(spark, tables_dir)
-    return running_balances(accepted_transactions(ledger),
-                            arrival_splits(ledger, rows_per_bucket=rows_per_bucket))
+    return running_balances(accepted_transactions(ledger, distinct=False),
+                            arrival_splits(ledger, rows_per_bucket=rows_per_bucket), copies=True)
 
 
 def account_balance_int32(spark: SparkSession, tables_dir: str) -> DataFrame:
