@@ -349,3 +349,20 @@ def test_backfill_keeps_late_records_and_drops_late_copies(spark, tmp_path):
         run_to_end([start_topic_backfill(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")])
     found = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.msg_value) for r in spark.read.parquet(f"{root}/out").collect())
     assert found == [("a", 0, 1, "old"), ("a", 0, 5, "new"), ("a", 0, 6, None), ("a", 1, 1, ""), ("b", 0, 1, "old"), ("b", 0, 5, "new")]
+
+
+def test_backfill_reads_each_landed_record_once(spark, tmp_path):
+    """Also when the first batch is replayed after its output was written. Odd rows, made up for the test."""
+    root, read = str(tmp_path), 0
+    data = [("k", "v", 0, 1, 1), ("k", "v", 0, 1, 1), (None, None, 0, 2, 2), ("k", "no id", None, None, 3)]
+    for landed in (data, data[:2]):
+        land(topic_rows(spark, landed, topic="a"), f"{root}/in/a")
+        query = start_topic_backfill(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", ONCE)
+        run_to_end([query])
+        read += sum(progress.numInputRows for progress in query.recentProgress)
+        if landed is data:
+            for name in ("0", ".0.crc"):
+                os.remove(f"{root}/ckpt/commits/{name}")
+    assert read == len(data) + 2
+    found = rows(read_updates(spark, f"{root}/out").select("kafka_offset", "msg_value"))
+    assert found == {(1, "v"): 1, (2, None): 1, (None, "no id"): 1}

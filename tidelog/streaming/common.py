@@ -78,7 +78,7 @@ def start(writer: DataStreamWriter, checkpoint: str, options: StreamOptions,
     return writer.start()
 
 
-def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], DataFrame | None], checkpoint: str,
                          options: StreamOptions, name: str, by_topic: bool = False, keep: bool = True,
                          split: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Hand the new records of each micro-batch to ``handle``, with the batch's number.
@@ -87,7 +87,8 @@ def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], N
     crash; ``handle`` then gets the same records again and must write them under
     the same number. With ``by_topic`` the stream holds records of several topics.
     ``keep=False`` is for handlers that read their records once: they are not kept
-    in memory meanwhile.
+    in memory meanwhile. Such a handler best returns the records as it stored them,
+    so that remembering them does not read the whole batch again.
 
     ``split`` lets a second output share the read: it gets each whole micro-batch,
     takes its own rows and returns those for ``handle``. The batch waits on disk
@@ -107,15 +108,21 @@ def start_on_new_records(stream: DataFrame, handle: Callable[[DataFrame, int], N
     return start(stream.writeStream.outputMode("append").foreachBatch(write), checkpoint, options, name)
 
 
-def hand_over(batch: DataFrame, batch_id: int, seen: SeenRecords, handle: Callable[[DataFrame, int], None],
+def hand_over(batch: DataFrame, batch_id: int, seen: SeenRecords, handle: Callable[[DataFrame, int], DataFrame | None],
               keep: bool) -> None:
-    """Hand the records of ``batch`` that are not in ``seen`` to ``handle``, then remember them."""
+    """Hand the records of ``batch`` that are not in ``seen`` to ``handle``, then remember them.
+
+    If ``handle`` returns the records as it stored them, their ids are read from
+    there; else the batch may have to be read again for them.
+    """
     records = seen.new(batch, batch_id)
     if keep:
         records.persist()
     try:
-        handle(records, batch_id)
-        seen.add(records if keep else batch, batch_id)
+        stored = handle(records, batch_id)
+        if stored is None:
+            stored = records if keep else batch
+        seen.add(stored, batch_id)
     finally:
         if keep:
             records.unpersist()
